@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.numeric import safe_ratio
 
 
-def rate_by(df: DataFrame, keys: Sequence[str], delayed: str = "delayed",
-            cancelled: str = "cancelled") -> DataFrame:
+def rate_by(df: DataFrame, keys: Sequence[str], delayed: str = "is_delayed",
+            cancelled: str = "is_cancelled") -> DataFrame:
     """Flights, delayed and cancelled counts and shares per group of ``keys``.
 
     ``delayed`` and ``cancelled`` are 0/1 integer columns; one row per flight.

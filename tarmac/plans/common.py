@@ -20,11 +20,11 @@ def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def with_outcomes(flights: DataFrame, delay: str = "DEP_DELAY", cancelled: str = "CANCELLED") -> DataFrame:
-    """Add 0/1 ``delayed`` and ``cancelled`` columns and the three-class ``label``."""
+    """Add 0/1 ``is_delayed`` and ``is_cancelled`` columns and the three-class ``label``."""
     d, c = is_delayed(delay), is_cancelled(cancelled)
     return flights.withColumns({
-        "delayed": d.cast("int"),
-        "cancelled": c.cast("int"),
+        "is_delayed": d.cast("int"),
+        "is_cancelled": c.cast("int"),
         "label": outcome_label(d, c),
     })
 

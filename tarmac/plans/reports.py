@@ -190,7 +190,7 @@ def seasonal_delay_profile(spark: SparkSession, data_dir: str, first_year: int =
          .where(F.year("_d").between(first_year, last_year)
                 & ~((F.month("_d") == 2) & (F.dayofmonth("_d") == 29))))
     days = (f.groupBy(F.month("_d").alias("month"), F.dayofmonth("_d").alias("day_of_month"))
-            .agg(F.count(F.lit(1)).alias("n_flights"), F.sum("delayed").cast("bigint").alias("n_delayed")))
+            .agg(F.count(F.lit(1)).alias("n_flights"), F.sum("is_delayed").cast("bigint").alias("n_delayed")))
     days = days.withColumns({
         "day_index": F.dayofyear(F.make_date(F.lit(2015), F.col("month"), F.col("day_of_month"))),
         "delay_rate": safe_ratio(F.col("n_delayed"), F.col("n_flights")),
