@@ -76,11 +76,13 @@ def assign_timezone(df: DataFrame, lon: Column, lat: Column, zones: DataFrame, o
     """Add ``out``: the IANA zone of each row's coordinates; NULL in, NULL out.
 
     Coordinates repeat heavily (one station or airport, many rows), so only
-    distinct points are tested; the small point-to-zone table is broadcast
-    back when its size allows, which also keeps hot coordinates out of a
-    shuffle.
+    distinct points are tested. The point-to-zone table is joined back
+    without a hint: its size is only known at run time, so AQE broadcasts it
+    when its measured size is under the adaptive threshold (which also keeps
+    a hot coordinate out of a shuffle) and otherwise keeps a sort-merge join
+    whose skewed partitions it splits.
     """
     with_pt = df.withColumns({"_px": lon, "_py": lat})
     points = with_pt.select("_px", "_py").where(F.col("_px").isNotNull() & F.col("_py").isNotNull()).distinct()
-    located = bounded_broadcast(locate_points(points, zones, cell).withColumnRenamed("zone", out))
+    located = locate_points(points, zones, cell).withColumnRenamed("zone", out)
     return with_pt.join(located, ["_px", "_py"], "left").drop("_px", "_py")
