@@ -37,9 +37,13 @@ def split_of(ts: str = "dep_utc") -> F.Column:
 
 
 def model_table(flights: DataFrame, airports: DataFrame, stations: DataFrame, zones: DataFrame,
-                weather: DataFrame) -> DataFrame:
-    """One row per distinct flight with everything the models use, before any fitting."""
-    e = enrich_flights(flights, airports, stations, zones, hourly_weather(weather, zones), carry=FLIGHT_INPUTS)
+                weather: DataFrame | None = None, weather_hourly: DataFrame | None = None) -> DataFrame:
+    """One row per distinct flight with everything the models use, before any fitting.
+
+    Give raw ``weather`` or an already reduced ``weather_hourly`` stage.
+    """
+    hourly = weather_hourly if weather_hourly is not None else hourly_weather(weather, zones)
+    e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS)
     types = {f"{side}_{m}": MEASUREMENT_TYPES[m] for side in ("origin", "dest") for m in MEASUREMENTS}
     scrubbed = [f"{side}_{m}" for side in ("origin", "dest") for m in SCRUBBED_MEASUREMENTS]
     e = cast_columns(with_outcomes(e), types, scrubbed).withColumn("aircraft", _aircraft())
