@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.clean import cast_columns
+from tarmac.operators.geo import zone_index
 from tarmac.operators.lookup import bounded_broadcast
 from tarmac.operators.profile import melt_dimensions
 from tarmac.plans.common import tables, with_outcomes
@@ -42,8 +43,9 @@ def model_table(flights: DataFrame, airports: DataFrame, stations: DataFrame, zo
 
     Give raw ``weather`` or an already reduced ``weather_hourly`` stage.
     """
-    hourly = weather_hourly if weather_hourly is not None else hourly_weather(weather, zones)
-    e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS)
+    index = zone_index(zones)
+    hourly = weather_hourly if weather_hourly is not None else hourly_weather(weather, zones, index)
+    e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS, index=index)
     types = {f"{side}_{m}": MEASUREMENT_TYPES[m] for side in ("origin", "dest") for m in MEASUREMENTS}
     scrubbed = [f"{side}_{m}" for side in ("origin", "dest") for m in SCRUBBED_MEASUREMENTS]
     e = cast_columns(with_outcomes(e), types, scrubbed).withColumn("aircraft", _aircraft())

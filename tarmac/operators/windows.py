@@ -44,15 +44,18 @@ def chunked_rows(df: DataFrame, ts_micros: Column, chunk_micros: int, lookback_m
                           ).drop("_chunk0")
 
 
-def prefix_counts(values: DataFrame, order: str, counts: Sequence[str], partitions: int = 64) -> DataFrame:
+def prefix_counts(values: DataFrame, order: str, counts: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Running totals of ``counts`` over rows strictly before each ``order`` value.
 
     ``values`` must hold one row per distinct ``order`` value. Rows are
     range-partitioned by ``order``; each range computes local running sums
     and its totals, the (few) range totals are accumulated into offsets and
     broadcast back. No task ever sees more than one range, and the result is
-    exact. Adds ``before_<c>`` for each count column.
+    exact. Adds ``before_<c>`` for each count column. ``partitions`` defaults
+    to the cluster's parallelism (at least 64).
     """
+    if partitions is None:
+        partitions = max(64, values.sparkSession.sparkContext.defaultParallelism)
     ranged = values.repartitionByRange(partitions, order).withColumn("_part", F.spark_partition_id())
     local = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumns({f"_local_{c}": F.coalesce(F.sum(c).over(local), F.lit(0)) for c in counts})

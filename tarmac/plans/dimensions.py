@@ -84,9 +84,9 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_stations(stations)
 
 
-def airport_zones(airports_dim: DataFrame, zones: DataFrame) -> DataFrame:
+def airport_zones(airports_dim: DataFrame, zones: DataFrame, index=None) -> DataFrame:
     """The airport dimension with each airport's IANA time zone."""
-    return assign_timezone(airports_dim, F.col("longitude_deg"), F.col("latitude_deg"), zones)
+    return assign_timezone(airports_dim, F.col("longitude_deg"), F.col("latitude_deg"), zones, index=index)
 
 
 def airport_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +95,10 @@ def airport_timezones(spark: SparkSession, data_dir: str) -> DataFrame:
     return airport_zones(airport_dimension(airports), zones).select("iata_code", "zone")
 
 
-def airport_lookup(airports: DataFrame, zones: DataFrame, stations: DataFrame | None = None) -> DataFrame:
+def airport_lookup(airports: DataFrame, zones: DataFrame, stations: DataFrame | None = None,
+                   index=None) -> DataFrame:
     """Per IATA code: type, elevation, time zone and (given stations) nearest station."""
-    dim = airport_zones(airport_dimension(airports), zones)
+    dim = airport_zones(airport_dimension(airports), zones, index)
     cols = ["iata_code", "type", "elevation_ft", "zone"]
     if stations is None:
         return dim.select(*cols)

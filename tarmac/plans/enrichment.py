@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tarmac.functions.numeric import lenient_number
 from tarmac.functions.timeparts import local_timestamp, parse_date, parse_local_timestamp, shift_time, time_bucket, to_utc
 from tarmac.operators.dedup import distinct_by_key
-from tarmac.operators.geo import assign_timezone
-from tarmac.operators.lookup import bounded_broadcast, pick_first
+from tarmac.operators.geo import assign_timezone, zone_index
+from tarmac.operators.lookup import bounded_broadcast, fits_broadcast, pick_first
 from tarmac.plans.common import tables
 from tarmac.plans.dimensions import AIRPORT_LOOKUP_SQL, ZONE_EDGES_SQL, airport_lookup, locate_points_sql
 from tarmac.presets import MEASUREMENTS, SKY
@@ -41,7 +41,7 @@ def us_hourly_observations(weather: DataFrame, source: str = "7", name_pattern:
     return weather.where((F.col("SOURCE") == source) & F.col("NAME").rlike(name_pattern))
 
 
-def hourly_weather(weather: DataFrame, zones: DataFrame) -> DataFrame:
+def hourly_weather(weather: DataFrame, zones: DataFrame, index=None) -> DataFrame:
     """One reading per (station, UTC hour) from raw observations.
 
     Local times convert to UTC in the zone of each reading's coordinates;
@@ -54,7 +54,7 @@ def hourly_weather(weather: DataFrame, zones: DataFrame) -> DataFrame:
         "STATION", "LONGITUDE", "LATITUDE", "REPORT_TYPE", *WEATHER_TEXT,
         parse_local_timestamp("DATE").alias("obs_local"))
     obs = obs.where(F.col("obs_local").isNotNull())
-    obs = assign_timezone(obs, lenient_number("LONGITUDE"), lenient_number("LATITUDE"), zones)
+    obs = assign_timezone(obs, lenient_number("LONGITUDE"), lenient_number("LATITUDE"), zones, index=index)
     obs = obs.where(F.col("zone").isNotNull()).withColumn("obs_utc", to_utc("obs_local", "zone"))
     obs = obs.withColumn("hour_utc", time_bucket("obs_utc", "hour"))
     order = [F.negative(F.unix_micros("obs_utc")), "REPORT_TYPE", *WEATHER_TEXT, "obs_local", "zone"]
@@ -70,15 +70,15 @@ def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- departures
 
-def with_departure(flights: DataFrame, lookup: DataFrame) -> DataFrame:
+def with_departure(flights: DataFrame, lookup: DataFrame, checked: bool = False) -> DataFrame:
     """Add dep_local, origin_zone and dep_utc (plus origin/dest stations when known).
 
     ``lookup`` is the small per-airport table of :func:`airport_lookup`,
-    broadcast once its size is checked; it is joined for the origin and,
-    when it carries stations, for the destination.
+    broadcast once its size is checked (``checked`` says it already was); it
+    is joined for the origin and, when it carries stations, for the destination.
     """
     f = flights.withColumn("dep_local", local_timestamp(parse_date("FL_DATE"), "CRS_DEP_TIME"))
-    lk = bounded_broadcast(lookup)
+    lk = F.broadcast(lookup) if checked else bounded_broadcast(lookup)
     has_station = "station" in lookup.columns
     origin_cols = [F.col("iata_code").alias("_o_code"), F.col("zone").alias("origin_zone")]
     if has_station:
@@ -135,7 +135,7 @@ def join_observation(fact: DataFrame, obs: DataFrame, station: str, ts: str, off
 
 
 def enrich_flights(flights: DataFrame, airports: DataFrame, stations: DataFrame, zones: DataFrame,
-                   weather_hourly: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+                   weather_hourly: DataFrame, carry: Sequence[str] = (), index=None) -> DataFrame:
     """The join stage: one row per distinct flight with departure, stations and weather.
 
     ``carry`` lists extra flight columns to keep. Weather is first reduced to
@@ -144,11 +144,12 @@ def enrich_flights(flights: DataFrame, airports: DataFrame, stations: DataFrame,
     """
     cols = list(dict.fromkeys(["FL_DATE", "CRS_DEP_TIME", "ORIGIN", "DEST", *carry]))
     f = distinct_by_key(flights, "flight_id", cols)
-    lookup = airport_lookup(airports, zones, stations)
-    f = with_departure(f, lookup)
-    in_use = bounded_broadcast(lookup.where(F.col("station").isNotNull())
-                               .select(F.col("station").alias("STATION")).distinct())
-    obs = weather_hourly.join(in_use, "STATION", "left_semi")
+    lookup = airport_lookup(airports, zones, stations, index)
+    small = fits_broadcast(lookup)
+    f = with_departure(f, lookup, checked=small) if small else with_departure(f, lookup)
+    in_use = lookup.where(F.col("station").isNotNull()).select(F.col("station").alias("STATION")).distinct()
+    # Stations in use are at most the lookup's rows, so the lookup's check bounds them too.
+    obs = weather_hourly.join(F.broadcast(in_use) if small else in_use, "STATION", "left_semi")
     f = join_observation(f, obs, "origin_station", "dep_utc", -1, "origin_")
     f = join_observation(f, obs, "dest_station", "dep_utc", 2, "dest_")
     return f.select(*ENRICHED_COLUMNS, *[c for c in carry if c not in ENRICHED_COLUMNS])
@@ -158,7 +159,9 @@ def enriched_from_tables(spark: SparkSession, data_dir: str, carry: Sequence[str
     """:func:`enrich_flights` over the raw tables of ``data_dir`` (not written)."""
     flights, airports, stations, zones, weather = tables(
         spark, data_dir, "flights", "airports", "stations", "zones", "weather")
-    return enrich_flights(flights, airports, stations, zones, hourly_weather(weather, zones), carry)
+    index = zone_index(zones)
+    return enrich_flights(flights, airports, stations, zones, hourly_weather(weather, zones, index), carry,
+                          index=index)
 
 
 def audit_join(before: DataFrame, after: DataFrame, key: str = "flight_id",
