@@ -242,3 +242,28 @@ def chi_square_tests(spark: SparkSession, data_dir: str, features=tuple(CHI_SQUA
         ((F.count_distinct(F.struct("value")) - 1) * (F.count_distinct("label") - 1)).cast("int").alias("dof"))
     stats = stats.withColumn("statistic", F.greatest(F.col("statistic"), F.lit(0.0)))
     return stats.withColumn("p_value", p_value(F.col("statistic"), F.col("dof")))
+
+
+def airport_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin airport and year: delay share and its change from the airport's previous year.
+
+    The previous-year lookup is a window per airport over its (few) yearly
+    rows, after the flights are aggregated.
+    """
+    f = flight_outcomes(spark, data_dir, ["ORIGIN", "YEAR"]).where(F.col("ORIGIN").isNotNull())
+    yearly = rate_by(f, ["ORIGIN", "YEAR"]).select("ORIGIN", "YEAR", "n_flights", "delay_rate")
+    w = Window.partitionBy("ORIGIN").orderBy("YEAR")
+    prev_year, prev_rate = F.lag("YEAR").over(w), F.lag("delay_rate").over(w)
+    return yearly.withColumn("change_from_previous_year",
+                             F.when(prev_year == F.col("YEAR") - 1, F.col("delay_rate") - prev_rate))
+
+
+AIRPORT_DELAY_TREND_SQL = """
+WITH f AS (SELECT DISTINCT flight_id, ORIGIN, YEAR, DEP_DELAY FROM flights WHERE ORIGIN IS NOT NULL),
+y AS (SELECT ORIGIN, YEAR, count(*) AS n_flights,
+             sum(CASE WHEN DEP_DELAY >= 15 THEN 1 ELSE 0 END) / count(*) AS delay_rate FROM f GROUP BY 1, 2)
+SELECT ORIGIN, YEAR, n_flights, delay_rate,
+       CASE WHEN lag(YEAR) OVER (PARTITION BY ORIGIN ORDER BY YEAR) = YEAR - 1
+            THEN delay_rate - lag(delay_rate) OVER (PARTITION BY ORIGIN ORDER BY YEAR) END AS change_from_previous_year
+FROM y
+"""

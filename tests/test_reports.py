@@ -91,3 +91,7 @@ def test_chi_square_sf_known_values():
     assert abs(chi_square_sf(5.991464547107979, 2) - 0.05) < 1e-9
     assert abs(chi_square_sf(18.307038053275146, 10) - 0.05) < 1e-9
     assert chi_square_sf(0.0, 3) == 1.0
+
+
+def test_airport_delay_trend(spark, odd_dir):
+    assert_same(reports.airport_delay_trend(spark, odd_dir), odd_dir, reports.AIRPORT_DELAY_TREND_SQL)
