@@ -22,7 +22,7 @@ from tarmac.operators.lookup import bounded_broadcast
 from tarmac.operators.profile import melt_dimensions
 from tarmac.plans.common import tables, with_outcomes
 from tarmac.plans.enrichment import enrich_flights, hourly_weather
-from tarmac.plans.features import _aircraft, aircraft_history
+from tarmac.plans.features import aircraft_key, aircraft_history
 from tarmac.presets import (CATEGORICAL_FEATURES, HISTORY_FEATURES, MEASUREMENT_TYPES, MEASUREMENTS,
                             NUMERIC_FEATURES, SCRUBBED_MEASUREMENTS, TEST_YEAR, TRAIN_LAST_YEAR, VALIDATE_YEAR)
 from tarmac.sources.stages import checkpoint_stage
@@ -48,7 +48,7 @@ def model_table(flights: DataFrame, airports: DataFrame, stations: DataFrame, zo
     e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS, index=index)
     types = {f"{side}_{m}": MEASUREMENT_TYPES[m] for side in ("origin", "dest") for m in MEASUREMENTS}
     scrubbed = [f"{side}_{m}" for side in ("origin", "dest") for m in SCRUBBED_MEASUREMENTS]
-    e = cast_columns(with_outcomes(e), types, scrubbed).withColumn("aircraft", _aircraft())
+    e = cast_columns(with_outcomes(e), types, scrubbed).withColumn("aircraft", aircraft_key())
     e = aircraft_history(e)
     e = e.withColumn("split", split_of())
     keep = ["flight_id", "split", "dep_utc", "label", "is_delayed", "is_cancelled", "DEP_DELAY_NEW",

@@ -1,0 +1,68 @@
+"""Small DataFrame helpers: SQL over named frames, filters, sorts, unions and simple counts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def sql_over_views(spark: SparkSession, text: str, **frames: DataFrame) -> DataFrame:
+    """Run Spark SQL (CTEs included) over DataFrames bound to the given names.
+
+    The frames are passed as named parameters of ``spark.sql``, so no global
+    temporary view is created or left behind.
+    """
+    return spark.sql(text, **frames)
+
+
+def cluster_by_key(df: DataFrame, keys: Sequence[str], n: int | None = None, persist: bool = False) -> DataFrame:
+    """Hash-partition by ``keys`` so later joins and groupings on them reuse the layout."""
+    out = df.repartition(n, *keys) if n else df.repartition(*keys)
+    return out.persist() if persist else out
+
+
+def filter_rows(df: DataFrame, *predicates: Column | str) -> DataFrame:
+    """Keep rows matching every predicate (Columns or SQL text); pushed into the scan where possible."""
+    for p in predicates:
+        df = df.where(F.expr(p) if isinstance(p, str) else p)
+    return df
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct values (or combinations) of ``cols``."""
+    return df.select(*cols).distinct()
+
+
+def count_by(df: DataFrame, keys: Sequence[str], where: Column | str | None = None) -> DataFrame:
+    """Row count per group of ``keys``, optionally over the rows matching ``where``."""
+    if where is not None:
+        df = filter_rows(df, where)
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+def align_aggregates(frames: Sequence[DataFrame], on: Sequence[str], how: str = "full") -> DataFrame:
+    """Line up separately aggregated frames on their keys (a full join keeps every key)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, list(on), how)
+    return out
+
+
+def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort by the given columns (use ``F.col(c).desc()`` for descending)."""
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, n: int = 50, order: Sequence[Column | str] = ()) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given so that the preview repeats."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def union_parts(frames: Sequence[DataFrame]) -> DataFrame:
+    """Bag union of frames by column name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

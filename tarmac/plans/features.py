@@ -86,7 +86,8 @@ def daily_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("day", "n_flights", "delay_rate", "cancel_rate", "c19", "avg7_delay_rate", "avg7_cancel_rate")
 
 
-def _aircraft(col: str = "TAIL_NUM") -> Column:
+def aircraft_key(col: str = "TAIL_NUM") -> Column:
+    """The aircraft registration trimmed of spaces; empty text is NULL."""
     tail = F.trim(F.col(col))
     return F.when(tail != "", tail)
 
@@ -115,7 +116,7 @@ def aircraft_history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distinct flight: the aircraft's flights, delays and cancellations in the prior day."""
     flights, airports, zones = tables(spark, data_dir, "flights", "airports", "zones")
     f = with_outcomes(departure_frame(flights, airports, zones, carry=["TAIL_NUM", "DEP_DELAY", "CANCELLED"]))
-    return aircraft_history(f.withColumn("aircraft", _aircraft()))
+    return aircraft_history(f.withColumn("aircraft", aircraft_key()))
 
 
 def aircraft_history(f: DataFrame) -> DataFrame:
@@ -151,7 +152,7 @@ def aircraft_month_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     flights, airports, zones = tables(spark, data_dir, "flights", "airports", "zones")
     f = with_outcomes(departure_frame(flights, airports, zones, carry=["TAIL_NUM", "DEP_DELAY", "CANCELLED"]))
-    f = f.withColumns({"aircraft": _aircraft(), "_month": F.date_trunc("month", "dep_utc")})
+    f = f.withColumns({"aircraft": aircraft_key(), "_month": F.date_trunc("month", "dep_utc")})
     key = spread_null_key(F.when(F.col("_month").isNotNull(), F.col("aircraft")), F.col("flight_id"))
     w = Window.partitionBy(key, "_month")
     f = f.withColumns({"_n": F.count(F.lit(1)).over(w), "_d": F.sum("is_delayed").over(w),

@@ -71,17 +71,17 @@ def weather_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 _DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
 
 
-def _duck_number(col: str, kind: str, scrub: bool) -> str:
+def duck_number_sql(col: str, kind: str, scrub: bool) -> str:
     text = f"regexp_replace({col}, '[^0-9.\\-]', '', 'g')" if scrub else f"trim({col})"
     num = f"CASE WHEN regexp_matches({text}, {_DECIMAL}) THEN TRY_CAST({text} AS DOUBLE) END"
     return num if kind == "double" else f"TRY_CAST(trunc({num}) AS INTEGER)"
 
 
-def _duck_typed(cols=MEASUREMENTS) -> str:
-    return ", ".join(f"{_duck_number(m, MEASUREMENT_TYPES[m], m in SCRUBBED_MEASUREMENTS)} AS {m}" for m in cols)
+def duck_typed_sql(cols=MEASUREMENTS) -> str:
+    return ", ".join(f"{duck_number_sql(m, MEASUREMENT_TYPES[m], m in SCRUBBED_MEASUREMENTS)} AS {m}" for m in cols)
 
 
-WEATHER_NUMERIC_CAST_SQL = f"SELECT STATION, DATE, {_duck_typed()} FROM weather"
+WEATHER_NUMERIC_CAST_SQL = f"SELECT STATION, DATE, {duck_typed_sql()} FROM weather"
 
 def _duck_type_name(m: str) -> str:
     return "DOUBLE" if MEASUREMENT_TYPES[m] == "double" else "INTEGER"
@@ -91,7 +91,7 @@ SENTINEL_FILL_SQL = (
     "SELECT STATION, DATE, "
     + ", ".join(f"coalesce({m}, CAST({SENTINELS[m]} AS {_duck_type_name(m)})) AS {m}" for m in MEASUREMENTS)
     + f", coalesce({SKY}, '{SKY_SENTINEL}') AS {SKY}"
-    + f" FROM (SELECT STATION, DATE, {_duck_typed()}, {SKY} FROM weather)"
+    + f" FROM (SELECT STATION, DATE, {duck_typed_sql()}, {SKY} FROM weather)"
 )
 
 SENTINELS_TO_NULL_SQL = (
@@ -115,6 +115,6 @@ SKY_LAYER_HEIGHT_SQL = "SELECT STATION, DATE, " + ", ".join(
 
 WEATHER_VALUE_AUDIT_SQL = " UNION ALL ".join(
     f"SELECT '{m}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {m} IS NULL) AS n_null, "
-    f"count(*) FILTER (WHERE {m} IS NOT NULL AND ({_duck_number(m, MEASUREMENT_TYPES[m], m in SCRUBBED_MEASUREMENTS)}) IS NULL) AS n_unreadable, "
-    f"CASE WHEN count({m}) > 0 THEN (count(*) FILTER (WHERE {m} IS NOT NULL AND ({_duck_number(m, MEASUREMENT_TYPES[m], m in SCRUBBED_MEASUREMENTS)}) IS NULL)) / count({m}) END AS share_unreadable "
+    f"count(*) FILTER (WHERE {m} IS NOT NULL AND ({duck_number_sql(m, MEASUREMENT_TYPES[m], m in SCRUBBED_MEASUREMENTS)}) IS NULL) AS n_unreadable, "
+    f"CASE WHEN count({m}) > 0 THEN (count(*) FILTER (WHERE {m} IS NOT NULL AND ({duck_number_sql(m, MEASUREMENT_TYPES[m], m in SCRUBBED_MEASUREMENTS)}) IS NULL)) / count({m}) END AS share_unreadable "
     f"FROM weather" for m in MEASUREMENTS)

@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     # instead of 1 MB, so CPU-heavy aggregations are not squeezed into one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Broadcast decisions without an explicit, size-checked hint are taken on measured
+    # runtime sizes only, never on static estimates of filtered or aggregated inputs.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

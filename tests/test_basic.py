@@ -1,0 +1,19 @@
+from pyspark.sql import functions as F
+
+from tarmac.operators import basic
+
+
+def test_sql_over_views_and_helpers(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y"), (2, "y")], "k int, v string")
+    b = spark.createDataFrame([(2, 10), (3, 30)], "k int, w int")
+    got = basic.sql_over_views(spark, "WITH c AS (SELECT k, count(*) AS n FROM {a} GROUP BY k) "
+                                      "SELECT c.k, n, w FROM c JOIN {b} USING (k)", a=a, b=b).collect()
+    assert [tuple(r) for r in got] == [(2, 2, 10)]
+    assert sorted(tuple(r) for r in basic.distinct_values(a, ["k", "v"]).collect()) == [(1, "x"), (2, "y")]
+    assert sorted(tuple(r) for r in basic.count_by(a, ["k"], "k > 1").collect()) == [(2, 2)]
+    aligned = basic.align_aggregates([basic.count_by(a, ["k"]), b], ["k"])
+    assert sorted(tuple(r) for r in aligned.collect()) == [(1, 1, None), (2, 2, 10), (3, None, 30)]
+    assert basic.union_parts([a, a]).count() == 6
+    assert [r["k"] for r in basic.preview(a, 2, [F.col("k").desc()]).collect()] == [2, 2]
+    assert basic.filter_rows(a, "v = 'x'", F.col("k") == 1).count() == 1
+    assert basic.cluster_by_key(a, ["k"], 4).rdd.getNumPartitions() == 4
