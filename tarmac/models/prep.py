@@ -61,8 +61,14 @@ def model_table_from(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling table written as a stage: fits iterate over files, not the whole lineage."""
-    return checkpoint_stage(model_table_from(spark, data_dir), "model_input")
+    """The modelling table written as a stage partitioned by split.
+
+    Fits iterate over files instead of the whole lineage, and every filter on
+    the split prunes whole partitions at the scan.
+    """
+    table = model_table_from(spark, data_dir)
+    stage = checkpoint_stage(table, "model_input", partition_by=["split"])
+    return stage.select(*table.columns)
 
 
 # ---------------------------------------------------------------- fitted preparation

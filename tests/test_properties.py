@@ -79,3 +79,25 @@ def test_dedup_and_rates_ignore_partitioning(spark, small_dir):
     a = sorted(rate_by(distinct_flights(flights, ["ORIGIN"]), ["ORIGIN"]).collect(), key=str)
     b = sorted(rate_by(distinct_flights(flights.repartition(13, "DEST"), ["ORIGIN"]), ["ORIGIN"]).collect(), key=str)
     assert a == b
+
+
+flight_rows = st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.integers(0, 60 * 24 * 20),
+                                 st.booleans(), st.booleans()), min_size=1, max_size=40)
+
+
+@settings(max_examples=5, deadline=None)
+@given(flight_rows)
+def test_aircraft_history_matches_brute_force(spark, rows):
+    from tarmac.plans.features import aircraft_history
+    base = dt.datetime(2019, 12, 25)
+    data = [(i, a, base + dt.timedelta(minutes=m), int(d), int(c)) for i, (a, m, d, c) in enumerate(rows)]
+    df = spark.createDataFrame(data, "flight_id long, aircraft string, dep_utc timestamp, is_delayed int, "
+                                     "is_cancelled int")
+    got = {r["flight_id"]: (r["n_flights_1d"], r["n_delayed_1d"], r["n_cancelled_1d"]) for r in
+           aircraft_history(df).collect()}
+    for i, a, t, _, _ in data:
+        if a is None:
+            assert got[i] == (-1, -1, -1)
+            continue
+        window = [r for r in data if r[1] == a and t - dt.timedelta(hours=24) <= r[2] <= t - dt.timedelta(hours=1)]
+        assert got[i] == (len(window), sum(r[3] for r in window), sum(r[4] for r in window))
