@@ -146,9 +146,9 @@ def aircraft_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_month_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's delay and cancellation share over the flight's whole UTC month.
 
-    This is the month-bucketed history of the original study; it includes the
-    flight itself and later flights of the month, so it leaks the outcome and
-    is kept for comparison only.
+    This month-bucketed rate includes the flight itself and later flights of
+    the month, so it leaks the outcome; it is kept to compare against the
+    leak-free trailing history, never as a model input.
     """
     flights, airports, zones = tables(spark, data_dir, "flights", "airports", "zones")
     f = with_outcomes(departure_frame(flights, airports, zones, carry=["TAIL_NUM", "DEP_DELAY", "CANCELLED"]))

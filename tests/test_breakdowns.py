@@ -57,8 +57,8 @@ def test_classification_metrics(spark, odd_dir):
     assert_same(evaluation.classification_metrics(spark, odd_dir), odd_dir, evaluation.CLASSIFICATION_METRICS_SQL)
 
 
-def test_classification_metrics_published_confusion(spark):
-    # Confusion counts of a published tree classifier: positive means delayed.
+def test_classification_metrics_known_confusion(spark):
+    # A fixed confusion matrix (positive means delayed) with known accuracy and F1.
     counts = [(1, 1, 108723), (1, 0, 913738), (0, 1, 126899), (0, 0, 4741187)]
     rows = spark.createDataFrame(counts, "label int, prediction int, n long")
     pred = rows.select("label", "prediction", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
