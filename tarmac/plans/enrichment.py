@@ -290,7 +290,7 @@ LEFT JOIN hourly d ON d.STATION = du.dest_station AND d.hour_utc = date_trunc('h
 FLIGHTS_WEATHER_ENRICHMENT_SQL = enrichment_sql()
 
 JOIN_AUDIT_SQL = f"""
-WITH e AS ({enrichment_sql(', du.ORIGIN')})
+WITH e AS MATERIALIZED ({enrichment_sql(', du.ORIGIN')})
 SELECT 'before' AS stage, 'rows' AS measure, CAST(count(*) AS BIGINT) AS value FROM flights
 UNION ALL SELECT 'before', 'distinct_rows', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM flights)
 UNION ALL SELECT 'before', 'distinct_flights', CAST(count(DISTINCT flight_id) AS BIGINT) FROM flights

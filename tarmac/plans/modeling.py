@@ -388,3 +388,28 @@ SELECT m.flight_id, m.feature, s.index AS size, i.index AS slot
 FROM m LEFT JOIN idx i ON i.feature = m.feature AND i.value = m.value
 LEFT JOIN idx s ON s.feature = m.feature AND s.value IS NULL
 """
+
+
+def _standardize_sql() -> str:
+    from tarmac.plans.enrichment import enrichment_sql
+    from tarmac.plans.weather_text import duck_number_sql
+    from tarmac.presets import MEASUREMENT_TYPES, SCRUBBED_MEASUREMENTS
+    typed = ["CAST(DISTANCE AS DOUBLE) AS DISTANCE"]
+    for side in ("origin", "dest"):
+        for m in MEASUREMENT_TYPES:
+            typed.append(f"CAST({duck_number_sql(f'{side}_{m}', MEASUREMENT_TYPES[m], m in SCRUBBED_MEASUREMENTS)}"
+                         f" AS DOUBLE) AS {side}_{m}")
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in NUMERIC_FEATURES)
+    rows = " UNION ALL ".join(
+        f"SELECT t.flight_id, '{c}' AS feature, s.m_{c} AS mean, s.s_{c} AS stddev, "
+        f"CASE WHEN t.{c} IS NULL THEN NULL WHEN s.s_{c} IS NULL OR s.s_{c} = 0 THEN 0.0 "
+        f"ELSE (t.{c} - s.m_{c}) / s.s_{c} END AS z FROM t, s" for c in NUMERIC_FEATURES)
+    return f"""
+WITH e AS MATERIALIZED ({enrichment_sql(', du.DISTANCE')}),
+t AS MATERIALIZED (SELECT flight_id, dep_utc, {', '.join(typed)} FROM e),
+s AS MATERIALIZED (SELECT {stats} FROM t WHERE year(dep_utc) <= 2019)
+{rows}
+"""
+
+
+STANDARDIZE_FEATURES_SQL = _standardize_sql()

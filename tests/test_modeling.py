@@ -161,3 +161,7 @@ def test_blocked_cross_validation_shape(spark, small_dir):
     rows = {r["fold"]: r for r in modeling.blocked_cross_validation(spark, small_dir).collect()}
     assert sorted(rows) == [0, 1, 2, 3, 4, 5]
     assert all(0 <= r["accuracy"] <= 1 for r in rows.values())
+
+
+def test_standardize_features_sql(spark, odd_dir):
+    assert_same(modeling.standardize_features(spark, odd_dir), odd_dir, modeling.STANDARDIZE_FEATURES_SQL)
