@@ -190,3 +190,12 @@ SELECT d.iata_code, d.type, d.elevation_ft, l.zone, n.station_id AS station
 FROM dim d LEFT JOIN located l ON d.longitude_deg = l.px AND d.latitude_deg = l.py
 LEFT JOIN near n ON n.neighbor_call = d.station_call
 """
+
+AIRPORT_CODE_CONFLICTS_SQL = """
+WITH a AS (
+  SELECT CASE WHEN trim(iata_code) IN ('', 'nan') THEN NULL ELSE trim(iata_code) END AS iata_code,
+         CASE WHEN trim(type) IN ('', 'nan') THEN NULL ELSE trim(type) END AS type
+  FROM airports)
+SELECT iata_code, count(*) AS n_airports, list_sort(list(DISTINCT type) FILTER (WHERE type IS NOT NULL)) AS types
+FROM a WHERE iata_code IS NOT NULL GROUP BY iata_code HAVING count(*) > 1
+"""

@@ -55,3 +55,7 @@ def test_flights_weather_enrichment(spark, odd_dir):
 
 def test_join_audit(spark, mid_dir):
     assert_same(enr.join_audit(spark, mid_dir), mid_dir, enr.JOIN_AUDIT_SQL)
+
+
+def test_airport_code_conflicts(spark, odd_dir):
+    assert_same(dims.airport_code_conflicts(spark, odd_dir), odd_dir, dims.AIRPORT_CODE_CONFLICTS_SQL)
