@@ -101,3 +101,20 @@ def test_aircraft_history_matches_brute_force(spark, rows):
             continue
         window = [r for r in data if r[1] == a and t - dt.timedelta(hours=24) <= r[2] <= t - dt.timedelta(hours=1)]
         assert got[i] == (len(window), sum(r[3] for r in window), sum(r[4] for r in window))
+
+
+def test_weather_scan_pushes_filter_and_prunes_columns(spark, small_dir):
+    from tarmac.plans.common import tables
+    from tarmac.plans.enrichment import hourly_weather
+    weather, zones = tables(spark, small_dir, "weather", "zones")
+    plan = _physical(hourly_weather(weather, zones))
+    assert "EqualTo(SOURCE,7)" in plan
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "weather" in line]
+    assert scans and all("Sunrise" not in s and "HourlyPresentWeatherType" not in s for s in scans)
+
+
+def test_carrier_rates_scan_reads_only_needed_columns(spark, small_dir):
+    from tarmac.plans import reports
+    plan = _physical(reports.carrier_delay_rates(spark, small_dir))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "TAIL_NUM" not in scan and "OP_UNIQUE_CARRIER" in scan and "DEP_DELAY" in scan
