@@ -25,12 +25,17 @@ from tarmac.sources.stages import checkpoint_stage
 #: Counters of the frequency sketch that sets the global order, and counters per row of it.
 SLOTS, BLOCK = 1 << 18, 1 << 12
 #: Fragments whose sizes bound the overlap of a pair before its sets are fetched.
-CELLS = 64
+CELLS = 256
+#: Texts that share an n-gram and are compared pair by pair at most, beside one.
+SHORT_RUN = 31
 #: A comparison task holds two parts of a hub, each of at most this many n-grams (beside one
 #: text) and this many texts. Cells of the matrix that holds one fragment of them.
 PART_WEIGHT, MOST_TEXTS, FRAGMENT_CELLS = 1 << 19, 1 << 10, 1 << 22
 
 
+PROFILE = "doc long, n long, same long, cells binary, fragment binary, block int, counts binary"
+
+
 def similar_components(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Group texts whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
@@ -41,13 +46,13 @@ def similar_components(docs: DataFrame, width: int = 5, percent: int = 80, id_co
     Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    profile = checkpoint_stage(map_batches(texts, _profiler(width), "doc long, n long, same long, cells binary,"
-                                                                    " block int, counts binary"), "shingles")
-    sizes = profile.where("block is null").select("doc", "n", "same", "cells")
+    profile = checkpoint_stage(map_batches(texts, _profiler(width), PROFILE), "shingles")
+    sizes = profile.where("block is null").drop("block", "counts")
     levels = texts.sparkSession.sparkContext.broadcast(_levels(profile))
     hits = map_batches(texts, _prefixes(width, percent, levels), "gram long, doc long, n int")
     groups = checkpoint_stage(_meetings(hits, percent), "meetings")
     groups = _within_reach(groups, sizes, percent)
+    groups = _alike_in_fragment(groups, sizes, percent)
     links = _equal_sets(sizes).union(_compared(texts, groups, sizes, width, percent))
     found = connected_components(links)
     return (sizes.join(found, sizes["doc"] == found["vertex"], "left")
@@ -68,20 +73,23 @@ def _profiler(width: int):
     def work(batches: Iterator[pa.RecordBatch]):
         sketch = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
-            n, same, cells = [], [], []
+            n, same, cells, fragments = [], [], [], []
             for _, grams in shingle_sets(batch["text"], width):
                 n.append(len(grams))
                 same.append(int(grams.sum(dtype=np.uint64).view(np.int64)))
-                cells.append(np.minimum(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=CELLS),
-                                        65535).astype("<u2").tobytes())
+                cells.append(np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS),
+                                        255).astype(np.uint8).tobytes())
+                # One eighth of the order, in half the bits: texts that differ here differ as a whole.
+                part = grams[:np.searchsorted(grams, np.uint64(1 << 61))] >> np.uint64(29)
+                fragments.append(np.unique(part).astype("<u4").tobytes())
                 np.add.at(sketch, (grams & np.uint64(SLOTS - 1)).astype(np.int64), 1)
             rows = len(n)
-            yield {"doc": batch["doc"], "n": n, "same": same, "cells": cells,
+            yield {"doc": batch["doc"], "n": n, "same": same, "cells": cells, "fragment": fragments,
                    "block": [None] * rows, "counts": [None] * rows}
         if sketch.any():
             parts = [x.astype("<u4").tobytes() for x in sketch.reshape(-1, BLOCK)]
             none = [None] * len(parts)
-            yield {"doc": none, "n": none, "same": none, "cells": none, "block": range(len(parts)), "counts": parts}
+            yield {"doc": none, "n": none, "same": none, "cells": none, "fragment": none, "block": range(len(parts)), "counts": parts}
     return work
 
 
@@ -135,27 +143,33 @@ def _meetings(hits: DataFrame, percent: int) -> DataFrame:
     """Texts that share a leading n-gram, as (``hub``, ``doc``, ``pair``).
 
     Texts of one n-gram are ordered by size and cut where the next is too large for any
-    link across. The first text of each run is its hub; ``pair`` says that the run has
-    only these two. The window runs with constant memory however common the n-gram is.
+    link across. A run of up to ``SHORT_RUN`` texts gives its few pairs; in a longer one
+    every text meets only the first, its hub. All windows look back or a few rows ahead,
+    so memory stays constant however common the n-gram is.
     """
     order = Window.partitionBy("gram").orderBy("n", "doc")
     cut = F.coalesce(F.col("n") * percent > F.lag("n").over(order) * 100, F.lit(True))
-    runs = hits.withColumn("cut", cut).withColumn("next_cut", F.coalesce(F.lead("cut").over(order), F.lit(True)))
-    runs = runs.withColumn("hub", F.last(F.when(F.col("cut"), F.col("doc")), True).over(order)) \
-               .withColumn("second", F.coalesce(F.lag("cut").over(order), F.lit(False)))
-    return (runs.where("hub <> doc")
-            .select("hub", "doc", (F.col("second") & F.col("next_cut")).alias("pair"))
+    runs = hits.withColumn("cut", cut).withColumn("run", F.sum(F.col("cut").cast("int")).over(order))
+    runs = (runs.withColumn("hub", F.last(F.when(F.col("cut"), F.col("doc")), True).over(order))
+            .withColumn("back", F.collect_list(F.struct("run", "doc")).over(order.rowsBetween(-SHORT_RUN, -1)))
+            .withColumn("back", F.filter("back", lambda r: r["run"] == F.col("run"))["doc"]))
+    # A run is long if one of its texts has SHORT_RUN others before it.
+    full = F.when(F.size("back") == SHORT_RUN, F.col("run"))
+    runs = runs.withColumn("long", F.coalesce(F.max(full).over(order.rowsBetween(0, SHORT_RUN)) >= F.col("run"), F.lit(False)))
+    met = F.when(F.col("long"), F.array("hub")).otherwise(F.col("back"))
+    return (runs.where("not cut").select(F.explode(met).alias("hub"), "doc", (~F.col("long")).alias("pair"))
             .groupBy("hub", "doc").agg(F.min("pair").alias("pair")))
 
 
 def _within_reach(groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Drop lone pairs whose fragment sizes already rule out the overlap they would need."""
+    """Drop pairs whose fragment sizes already rule out the overlap they would need."""
     def work(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, CELLS).astype(np.int64)
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, CELLS)
                     for c in ("cells", "hub_cells"))
             both = batch["n"].to_numpy() + batch["hub_n"].to_numpy()
-            most = np.where((np.maximum(a, b) == 65535).any(axis=1), both, np.minimum(a, b).sum(axis=1))
+            least = np.minimum(a, b)
+            most = np.where((least == 255).any(axis=1), both, least.sum(axis=1, dtype=np.int64))
             keep = pa.array(~batch["pair"].to_numpy(zero_copy_only=False).astype(bool)
                             | (most * (100 + percent) >= percent * both))
             yield {"hub": batch["hub"].filter(keep), "doc": batch["doc"].filter(keep)}
@@ -173,12 +187,34 @@ def _equal_sets(sizes: DataFrame) -> DataFrame:
     return full.join(first, ["n", "same"]).where("doc <> low").select("doc", "low").toDF("src", "dst")
 
 
-def _compared(texts: DataFrame, groups: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Exact links among the texts that share a hub, one per text and comparison task.
+def _tasks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
+    """For each text the comparison tasks it takes part in.
 
     The texts of a hub are cut into parts of bounded weight, and every two parts meet in
     one task, so no task's memory grows with the hub.
     """
+    order = Window.partitionBy("hub").orderBy("n", "doc")
+    weight = F.col("n") + PART_WEIGHT // MOST_TEXTS
+    members = (groups.union(groups.select("hub", "hub")).distinct().join(sizes.select("doc", "n"), "doc")
+               .withColumn("part", F.floor((F.sum(weight).over(order) - weight) / PART_WEIGHT)))
+    last = members.groupBy("hub").agg(F.max("part").alias("last"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
+    return (members.join(last, "hub").select("doc", "n", "hub", "part", "last", other.alias("other"))
+            .where("last = 0 or part <> other")
+            .groupBy("doc", "n").agg(F.collect_list(F.struct("hub", F.least("part", "other").alias("low"),
+                                                             F.greatest("part", "other").alias("high"))).alias("tasks")))
+
+
+def _alike_in_fragment(groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Regroup the texts of each hub by how little they differ in the first fragment alone."""
+    rows = (sizes.select("doc", F.col("fragment").alias("grams")).join(_tasks(groups, sizes), "doc")
+            .select(F.explode("tasks").alias("task"), "doc", "n", "grams").select("task.*", "doc", "n", "grams"))
+    alike = _linked(rows, percent, "<u4").toDF("doc", "hub").distinct()
+    return checkpoint_stage(alike.select("hub", "doc"), "alike")
+
+
+def _compared(texts: DataFrame, groups: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Exact links among the texts that share a hub, one per text and comparison task."""
     def sets(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             docs, tasks = batch["doc"].to_pylist(), batch["tasks"].to_pylist()
@@ -186,46 +222,43 @@ def _compared(texts: DataFrame, groups: DataFrame, sizes: DataFrame, width: int,
                 copies = len(tasks[row])
                 yield {"hub": [t["hub"] for t in tasks[row]], "low": [t["low"] for t in tasks[row]],
                        "high": [t["high"] for t in tasks[row]], "doc": [docs[row]] * copies,
-                       "grams": [grams.tobytes()] * copies}
+                       "n": [len(grams)] * copies, "grams": [grams.tobytes()] * copies}
 
-    order = Window.partitionBy("hub").orderBy("n", "doc")
-    weight = F.col("n") + PART_WEIGHT // MOST_TEXTS
-    members = (groups.union(groups.select("hub", "hub")).distinct().join(sizes.select("doc", "n"), "doc")
-               .withColumn("part", F.floor((F.sum(weight).over(order) - weight) / PART_WEIGHT)))
-    last = members.groupBy("hub").agg(F.max("part").alias("last"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
-    meets = (members.join(last, "hub").select("doc", "hub", "part", "last", other.alias("other"))
-             .where("last = 0 or part <> other")
-             .groupBy("doc").agg(F.collect_list(F.struct("hub", F.least("part", "other").alias("low"),
-                                                         F.greatest("part", "other").alias("high"))).alias("tasks")))
-    task = ["hub", "low", "high"]
-    rows = map_batches(texts.join(meets, "doc"), sets, "hub long, low long, high long, doc long, grams binary")
-    return map_batches(rows.repartition(*task).sortWithinPartitions(*task), _linker(percent), "src long, dst long")
+    rows = map_batches(texts.join(_tasks(groups, sizes), "doc"), sets,
+                       "hub long, low long, high long, doc long, n long, grams binary")
+    return _linked(rows, percent, "<u8")
 
 
-def _linker(percent: int):
+def _linked(rows: DataFrame, percent: int, kind: str) -> DataFrame:
     """Compare the texts of each task, whose rows arrive one after the other."""
     def work(batches: Iterator[pa.RecordBatch]):
-        task, docs, grams = None, [], []
+        task, docs, sizes, grams = None, [], [], []
         for batch in batches:
-            keys = zip(*(batch[c].to_pylist() for c in ("hub", "low", "high")))
-            for key, doc, packed in zip(keys, batch["doc"].to_pylist(), batch["grams"].to_pylist()):
+            for *key, doc, n, packed in zip(*(batch[c].to_pylist() for c in ("hub", "low", "high", "doc", "n", "grams"))):
                 if key != task:
-                    yield _links(docs, grams, percent)
-                    task, docs, grams = key, [], []
+                    yield _links(docs, sizes, grams, percent)
+                    task, docs, sizes, grams = key, [], [], []
                 docs.append(doc)
-                grams.append(np.frombuffer(packed, np.uint64))
-        yield _links(docs, grams, percent)
-    return work
+                sizes.append(n)
+                grams.append(np.frombuffer(packed, kind))
+        yield _links(docs, sizes, grams, percent)
+
+    task = ["hub", "low", "high"]
+    return map_batches(rows.repartition(*task).sortWithinPartitions(*task), work, "src long, dst long")
+
 
+def _links(docs: list[int], sizes: list[int], grams: list[np.ndarray], percent: int) -> dict[str, list]:
+    """One link from each text to the smallest id that it reaches within the task.
 
-def _links(docs: list[int], grams: list[np.ndarray], percent: int) -> dict[str, list]:
-    """One link from each text to the smallest id that it reaches within the task."""
+    Sets of ``sizes`` n-grams link when those of their n-grams that are given differ in no
+    more than a pair of this similarity may.
+    """
     links: dict[str, list] = {"src": [], "dst": []}
     if len(docs) < 2:
         return links
-    n = np.array([len(g) for g in grams])
-    linked = overlaps(grams) * (100 + percent) >= percent * (n[:, None] + n[None, :])
+    n, given = np.array(sizes), np.array([len(g) for g in grams])
+    differ = given[:, None] + given[None, :] - 2 * overlaps(grams)
+    linked = differ * (100 + percent) <= (100 - percent) * (n[:, None] + n[None, :])
     left = np.ones(len(docs), dtype=bool)
     for start in np.argsort(docs, kind="stable"):
         if not left[start]:
