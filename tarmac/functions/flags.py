@@ -14,11 +14,6 @@ def _c(col):
     return F.col(col) if isinstance(col, str) else col
 
 
-def threshold_flag(col: Column | str, at_least: float = DELAY_MINUTES) -> Column:
-    """1 when the value is at least ``at_least``, else 0 (also for NULL)."""
-    return F.when(_c(col) >= at_least, 1).otherwise(0)
-
-
 def is_delayed(delay: Column | str = "DEP_DELAY", at_least: float = DELAY_MINUTES) -> Column:
     """True when the departure delay reaches the threshold; NULL delay is False."""
     return F.coalesce(_c(delay) >= at_least, F.lit(False))

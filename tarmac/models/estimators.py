@@ -36,39 +36,39 @@ def forest_classifier(numTrees: int = 50, maxDepth: int = 5, impurity: str = "gi
                                   impurity=impurity, maxBins=maxBins, minInfoGain=minInfoGain, seed=SEED)
 
 
-def mlp_classifier(n_inputs: int, hidden: tuple[int, ...] = (5, 4), n_classes: int = 3, maxIter: int = 100,
+def mlp_classifier(n_inputs: int, hidden: tuple[int, ...] = (5, 4), n_classes: int = 3, maxIter: int = 15,
                    blockSize: int = 128, stepSize: float = 0.03, tol: float = 1e-6, solver: str = "l-bfgs"):
-    """Multilayer perceptron; the input width is the feature vector length."""
+    """Multilayer perceptron; the input width is the feature vector length.
+
+    Few iterations: on small training sets more of them fit noise in the airport slots.
+    """
     return MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL,
                                           layers=[n_inputs, *hidden, n_classes], maxIter=maxIter,
                                           blockSize=blockSize, stepSize=stepSize, tol=tol, solver=solver, seed=SEED)
 
 
 def linear_regression(maxIter: int = 10, regParam: float = 0.2, elasticNetParam: float = 0.8):
-    """Linear regression of delay minutes."""
+    """Linear regression of delay minutes; its inputs are scaled already, so rare slots stay penalised."""
     return LinearRegression(featuresCol="features", labelCol=TARGET, maxIter=maxIter, regParam=regParam,
-                            elasticNetParam=elasticNetParam)
+                            elasticNetParam=elasticNetParam, standardization=False)
 
 
-def tree_regressor(maxDepth: int = 5, minInfoGain: float = 0.0):
+def tree_regressor(maxDepth: int = 5, minInfoGain: float = 0.0, minInstancesPerNode: int = 200):
     """Regression tree (variance impurity)."""
     return DecisionTreeRegressor(featuresCol="features", labelCol=TARGET, maxDepth=maxDepth,
-                                 minInfoGain=minInfoGain, impurity="variance", seed=SEED)
+                                 minInfoGain=minInfoGain, minInstancesPerNode=minInstancesPerNode,
+                                 impurity="variance", seed=SEED)
 
 
-def forest_regressor(numTrees: int = 20, maxDepth: int = 5, minInfoGain: float = 0.0):
+def forest_regressor(numTrees: int = 20, maxDepth: int = 5, minInfoGain: float = 0.0, minInstancesPerNode: int = 200):
     """Random forest of regression trees."""
     return RandomForestRegressor(featuresCol="features", labelCol=TARGET, numTrees=numTrees, maxDepth=maxDepth,
-                                 minInfoGain=minInfoGain, seed=SEED)
+                                 minInfoGain=minInfoGain, minInstancesPerNode=minInstancesPerNode, seed=SEED)
 
 
-def gbt_regressor(maxIter: int = 20, maxDepth: int = 5, stepSize: float = 0.1, minInfoGain: float = 0.0):
+def gbt_regressor(maxIter: int = 20, maxDepth: int = 5, stepSize: float = 0.1, minInfoGain: float = 0.0,
+                  minInstancesPerNode: int = 200):
     """Gradient-boosted regression trees."""
     return GBTRegressor(featuresCol="features", labelCol=TARGET, maxIter=maxIter, maxDepth=maxDepth,
-                        stepSize=stepSize, minInfoGain=minInfoGain, seed=SEED)
-
-
-CLASSIFIERS = {"logistic": logistic_regression, "tree_classifier": tree_classifier,
-               "forest_classifier": forest_classifier}
-REGRESSORS = {"linear": linear_regression, "tree_regressor": tree_regressor, "forest_regressor": forest_regressor,
-              "gbt_regressor": gbt_regressor}
+                        stepSize=stepSize, minInfoGain=minInfoGain, minInstancesPerNode=minInstancesPerNode,
+                        seed=SEED)

@@ -139,11 +139,13 @@ def category_index_table(train: DataFrame, cols: Sequence[str] = CATEGORICAL_FEA
     """
     from pyspark.sql import Window
     long = melt_dimensions(train, list(cols), [], "feature", "value").where(F.col("value").isNotNull())
+    features = train.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("feature").orderBy(F.col("_n").desc(), F.col("value").asc())
     seen = counts.select("feature", "value", (F.row_number().over(w) - 1).cast("int").alias("index"))
-    extra = counts.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("index")) \
-        .select("feature", F.lit(None).cast("string").alias("value"), "index")
+    sizes = counts.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("_size"))
+    extra = features.join(sizes, "feature", "left") \
+        .select("feature", F.lit(None).cast("string").alias("value"), F.coalesce("_size", F.lit(0)).alias("index"))
     return seen.unionByName(extra)
 
 

@@ -10,17 +10,6 @@ from pyspark.sql import functions as F
 from tarmac.functions.numeric import lenient_number, null_if_missing_text, scrub_numeric
 
 
-def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
-    """Keep ``keep`` in that order (all columns when None), then drop ``drop``."""
-    out = df.select(*keep) if keep is not None else df
-    return out.drop(*drop) if drop else out
-
-
-def prefix_columns(df: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
-    """Rename ``cols`` to ``prefix + col``."""
-    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in cols})
-
-
 def cast_columns(df: DataFrame, types: Mapping[str, str], scrubbed: Sequence[str] = ()) -> DataFrame:
     """Type text columns leniently in one projection.
 
@@ -33,13 +22,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], scrubbed: Sequence[str
     })
 
 
-def trim_strings(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Trim spaces from text columns (all string columns when ``cols`` is None)."""
-    if cols is None:
-        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: F.trim(c) for c in cols})
-
-
 def missing_markers_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Trim text and turn the CSV markers 'nan' and '' into NULL."""
     if cols is None:
@@ -60,11 +42,6 @@ def sentinels_to_null(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) != F.lit(v), F.col(c)) for c, v in values.items()})
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``cols``."""
-    return df.na.drop(subset=list(cols))
-
-
 def mask_causes(df: DataFrame, cols: Sequence[str], when_zero: str) -> DataFrame:
     """Delay causes as integers: NULL becomes 0, and all are 0 where ``when_zero`` is 0."""
     return df.withColumns({

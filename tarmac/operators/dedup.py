@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove exact duplicate rows."""
-    return df.dropDuplicates()
-
-
 def distinct_by_key(df: DataFrame, key: str = "flight_id", cols: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key`` when rows sharing a key are copies.
 

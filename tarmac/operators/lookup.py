@@ -53,13 +53,6 @@ def nearest_per_key(pairs: DataFrame, key: str, distance: str, tie: str,
     return pick_first(valid, [key], [distance, tie], cols)
 
 
-def enrich_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                     max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Left-join a dimension whose key is unique; every fact row is kept once."""
-    joined = fact.join(bounded_broadcast(dim, max_rows), F.col(fact_key) == F.col(dim_key), "left")
-    return joined.drop(dim_key) if dim_key != fact_key else joined
-
-
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys held by more than one row, with their row counts."""
     return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))

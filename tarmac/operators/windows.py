@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.lookup import bounded_broadcast
-
 
 def spread_null_key(key: Column, salt: Column) -> Column:
     """A partition key where every NULL ``key`` row gets its own value from ``salt``.
@@ -44,25 +42,27 @@ def chunked_rows(df: DataFrame, ts_micros: Column, chunk_micros: int, lookback_m
                           ).drop("_chunk0")
 
 
-def prefix_counts(values: DataFrame, order: str, counts: Sequence[str], partitions: int | None = None) -> DataFrame:
+def prefix_counts(values: DataFrame, order: str, counts: Sequence[str], partitions: int = 64) -> DataFrame:
     """Running totals of ``counts`` over rows strictly before each ``order`` value.
 
-    ``values`` must hold one row per distinct ``order`` value. Rows are
-    range-partitioned by ``order``; each range computes local running sums
-    and its totals, the (few) range totals are accumulated into offsets and
-    broadcast back. No task ever sees more than one range, and the result is
-    exact. Adds ``before_<c>`` for each count column. ``partitions`` defaults
-    to the cluster's parallelism (at least 64).
+    ``values`` must hold one row per distinct ``order`` value (a number, date or timestamp;
+    NULL comes first). About equal ranges are fixed once, as literal limits taken from
+    approximate percentiles, so a row's range follows from its value alone however often
+    the plan runs. Each range computes local running sums and its totals; the (few) range
+    totals are accumulated into offsets and broadcast back. The result is exact. Adds
+    ``before_<c>`` for each count column.
     """
-    if partitions is None:
-        partitions = max(64, values.sparkSession.sparkContext.defaultParallelism)
-    ranged = values.repartitionByRange(partitions, order).withColumn("_part", F.spark_partition_id())
+    place = F.col(order).cast("double")
+    shares = F.array(*[F.lit(i / partitions) for i in range(1, partitions)])
+    limits = values.agg(F.percentile_approx(place, shares, 1000)).first()[0] or []
+    passed = [F.when(place > F.lit(x), 1).otherwise(0) for x in sorted(set(limits))]
+    ranged = values.withColumn("_part", sum(passed, F.lit(0)))
     local = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumns({f"_local_{c}": F.coalesce(F.sum(c).over(local), F.lit(0)) for c in counts})
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_tot_{c}") for c in counts])
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_tot_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}")
                                        for c in counts])
-    out = ranged.join(bounded_broadcast(offsets, 100_000), "_part")
+    out = ranged.join(F.broadcast(offsets), "_part")  # one row per range
     return out.select(*values.columns, *[(F.col(f"_off_{c}") + F.col(f"_local_{c}")).cast("bigint").alias(f"before_{c}")
                                          for c in counts])

@@ -130,15 +130,17 @@ def join_observation(fact: DataFrame, obs: DataFrame, station: str, ts: str, off
     k_station, k_hour = _salted_keys(station, time_bucket(shift_time(ts, offset_hours)))
     left = fact.withColumns({"_k_station": k_station, "_k_hour": k_hour})
     right = obs.select(F.col("STATION").alias("_k_station"), F.col("hour_utc").alias("_k_hour"),
-                       *[F.col(c).alias(f"{prefix}{c}") for c in WEATHER_TEXT])
+                       F.col("hour_utc").alias(f"{prefix}hour"), *[F.col(c).alias(f"{prefix}{c}") for c in WEATHER_TEXT])
     return left.join(right, ["_k_station", "_k_hour"], "left").drop("_k_station", "_k_hour")
 
 
 def enrich_flights(flights: DataFrame, airports: DataFrame, stations: DataFrame, zones: DataFrame,
-                   weather_hourly: DataFrame, carry: Sequence[str] = (), index=None) -> DataFrame:
+                   weather_hourly: DataFrame, carry: Sequence[str] = (), index=None,
+                   matched_hours: bool = False) -> DataFrame:
     """The join stage: one row per distinct flight with departure, stations and weather.
 
-    ``carry`` lists extra flight columns to keep. Weather is first reduced to
+    ``carry`` lists extra flight columns to keep; ``matched_hours`` adds ``origin_hour`` and
+    ``dest_hour``, the hours of the readings found (NULL without one). Weather is first reduced to
     the stations some airport actually uses (a broadcast semi-join), so the
     two shuffles on (station, hour) move only readings that can match.
     """
@@ -152,16 +154,18 @@ def enrich_flights(flights: DataFrame, airports: DataFrame, stations: DataFrame,
     obs = weather_hourly.join(F.broadcast(in_use) if small else in_use, "STATION", "left_semi")
     f = join_observation(f, obs, "origin_station", "dep_utc", -1, "origin_")
     f = join_observation(f, obs, "dest_station", "dep_utc", 2, "dest_")
-    return f.select(*ENRICHED_COLUMNS, *[c for c in carry if c not in ENRICHED_COLUMNS])
+    hours = ["origin_hour", "dest_hour"] if matched_hours else []
+    return f.select(*ENRICHED_COLUMNS, *[c for c in carry if c not in ENRICHED_COLUMNS], *hours)
 
 
-def enriched_from_tables(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+def enriched_from_tables(spark: SparkSession, data_dir: str, carry: Sequence[str] = (),
+                         matched_hours: bool = False) -> DataFrame:
     """:func:`enrich_flights` over the raw tables of ``data_dir`` (not written)."""
     flights, airports, stations, zones, weather = tables(
         spark, data_dir, "flights", "airports", "stations", "zones", "weather")
     index = zone_index(zones)
     return enrich_flights(flights, airports, stations, zones, hourly_weather(weather, zones, index), carry,
-                          index=index)
+                          index=index, matched_hours=matched_hours)
 
 
 def audit_join(before: DataFrame, after: DataFrame, key: str = "flight_id",

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from tarmac.functions.numeric import safe_ratio
 from tarmac.operators.dedup import distinct_by_key
 from tarmac.plans.common import tables
+from tarmac.sources.readers import scan_parquet, table_path
 from tarmac.sources.schemas import FLIGHT_STAGE_COLUMNS
 from tarmac.sources.stages import checkpoint_stage
 
@@ -48,8 +49,8 @@ def table_shape(frames: dict[str, DataFrame]) -> DataFrame:
 
 
 def stage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of each input table."""
-    return table_shape(dict(zip(INPUT_TABLES, tables(spark, data_dir, *INPUT_TABLES))))
+    """Rows and columns of each input table, as its files declare them."""
+    return table_shape({name: scan_parquet(spark, table_path(data_dir, name)) for name in INPUT_TABLES})
 
 
 STAGE_PROFILE_SQL = " UNION ALL ".join(
@@ -80,7 +81,7 @@ def null_profile_of(df: DataFrame, table_name: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the raw flight and weather tables."""
-    flights, weather = tables(spark, data_dir, "flights", "weather")
+    flights, weather = (scan_parquet(spark, table_path(data_dir, name)) for name in ("flights", "weather"))
     return null_profile_of(flights, "flights").unionByName(null_profile_of(weather, "weather"))
 
 

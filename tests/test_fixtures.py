@@ -4,9 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tarmac.models import metrics
+from tarmac.models.prep import category_index_table
+from tarmac.operators import sampling
 from tarmac.operators.clean import mask_causes
 from tarmac.operators.lookup import nearest_per_key
 from tarmac.operators.profile import moving_average, rate_by
+from tarmac.plans import ingest
 from tarmac.plans.enrichment import hourly_weather, join_observation, us_hourly_observations
 from tarmac.presets import MEASUREMENTS, SKY
 from tarmac.sources.schemas import WEATHER
@@ -88,3 +92,33 @@ def test_index_order_and_unseen_values(spark):
     test = spark.createDataFrame([("c", 1.0), (None, 1.0), ("zzz", 1.0)], "cat string, x double")
     vecs = [r["features"].toArray().tolist() for r in prep.transform(test).collect()]
     assert vecs == [[0.0, 1.0, 0.0, 0.0], [0.0, 0.0, 0.0, 0.0], [0.0, 0.0, 0.0, 0.0]]
+
+
+def test_auc_and_folds_are_exact_over_many_distinct_values(spark):
+    rows = spark.range(200_000).select("id", (F.xxhash64("id") / 1e6).alias("score"), (F.col("id") % 3 == 0).alias("hit"))
+    data = rows.toPandas().sort_values("score")
+    below = (~data.hit).cumsum()[data.hit].sum()
+    exact = below / data.hit.sum() / (~data.hit).sum()
+    for _ in range(2):
+        assert abs(metrics.roc_auc(rows, "score", "hit").first().auc - exact) < 1e-12
+
+
+def test_fold_share_is_not_rounded_down(spark):
+    days = spark.range(450).select(F.timestamp_seconds(F.col("id") * 60).alias("t"))
+    roles = sampling.blocked_folds(days, "t", 5, 0.7).groupBy("fold", "role").count().collect()
+    assert {(r.role, r["count"]) for r in roles} == {("train", 63), ("validate", 27)}
+
+
+def test_a_feature_without_training_values_keeps_its_extra_index(spark):
+    train = spark.createDataFrame([("x", None), ("y", None)], "a string, b string")
+    got = {(r.feature, r.value): r["index"] for r in category_index_table(train, ["a", "b"]).collect()}
+    assert got == {("a", "x"): 0, ("a", "y"): 1, ("a", None): 2, ("b", None): 0}
+
+
+def test_profiles_see_added_columns(spark, small_dir, tmp_path):
+    for table in ingest.INPUT_TABLES:
+        df = spark.read.parquet(f"{small_dir}/{table}.parquet")
+        (df.withColumn("added", F.lit(None).cast("int")) if table == "flights" else df).write.parquet(f"{tmp_path}/{table}.parquet")
+    before, after = ({r.table_name: r.n_columns for r in ingest.stage_profile(spark, str(d)).collect()} for d in (small_dir, tmp_path))
+    assert after["flights"] == before["flights"] + 1 and after["weather"] == before["weather"]
+    assert ingest.null_profile(spark, str(tmp_path)).where("column_name = 'added' and share = 1").count() == 1

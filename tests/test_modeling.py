@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.plans import modeling
@@ -96,17 +97,23 @@ def test_tree_classifiers_beat_majority(spark, mid_dir):
     _check_classifiers(spark, mid_dir, [modeling.tree_delay_classifier, modeling.forest_delay_classifier])
 
 
-def test_linear_and_perceptron_classifiers_beat_majority(spark):
-    # With about 5k training flights the unregularised fits overfit the airport slots; checked at sf0.1.
+def test_logistic_classifier_beats_majority(spark):
+    # On few training flights the unregularised fit overfits the airport slots.
     from tests.conftest import sf_dir
-    _check_classifiers(spark, sf_dir("sf0.1"), [modeling.logistic_delay_classifier, modeling.mlp_delay_classifier])
+    _check_classifiers(spark, sf_dir("sf0.1"), [modeling.logistic_delay_classifier])
 
 
-def test_regressors_beat_training_mean(spark):
-    # Squared-error fits on about 4k training flights do not beat the mean in absolute error; checked at sf0.1.
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_perceptron_beats_majority(spark, folder):
+    from tests.conftest import sf_dir
+    _check_classifiers(spark, sf_dir(folder), [modeling.mlp_delay_classifier])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_regressors_beat_training_mean(spark, folder):
     from tarmac.models.prep import model_input
     from tests.conftest import sf_dir
-    mid_dir = sf_dir("sf0.1")
+    mid_dir = sf_dir(folder)
     base = model_input(spark, mid_dir)
     ok = (F.col("is_cancelled") == 0) & F.col("DEP_DELAY_NEW").isNotNull()
     mean = base.where((F.col("split") == "train") & ok).agg(F.avg("DEP_DELAY_NEW")).first()[0]
