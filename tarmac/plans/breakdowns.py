@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.numeric import safe_ratio
+from tarmac.operators.clean import mask_causes
 from tarmac.operators.lookup import bounded_broadcast
 from tarmac.operators.profile import melt_dimensions, rate_by
 from tarmac.plans.common import distinct_flights, tables
@@ -83,6 +84,22 @@ def stand_in_prediction(hhmm: str = "CRS_DEP_TIME", at: int = 1700) -> F.Column:
     return F.when(F.col(hhmm) >= at, 1).otherwise(0)
 
 
+def delay_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay minutes per origin airport, year and reported cause, ranked within airport and year.
+
+    One aggregation holds all five causes side by side; ranking sorts that short array.
+    """
+    (flights,) = tables(spark, data_dir, "flights")
+    f = mask_causes(distinct_flights(flights, ["ORIGIN", "YEAR", *CAUSE_COLUMNS]), CAUSE_COLUMNS, "is_delayed")
+    causes = [F.struct((-F.sum(c)).alias("owed"), F.lit(i).alias("place"), F.lit(c).alias("cause"),
+                       F.count_if(F.col(c) > 0).alias("n_flights")) for i, c in enumerate(CAUSE_COLUMNS)]
+    total = sum((F.sum(c) for c in CAUSE_COLUMNS), F.lit(0))
+    g = f.groupBy("ORIGIN", "YEAR").agg(total.alias("total"), F.array_sort(F.array(*causes)).alias("causes"))
+    return (g.select("ORIGIN", "YEAR", "total", F.posexplode("causes").alias("pos", "c"))
+            .select("ORIGIN", "YEAR", "c.cause", "c.n_flights", (-F.col("c.owed")).alias("minutes"),
+                    safe_ratio(-F.col("c.owed"), F.col("total")).alias("share"), (F.col("pos") + 1).alias("rank")))
+
+
 def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of the evening-departure rule by airport type, dominant cause, state, month and weekday."""
     f = flights_with_airport_type(spark, data_dir, ["CRS_DEP_TIME", "ORIGIN_STATE_ABR", "MONTH", "DAY_OF_WEEK",
@@ -142,3 +159,17 @@ m AS ({_melt_sql(SLICE_DIMENSIONS, 'correct').replace(' FROM t', ' FROM c')})
 SELECT dimension, value, count(*) AS n, CAST(sum(correct) AS BIGINT) AS n_correct, sum(correct) / count(*) AS accuracy
 FROM m GROUP BY dimension, value
 """
+
+_CAUSE_ROWS = " UNION ALL ".join(
+    f"SELECT ORIGIN, YEAR, '{c}' AS cause, {i} AS place, CASE WHEN DEP_DELAY >= 15 "
+    f"THEN coalesce(CAST(trunc({c}) AS BIGINT), 0) ELSE 0 END AS m FROM f" for i, c in enumerate(CAUSE_COLUMNS))
+
+DELAY_CAUSE_MINUTES_SQL = f"""
+WITH f AS (SELECT DISTINCT flight_id, ORIGIN, YEAR, DEP_DELAY, {', '.join(CAUSE_COLUMNS)} FROM flights),
+c AS (SELECT ORIGIN, YEAR, cause, place, count(*) FILTER (WHERE m > 0) AS n_flights, CAST(sum(m) AS BIGINT) AS minutes
+      FROM ({_CAUSE_ROWS}) GROUP BY ALL)
+SELECT ORIGIN, YEAR, cause, n_flights, minutes,
+       minutes / nullif(sum(minutes) OVER (PARTITION BY ORIGIN, YEAR), 0) AS share,
+       CAST(row_number() OVER (PARTITION BY ORIGIN, YEAR ORDER BY minutes DESC, place) AS INTEGER) AS rank
+FROM c
+"""

@@ -143,6 +143,30 @@ def aircraft_delay_history(spark: SparkSession, data_dir: str) -> DataFrame:
                     "perc_delays_last1d", "perc_cancellation_last1d")
 
 
+def inbound_legs(f: DataFrame) -> DataFrame:
+    """The leg that brought each flight's aircraft in, if its latest flight of the prior day did.
+
+    Needs flight_id, aircraft, dep_utc, ORIGIN, DEST, DEP_DELAY and CANCELLED. The latest flight
+    that wasn't cancelled and left 1 to 24 hours earlier counts only if it flew to ``ORIGIN``.
+    """
+    t = F.unix_micros("dep_utc")
+    key = spread_null_key(F.when(t.isNotNull(), F.col("aircraft")), F.col("flight_id"))
+    rows = chunked_rows(f.withColumns({"_key": key, "_t": F.coalesce(t, F.lit(0))}), F.col("_t"), 7 * DAY_US, DAY_US)
+    w = Window.partitionBy("_key", "_chunk").orderBy("_t").rangeBetween(-DAY_US, -HOUR_US)
+    flown = F.when(~F.col("CANCELLED").eqNullSafe(1.0), F.struct("_t", "flight_id", "DEST", "DEP_DELAY"))
+    rows = rows.withColumn("_leg", F.max(flown).over(w)).where("_primary")
+    leg = F.when(F.col("_leg.DEST") == F.col("ORIGIN"), F.col("_leg"))
+    return rows.select("flight_id", leg["flight_id"].alias("inbound_flight_id"), leg["DEP_DELAY"].alias("inbound_delay"),
+                       F.floor((F.col("_t") - leg["_t"]) / 60_000_000).alias("minutes_between"))
+
+
+def inbound_leg_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's inbound leg with that leg's delay, to see how lateness is passed on."""
+    flights, airports, zones = tables(spark, data_dir, "flights", "airports", "zones")
+    f = departure_frame(flights, airports, zones, carry=["DEST", "TAIL_NUM", "DEP_DELAY", "CANCELLED"])
+    return inbound_legs(f.withColumn("aircraft", aircraft_key()))
+
+
 def aircraft_month_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's delay and cancellation share over the flight's whole UTC month.
 
@@ -303,3 +327,16 @@ SELECT a.flight_id, a.aircraft,
        CASE WHEN a.aircraft IS NULL OR a.m IS NULL THEN -1.0 ELSE g.nc / g.n END AS perc_cancellation_month
 FROM a LEFT JOIN g ON a.aircraft = g.aircraft AND a.m = g.m
 """
+
+INBOUND_LEG_DELAYS_SQL = f"""
+WITH d AS ({DEPARTURE_TIMES_SQL}),
+o AS (SELECT DISTINCT flight_id, ORIGIN, DEST, nullif(trim(TAIL_NUM), '') AS aircraft, DEP_DELAY, CANCELLED FROM flights),
+x AS MATERIALIZED (SELECT o.*, d.dep_utc FROM o JOIN d USING (flight_id)),
+p AS (SELECT a.flight_id, a.ORIGIN, b.flight_id AS leg, b.DEST, b.DEP_DELAY,
+             date_diff('minute', b.dep_utc, a.dep_utc) AS minutes_between,
+             row_number() OVER (PARTITION BY a.flight_id ORDER BY b.dep_utc DESC, b.flight_id DESC) AS rn
+      FROM x a JOIN x b ON a.aircraft = b.aircraft AND b.CANCELLED IS DISTINCT FROM 1
+       AND b.dep_utc BETWEEN a.dep_utc - INTERVAL 24 HOUR AND a.dep_utc - INTERVAL 1 HOUR)
+SELECT x.flight_id, p.leg AS inbound_flight_id, p.DEP_DELAY AS inbound_delay, p.minutes_between
+FROM x LEFT JOIN p ON p.flight_id = x.flight_id AND p.rn = 1 AND p.DEST = p.ORIGIN
+"""

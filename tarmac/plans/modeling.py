@@ -136,11 +136,16 @@ def _classify(spark: SparkSession, data_dir: str, make) -> DataFrame:
                          vector_to_array("probability")[1].alias("p_delayed"))
 
 
-def _regress(spark: SparkSession, data_dir: str, make) -> DataFrame:
-    _, data = prepared_table(spark, data_dir)
+def _fit_regressor(data: DataFrame, make):
     train = _scorable(data.where(F.col("split") == "train")).cache()
     model = make().fit(train)
     train.unpersist()
+    return model
+
+
+def _regress(spark: SparkSession, data_dir: str, make) -> DataFrame:
+    _, data = prepared_table(spark, data_dir)
+    model = _fit_regressor(data, make)
     scored = model.transform(_scorable(data.where(F.col("split") == "test")))
     return scored.select("flight_id", F.col("prediction").cast("double"))
 
@@ -321,6 +326,20 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, importance double, rank int")
 
 
+def coefficient_rows(names: list[str], coefficients: list[float], intercept: float) -> list[tuple]:
+    """(feature, coefficient, rank) by falling weight, then the intercept without a rank."""
+    rows = sorted(zip(names, coefficients, strict=True), key=lambda r: (-abs(r[1]), r[0]))
+    return [(n, float(v), i + 1) for i, (n, v) in enumerate(rows)] + [("(intercept)", float(intercept), None)]
+
+
+def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named, ranked weights of the linear regression of delay minutes, with its intercept."""
+    prep, data = prepared_table(spark, data_dir)
+    model = _fit_regressor(data, est.linear_regression)
+    rows = coefficient_rows(feature_names(prep), model.coefficients.toArray().tolist(), model.intercept)
+    return spark.createDataFrame(rows, "feature string, coefficient double, rank int")
+
+
 # ---------------------------------------------------------------- SQL twins
 _U = "(('0x' || substr(md5('42:' || CAST(flight_id AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0)"
 

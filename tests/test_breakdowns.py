@@ -88,3 +88,8 @@ def test_prefix_counts_matches_running_sum(spark):
     for i in range(500):
         assert got[i * 3] == running
         running += i % 4
+
+
+def test_delay_cause_minutes(spark, odd_dir, mid_dir):
+    for data_dir in (odd_dir, mid_dir):
+        assert_same(breakdowns.delay_cause_minutes(spark, data_dir), data_dir, breakdowns.DELAY_CAUSE_MINUTES_SQL)

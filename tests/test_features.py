@@ -79,3 +79,22 @@ def test_history_chunk_boundary(spark):
     for i in range(12):
         expected = sum(1 for j in range(12) if 1 <= 3 * (i - j) <= 24)
         assert got[i][0] == expected
+
+
+def test_inbound_leg_delays(spark, odd_dir, mid_dir):
+    for data_dir in (odd_dir, mid_dir):
+        assert_same(features.inbound_leg_delays(spark, data_dir), data_dir, features.INBOUND_LEG_DELAYS_SQL)
+
+
+def test_inbound_leg_is_the_latest_flown_leg_or_none(spark):
+    t = dt.datetime
+    rows = [(1, "N1", t(2020, 3, 1, 8), "AAA", "BBB", 20.0, 0.0), (2, "N1", t(2020, 3, 1, 9), "AAA", "BBB", 5.0, 1.0),
+            (3, "N1", t(2020, 3, 1, 12), "BBB", "CCC", None, 0.0),  # 2 was cancelled, so 1 brought it in
+            (4, "N1", t(2020, 3, 1, 14), "BBB", "AAA", 0.0, 0.0),   # 3 flew elsewhere; 1 doesn't take its place
+            (5, "N1", t(2020, 3, 2, 14), "AAA", "BBB", 0.0, 0.0),   # exactly 24 hours after 4
+            (6, None, t(2020, 3, 1, 13), "BBB", "AAA", 0.0, 0.0), (7, "N1", None, "BBB", "AAA", 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "flight_id long, aircraft string, dep_utc timestamp, ORIGIN string, DEST string, "
+                                     "DEP_DELAY double, CANCELLED double")
+    got = {r[0]: tuple(r[1:]) for r in features.inbound_legs(df).collect()}
+    none = (None, None, None)
+    assert got == {1: none, 2: none, 3: (1, 20.0, 240), 4: none, 5: (4, 0.0, 1440), 6: none, 7: none}

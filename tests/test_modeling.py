@@ -172,3 +172,17 @@ def test_blocked_cross_validation_shape(spark, small_dir):
 
 def test_standardize_features_sql(spark, odd_dir):
     assert_same(modeling.standardize_features(spark, odd_dir), odd_dir, modeling.STANDARDIZE_FEATURES_SQL)
+
+
+def test_linear_coefficients_explain_predictions(spark, small_dir):
+    rows = {r["feature"]: r for r in modeling.linear_coefficients(spark, small_dir).collect()}
+    intercept = rows.pop("(intercept)")
+    assert intercept["rank"] is None and sorted(r["rank"] for r in rows.values()) == list(range(1, len(rows) + 1))
+    from tarmac.models.prep import feature_names
+    prep, data = modeling.prepared_table(spark, small_dir)
+    weights = [rows[name]["coefficient"] for name in feature_names(prep)]
+    inputs = {r["flight_id"]: r["features"].toArray() for r in data.where("split = 'test'").collect()}
+    scored = modeling.linear_delay_regressor(spark, small_dir).collect()
+    assert scored
+    for r in scored:
+        assert r["prediction"] == pytest.approx(intercept["coefficient"] + inputs[r["flight_id"]] @ weights, abs=1e-6)
