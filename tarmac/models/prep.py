@@ -16,15 +16,20 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.flags import regime_code
+from tarmac.operators.calendar import holiday_calendar, join_calendar
 from tarmac.operators.clean import cast_columns
 from tarmac.operators.geo import zone_index
 from tarmac.operators.lookup import bounded_broadcast
 from tarmac.operators.profile import melt_dimensions
 from tarmac.plans.common import tables, with_outcomes
+from tarmac.plans.dimensions import airport_dimension
 from tarmac.plans.enrichment import enrich_flights, hourly_weather
 from tarmac.plans.features import aircraft_key, aircraft_history
-from tarmac.presets import (CATEGORICAL_FEATURES, HISTORY_FEATURES, MEASUREMENT_TYPES, MEASUREMENTS,
-                            NUMERIC_FEATURES, SCRUBBED_MEASUREMENTS, TEST_YEAR, TRAIN_LAST_YEAR, VALIDATE_YEAR)
+from tarmac.plans.weather_stats import carried_readings
+from tarmac.presets import (CATEGORICAL_FEATURES, HISTORY_FEATURES, MEASUREMENT_TYPES, MEASUREMENTS, NUMERIC_FEATURES,
+                            SCRUBBED_MEASUREMENTS, SKY_CODES, STAGE_CATEGORIES, STAGE_MARKS, STAGE_NUMERIC_FEATURES,
+                            TEST_YEAR, TRAIN_LAST_YEAR, VALIDATE_YEAR)
 from tarmac.sources.stages import checkpoint_stage
 
 FLIGHT_INPUTS = [*CATEGORICAL_FEATURES, "DISTANCE", "TAIL_NUM", "DEP_DELAY", "DEP_DELAY_NEW", "CANCELLED"]
@@ -37,6 +42,11 @@ def split_of(ts: str = "dep_utc") -> F.Column:
             .when(y == TEST_YEAR, "test"))
 
 
+def _with_history(flights: DataFrame) -> DataFrame:
+    """Outcomes and trailing aircraft history, while rows hold no weather yet."""
+    return aircraft_history(with_outcomes(flights).withColumn("aircraft", aircraft_key()))
+
+
 def model_table(flights: DataFrame, airports: DataFrame, stations: DataFrame, zones: DataFrame,
                 weather: DataFrame | None = None, weather_hourly: DataFrame | None = None) -> DataFrame:
     """One row per distinct flight with everything the models use, before any fitting.
@@ -45,17 +55,38 @@ def model_table(flights: DataFrame, airports: DataFrame, stations: DataFrame, zo
     """
     index = zone_index(zones)
     hourly = weather_hourly if weather_hourly is not None else hourly_weather(weather, zones, index)
-    e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS, index=index)
+    e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS, index=index,
+                       derive=_with_history)
     types = {f"{side}_{m}": MEASUREMENT_TYPES[m] for side in ("origin", "dest") for m in MEASUREMENTS}
     scrubbed = [f"{side}_{m}" for side in ("origin", "dest") for m in SCRUBBED_MEASUREMENTS]
-    e = cast_columns(with_outcomes(e), types, scrubbed).withColumn("aircraft", aircraft_key())
-    e = aircraft_history(e)
-    e = e.withColumn("split", split_of())
+    e = cast_columns(e, types, scrubbed).withColumn("split", split_of())
     keep = ["flight_id", "split", "dep_utc", "label", "is_delayed", "is_cancelled", "DEP_DELAY_NEW",
             *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, *HISTORY_FEATURES]
     return e.select(*keep)
 
 
+def stage_table(flights: DataFrame, airports: DataFrame, stations: DataFrame, zones: DataFrame,
+                weather: DataFrame) -> DataFrame:
+    """The modelling table with gaps filled and every further input, for flights with a UTC departure.
+
+    A missing weather value is taken from the station's latest reading of up to three hours
+    before; if there is none it stays NULL and its ``_missing`` mark is 1. Adds sky-cover
+    counts, holiday marks, the pandemic phase, and the origin airport's type and elevation.
+    """
+    index = zone_index(zones)
+    hourly = carried_readings(hourly_weather(weather, zones, index))
+    e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS + ["ORIGIN"], index=index,
+                       readings=[*MEASUREMENTS, *SKY_CODES],
+                       derive=lambda f: _with_history(f.where(F.col("dep_utc").isNotNull())))
+    e = join_calendar(e, holiday_calendar(flights.sparkSession), F.to_date("dep_local"))
+    origin = airport_dimension(airports).select(F.col("iata_code").alias("ORIGIN"), "type", "elevation_ft")
+    e = e.join(bounded_broadcast(origin), "ORIGIN", "left")
+    e = e.withColumns({"split": split_of(), "c19": regime_code("dep_utc"),
+                       **{f"{c}_missing": F.col(c).isNull().cast("int") for c in NUMERIC_FEATURES if c != "DISTANCE"}})
+    return e.select("flight_id", "split", "dep_utc", "label", "is_delayed", "is_cancelled", "DEP_DELAY_NEW",
+                    *CATEGORICAL_FEATURES, *STAGE_CATEGORIES, *STAGE_NUMERIC_FEATURES, *HISTORY_FEATURES, *STAGE_MARKS)
+
+
 def model_table_from(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table(*tables(spark, data_dir, "flights", "airports", "stations", "zones", "weather"))
 
@@ -113,10 +144,10 @@ def prep_pipeline(stats: dict[str, tuple], categorical: Sequence[str] = CATEGORI
     return Pipeline(stages=[indexer, encoder, scale, assembler])
 
 
-def fit_prep(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES,
-             extra_categorical: Sequence[str] = ()) -> PipelineModel:
-    """Fit the preparation on training rows only."""
-    return prep_pipeline(numeric_stats(train, numeric), extra_categorical=extra_categorical).fit(train)
+def fit_prep(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES, extra_categorical: Sequence[str] = (),
+             history: Sequence[str] = HISTORY_FEATURES) -> PipelineModel:
+    """Fit the preparation on training rows only; columns in ``history`` enter the vector as they are."""
+    return prep_pipeline(numeric_stats(train, numeric), history=history, extra_categorical=extra_categorical).fit(train)
 
 
 def feature_names(prep: PipelineModel, numeric: Sequence[str] = NUMERIC_FEATURES,

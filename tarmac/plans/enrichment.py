@@ -10,7 +10,7 @@ match into an equi-join on (station, hour) instead of a range join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +27,8 @@ from tarmac.sources.stages import checkpoint_stage
 
 WEATHER_TEXT = [*MEASUREMENTS, SKY]
 HOURLY_COLUMNS = ["STATION", "obs_local", "obs_utc", "hour_utc", "zone", "REPORT_TYPE", *WEATHER_TEXT]
-ENRICHED_COLUMNS = (["flight_id", "dep_local", "dep_utc", "origin_zone", "origin_station", "dest_station"]
-                    + [f"origin_{c}" for c in WEATHER_TEXT] + [f"dest_{c}" for c in WEATHER_TEXT])
+DEPARTURE_COLUMNS = ["flight_id", "dep_local", "dep_utc", "origin_zone", "origin_station", "dest_station"]
+ENRICHED_COLUMNS = DEPARTURE_COLUMNS + [f"{side}_{c}" for side in ("origin", "dest") for c in WEATHER_TEXT]
 
 
 # ---------------------------------------------------------------- weather
@@ -121,7 +121,7 @@ def _salted_keys(station: str, hour: F.Column) -> tuple[F.Column, F.Column]:
 
 
 def join_observation(fact: DataFrame, obs: DataFrame, station: str, ts: str, offset_hours: int,
-                     prefix: str) -> DataFrame:
+                     prefix: str, readings: Sequence[str] = WEATHER_TEXT) -> DataFrame:
     """Left-join the reading of ``station`` at hour floor(``ts`` + offset).
 
     An exact hour-bucket equi-join; a missing hour gives NULLs and never
@@ -130,17 +130,20 @@ def join_observation(fact: DataFrame, obs: DataFrame, station: str, ts: str, off
     k_station, k_hour = _salted_keys(station, time_bucket(shift_time(ts, offset_hours)))
     left = fact.withColumns({"_k_station": k_station, "_k_hour": k_hour})
     right = obs.select(F.col("STATION").alias("_k_station"), F.col("hour_utc").alias("_k_hour"),
-                       F.col("hour_utc").alias(f"{prefix}hour"), *[F.col(c).alias(f"{prefix}{c}") for c in WEATHER_TEXT])
+                       F.col("hour_utc").alias(f"{prefix}hour"), *[F.col(c).alias(f"{prefix}{c}") for c in readings])
     return left.join(right, ["_k_station", "_k_hour"], "left").drop("_k_station", "_k_hour")
 
 
 def enrich_flights(flights: DataFrame, airports: DataFrame, stations: DataFrame, zones: DataFrame,
                    weather_hourly: DataFrame, carry: Sequence[str] = (), index=None,
-                   matched_hours: bool = False) -> DataFrame:
+                   matched_hours: bool = False, readings: Sequence[str] = WEATHER_TEXT,
+                   derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The join stage: one row per distinct flight with departure, stations and weather.
 
     ``carry`` lists extra flight columns to keep; ``matched_hours`` adds ``origin_hour`` and
-    ``dest_hour``, the hours of the readings found (NULL without one). Weather is first reduced to
+    ``dest_hour``, the hours of the readings found (NULL without one); ``readings`` names the
+    weather columns to attach. ``derive`` may add columns to the flights, or drop some of them,
+    while their rows are still narrow. Weather is first reduced to
     the stations some airport actually uses (a broadcast semi-join), so the
     two shuffles on (station, hour) move only readings that can match.
     """
@@ -149,13 +152,17 @@ def enrich_flights(flights: DataFrame, airports: DataFrame, stations: DataFrame,
     lookup = airport_lookup(airports, zones, stations, index)
     small = fits_broadcast(lookup)
     f = with_departure(f, lookup, checked=small) if small else with_departure(f, lookup)
+    plain = f.columns
+    f = derive(f) if derive else f
+    derived = [c for c in f.columns if c not in plain]
     in_use = lookup.where(F.col("station").isNotNull()).select(F.col("station").alias("STATION")).distinct()
     # Stations in use are at most the lookup's rows, so the lookup's check bounds them too.
     obs = weather_hourly.join(F.broadcast(in_use) if small else in_use, "STATION", "left_semi")
-    f = join_observation(f, obs, "origin_station", "dep_utc", -1, "origin_")
-    f = join_observation(f, obs, "dest_station", "dep_utc", 2, "dest_")
+    f = join_observation(f, obs, "origin_station", "dep_utc", -1, "origin_", readings)
+    f = join_observation(f, obs, "dest_station", "dep_utc", 2, "dest_", readings)
     hours = ["origin_hour", "dest_hour"] if matched_hours else []
-    return f.select(*ENRICHED_COLUMNS, *[c for c in carry if c not in ENRICHED_COLUMNS], *hours)
+    columns = [*DEPARTURE_COLUMNS, *[f"{side}_{c}" for side in ("origin", "dest") for c in readings]]
+    return f.select(*columns, *[c for c in carry if c not in columns], *derived, *hours)
 
 
 def enriched_from_tables(spark: SparkSession, data_dir: str, carry: Sequence[str] = (),

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tarmac.models import estimators as est
 from tarmac.models.metrics import classification_summary, regression_metrics
-from tarmac.models.prep import (category_index_table, feature_names, fit_prep, model_input, model_table_from,
-                                numeric_stats, one_hot_table, split_of)
+from tarmac.models.prep import (category_index_table, feature_names, fit_prep, model_input,
+                                numeric_stats, one_hot_table, split_of, stage_table)
 from tarmac.operators import sampling
 from tarmac.plans.common import tables, with_outcomes
 from tarmac.plans.enrichment import DEPARTURE_TIMES_SQL, departure_frame
-from tarmac.presets import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SAMPLE_SEED
+from tarmac.presets import (CATEGORICAL_FEATURES, HISTORY_FEATURES, NUMERIC_FEATURES, SAMPLE_SEED, STAGE_CATEGORIES,
+                            STAGE_MARKS, STAGE_NUMERIC_FEATURES)
 from tarmac.sources.stages import checkpoint_stage
 
 # ---------------------------------------------------------------- splits and samples
@@ -84,7 +85,7 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric inputs centred and scaled with training-flight statistics, one row per (flight, feature)."""
-    table = model_table_from(spark, data_dir)
+    table = model_input(spark, data_dir)
     stats = numeric_stats(table.where(F.col("split") == "train"), NUMERIC_FEATURES)
     entries = []
     for c in NUMERIC_FEATURES:
@@ -107,9 +108,12 @@ def prepared_table(spark: SparkSession, data_dir: str):
 
 
 def model_input_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modelling table with assembled feature vectors for flights with a UTC departure."""
-    _, data = prepared_table(spark, data_dir)
-    return data.where(F.col("dep_utc").isNotNull())
+    """The full modelling stage: flights with a UTC departure, gaps filled, and their feature vectors."""
+    table = stage_table(*tables(spark, data_dir, "flights", "airports", "stations", "zones", "weather"))
+    base = checkpoint_stage(table, "model_stage", partition_by=["split"])
+    prep = fit_prep(base.where(F.col("split") == "train"), STAGE_NUMERIC_FEATURES, STAGE_CATEGORIES,
+                    [*HISTORY_FEATURES, *STAGE_MARKS])
+    return prep.transform(base).select(*table.columns, "features")
 
 
 def feature_assembly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,3 +147,9 @@ NUMERIC_FEATURES = (["DISTANCE"]
                     + [f"dest_{m}" for m in MEASUREMENTS])
 # Trailing aircraft history rates, used as given.
 HISTORY_FEATURES = ["perc_delays_last1d", "perc_cancellation_last1d"]
+
+# Further inputs of the full modelling stage: scaled numbers, 0/1 marks used as given, categories.
+STAGE_NUMERIC_FEATURES = (NUMERIC_FEATURES + ["elevation_ft"]
+                          + [f"{side}_{code}" for side in ("origin", "dest") for code in SKY_CODES])
+STAGE_MARKS = ["holiday", "holiday_in2DayRange"] + [f"{c}_missing" for c in NUMERIC_FEATURES if c != "DISTANCE"]
+STAGE_CATEGORIES = ["type", "c19"]

@@ -186,3 +186,25 @@ def test_linear_coefficients_explain_predictions(spark, small_dir):
     assert scored
     for r in scored:
         assert r["prediction"] == pytest.approx(intercept["coefficient"] + inputs[r["flight_id"]] @ weights, abs=1e-6)
+
+
+def test_model_input_stage(spark, small_dir):
+    from tarmac.models.prep import model_table_from
+    stage = modeling.model_input_stage(spark, small_dir).cache()
+    raw = {r["flight_id"]: r for r in model_table_from(spark, small_dir).collect()}
+    rows = stage.collect()
+    assert sorted(r["flight_id"] for r in rows) == sorted(k for k, r in raw.items() if r["dep_utc"] is not None)
+    filled, column = 0, "origin_HourlyDryBulbTemperature"
+    for r in rows:
+        before = raw[r["flight_id"]][column]
+        assert before is None or r[column] == before
+        assert r[f"{column}_missing"] == (r[column] is None)
+        filled += before is None and r[column] is not None
+    assert filled > 0 and len({len(r["features"]) for r in rows}) == 1
+
+
+def test_feature_assembly(spark, small_dir):
+    rows = modeling.feature_assembly(spark, small_dir).collect()
+    flights = spark.read.parquet(f"{small_dir}/flights.parquet").select("flight_id").distinct().count()
+    assert len(rows) == len({r["flight_id"] for r in rows}) == flights
+    assert len({len(r["features"]) for r in rows}) == 1
