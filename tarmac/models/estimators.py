@@ -36,11 +36,12 @@ def forest_classifier(numTrees: int = 50, maxDepth: int = 5, impurity: str = "gi
                                   impurity=impurity, maxBins=maxBins, minInfoGain=minInfoGain, seed=SEED)
 
 
-def mlp_classifier(n_inputs: int, hidden: tuple[int, ...] = (5, 4), n_classes: int = 3, maxIter: int = 15,
+def mlp_classifier(n_inputs: int, hidden: tuple[int, ...] = (5, 4), n_classes: int = 3, maxIter: int = 10,
                    blockSize: int = 128, stepSize: float = 0.03, tol: float = 1e-6, solver: str = "l-bfgs"):
     """Multilayer perceptron; the input width is the feature vector length.
 
-    Few iterations: on small training sets more of them fit noise in the airport slots.
+    Few iterations: on small training sets more of them fit noise in the airport slots, and the
+    result then depends on the order of rows.
     """
     return MultilayerPerceptronClassifier(featuresCol="features", labelCol=LABEL,
                                           layers=[n_inputs, *hidden, n_classes], maxIter=maxIter,

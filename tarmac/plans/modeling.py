@@ -129,11 +129,15 @@ def _scorable(df: DataFrame) -> DataFrame:
     return df.where((F.col("is_cancelled") == 0) & F.col("DEP_DELAY_NEW").isNotNull())
 
 
+def _estimator(make, prep):
+    """A new estimator; the perceptron needs the length of the feature vector."""
+    return make(len(feature_names(prep))) if make is est.mlp_classifier else make()
+
+
 def _classify(spark: SparkSession, data_dir: str, make) -> DataFrame:
     prep, data = prepared_table(spark, data_dir)
     train = data.where(F.col("split") == "train").cache()
-    estimator = make(len(feature_names(prep))) if make is est.mlp_classifier else make()
-    model = estimator.fit(train)
+    model = _estimator(make, prep).fit(train)
     train.unpersist()
     scored = model.transform(data.where(F.col("split") == "test"))
     return scored.select("flight_id", F.col("prediction").cast("double"),
@@ -250,32 +254,46 @@ def model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
-def blocked_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Tree classifier cross-validated over consecutive time blocks; the best fold's model scores 2021.
+def cross_validate(base: DataFrame, make, minutes: bool = False, mode: str = "none", k: int = 5) -> list[tuple]:
+    """Validate any estimator over consecutive time blocks; the best fold's model scores the test year.
 
     Each fold fits its own preparation and model on its earlier 70% and
     scores its later 30%, so no fold trains on rows after its validation rows.
+    ``minutes`` says that ``make`` gives a regressor of delay minutes; a classifier's training
+    rows are rebalanced by ``mode`` ('none', 'under' or 'over'). Returns (fold, n_scored,
+    metrics) for folds 1 to ``k`` and the test year as fold 0. The best fold has the highest
+    weighted F1 or the lowest mean absolute error, and the lowest number among equals.
     """
-    base = model_input(spark, data_dir)
+    def score(prep, model, rows: DataFrame) -> tuple:
+        pred = model.transform(prep.transform(_scorable(rows) if minutes else rows))
+        found = regression_metrics(pred, "DEP_DELAY_NEW") if minutes else classification_summary(pred)
+        return pred.count(), found.first().asDict()
+
     folds = checkpoint_stage(sampling.blocked_folds(base.where(F.col("split") == "train"), "dep_utc", k),
                              "blocked_folds")
-    rows, fitted = [], {}
+    results, fitted = [], {}
     for fold in range(1, k + 1):
         part = folds.where(F.col("fold") == fold)
-        tr, va = part.where(F.col("role") == "train"), part.where(F.col("role") == "validate")
-        prep = fit_prep(tr)
-        model = est.tree_classifier().fit(prep.transform(tr))
-        pred = model.transform(prep.transform(va))
-        m = classification_summary(pred).first()
-        n = pred.count()
-        rows.append((fold, n, m["accuracy"], m["weighted_f1"]))
+        train = part.where(F.col("role") == "train")
+        train = _scorable(train) if minutes else train
+        prep = fit_prep(train)
+        model = _estimator(make, prep).fit(prep.transform(train if minutes else _rebalanced(train, mode)))
+        results.append((fold, *score(prep, model, part.where(F.col("role") == "validate"))))
         fitted[fold] = (prep, model)
-    best = min(rows, key=lambda r: (-(r[3] if r[3] is not None else -1.0), r[0]))[0]
-    prep, model = fitted[best]
-    pred = model.transform(prep.transform(base.where(F.col("split") == "test")))
-    m = classification_summary(pred).first()
-    rows.append((0, pred.count(), m["accuracy"], m["weighted_f1"]))
-    return spark.createDataFrame(rows, "fold int, n_scored bigint, accuracy double, weighted_f1 double")
+
+    def loss(result: tuple) -> tuple:
+        value = result[2]["mae" if minutes else "weighted_f1"]
+        return value is None, (value or 0.0) * (1 if minutes else -1), result[0]
+
+    best = min(results, key=loss)[0]
+    return [*results, (0, *score(*fitted[best], base.where(F.col("split") == "test")))]
+
+
+def blocked_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Tree classifier cross-validated over consecutive time blocks; the best fold's model scores 2021."""
+    results = cross_validate(model_input(spark, data_dir), est.tree_classifier, k=k)
+    return spark.createDataFrame([(fold, n, m["accuracy"], m["weighted_f1"]) for fold, n, m in results],
+                                 "fold int, n_scored bigint, accuracy double, weighted_f1 double")
 
 
 def stacked_delay_model(spark: SparkSession, data_dir: str, first_stage_last_year: int = 2018) -> DataFrame:

@@ -208,3 +208,13 @@ def test_feature_assembly(spark, small_dir):
     flights = spark.read.parquet(f"{small_dir}/flights.parquet").select("flight_id").distinct().count()
     assert len(rows) == len({r["flight_id"] for r in rows}) == flights
     assert len({len(r["features"]) for r in rows}) == 1
+
+
+def test_cross_validation_of_other_models(spark, small_dir):
+    from tarmac.models import estimators as est
+    base = modeling.model_input(spark, small_dir)
+    for make, minutes, mode, metric in ((est.linear_regression, True, "none", "mae"),
+                                        (est.logistic_regression, False, "under", "accuracy")):
+        results = modeling.cross_validate(base, make, minutes, mode, k=2)
+        assert [r[0] for r in results] == [1, 2, 0]
+        assert all(n > 0 and m[metric] >= 0 for _, n, m in results)
