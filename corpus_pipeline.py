@@ -28,7 +28,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mix_documents(docs, queries.domain_labels(spark, sf_dir), queries.TARGET_MIX)
+    return mixing.mix_documents(docs, queries.domain_labels(spark, sf_dir), queries.TARGET_MIX, whole="good")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,12 +123,15 @@ def _columns(batch: pa.RecordBatch, domains: int) -> tuple[np.ndarray, np.ndarra
     return batch["n_tokens"].to_numpy(), batch["posterior"].flatten().to_numpy().reshape(-1, domains)
 
 
-def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float]) -> DataFrame:
+def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float], whole: str | None = None) -> DataFrame:
     """Add ``rate`` to ``members`` (``n_tokens``, ``posterior``), fitted to the ``target`` weights.
 
     Rates are relative to the largest corpus with this mix that repeats no domain: a domain
     at a rate of one is used once in full. Targets are scaled to sum to one; domains without
     tokens are left out. Without any tokens every rate is one.
+
+    With ``whole``, that domain is used in full instead, and the weights of the others are
+    upper bounds: a domain that is scarcer than its weight is used in full too.
     """
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]):
@@ -147,7 +150,10 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float])
         used = (start > 0) & (wanted > 0)
         if not used.any():
             raise ValueError(f"none of the target domains {sorted(target)} has tokens")
-        wanted = wanted * (start[used] / wanted[used]).min()
+        if whole in domains and used[domains.index(whole)]:
+            wanted = np.minimum(start, wanted * (start / np.where(used, wanted, 1))[domains.index(whole)])
+        else:
+            wanted = wanted * (start[used] / wanted[used]).min()
         scale, now = np.maximum(start, 1e-9 * start.sum()), start
         while len(steps) < MOST_STEPS and np.abs(now - wanted).max() > CLOSE * start.sum():
             steps.append((now - wanted) / scale)
@@ -165,17 +171,20 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float])
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, target: dict[str, float], id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", whole: str | None = None) -> DataFrame:
     """Posteriors, tokens and fitted ``rate`` of every document; texts that are NULL have no tokens."""
     model = fit_domains(docs, labels, id_col, text_col)
     members = checkpoint_stage(domain_posteriors(docs, model, id_col, text_col), "domain-posteriors")
-    return fit_rates(members, model.domains, target)
+    return fit_rates(members, model.domains, target, whole)
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, target: dict[str, float], id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
-    """Draw ``docs`` at their fitted rates, repeatably by a hash of the id, each row at most once."""
-    rates = mixing_rates(docs, labels, target, id_col, text_col)
+                  text_col: str = "text", whole: str | None = None) -> DataFrame:
+    """Draw ``docs`` at their fitted rates, repeatably by a hash of the id, each row at most once.
+
+    Name the domain that must not shrink as ``whole``, or a scarce domain shrinks all others.
+    """
+    rates = mixing_rates(docs, labels, target, id_col, text_col, whole)
     draw = F.pmod(F.xxhash64(id_col, F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
     # Rates a little under one only reflect the tolerance of the fit.
     left_out = rates.where((F.col("rate") < 1 - 10 * CLOSE) & (draw >= F.col("rate"))).select(id_col)

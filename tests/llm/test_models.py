@@ -67,6 +67,14 @@ def test_mixing_keeps_columns_and_odd_rows(spark):
     assert mix_documents(docs, labels.limit(0), {"good": 1.0}).count() == 4
 
 
+def test_a_scarce_domain_leaves_the_whole_domain_alone(spark):
+    # Texts and labels are made up for the test.
+    rows = [(i, f"the cat sat on mat {i}", "good") for i in range(400)] + [(400, "vile slur hate spew", "toxic")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    kept = mix_documents(docs, docs.select("doc_id", "domain"), {"good": 0.96, "poor": 0.03, "toxic": 0.01}, whole="good")
+    assert kept.where("domain = 'good'").count() == 400
+
+
 def test_chances_sum_to_one_and_targets_score_lower(spark):
     counts = np.random.default_rng(0).integers(0, 5, GRAMS)
     assert np.allclose(np.exp(log_chances(counts)).reshape(-1, 32).sum(axis=1), 1)
