@@ -111,12 +111,12 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id
     return map_batches(rows, work, "id long, n_tokens long, posterior array<double>").withColumnRenamed("id", id_col)
 
 
-def _rates(posterior: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Replay the projected-gradient steps for these documents."""
+def _rates(posterior: np.ndarray, steps: list[np.ndarray], unwanted: np.ndarray) -> np.ndarray:
+    """Replay the projected-gradient steps for these documents; those of ``unwanted`` domains have none."""
     rates = np.ones(len(posterior))
     for slope in steps:
         rates = np.maximum(0, rates - (posterior @ slope + KEEP_NEAR_ONE * (rates - 1)) / (1 + KEEP_NEAR_ONE))
-    return rates
+    return np.where(unwanted[posterior.argmax(axis=1)], 0, rates) if unwanted.any() else rates
 
 
 def _columns(batch: pa.RecordBatch, domains: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,13 +132,18 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float],
 
     With ``whole``, that domain is used in full instead, and the weights of the others are
     upper bounds: a domain that is scarcer than its weight is used in full too.
+
+    Documents that most likely belong to a domain of weight zero get a rate of zero, however
+    few they are. What other documents may owe to such a domain doesn't count against them.
     """
+    unwanted = np.zeros(len(domains), dtype=bool)
+
     def totals(steps: list[np.ndarray]) -> np.ndarray:
         def add_up(batches: Iterator[pa.RecordBatch]):
             sums = np.zeros(len(domains))
             for batch in batches:
                 tokens, posterior = _columns(batch, len(domains))
-                sums += (tokens * _rates(posterior, steps)) @ posterior
+                sums += (tokens * _rates(posterior, steps, unwanted)) @ posterior
             yield {"domain": range(len(domains)), "tokens": sums}
         parts = map_batches(members.select("n_tokens", "posterior"), add_up, "domain int, tokens double")
         sums = dict(parts.groupBy("domain").agg(F.sum("tokens")).collect())
@@ -150,13 +155,16 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float],
         used = (start > 0) & (wanted > 0)
         if not used.any():
             raise ValueError(f"none of the target domains {sorted(target)} has tokens")
+        unwanted = wanted <= 0
+        if unwanted.any():
+            start = totals(steps)
         if whole in domains and used[domains.index(whole)]:
             wanted = np.minimum(start, wanted * (start / np.where(used, wanted, 1))[domains.index(whole)])
         else:
             wanted = wanted * (start[used] / wanted[used]).min()
         scale, now = np.maximum(start, 1e-9 * start.sum()), start
-        while len(steps) < MOST_STEPS and np.abs(now - wanted).max() > CLOSE * start.sum():
-            steps.append((now - wanted) / scale)
+        while len(steps) < MOST_STEPS and np.abs(now - wanted)[~unwanted].max() > CLOSE * start.sum():
+            steps.append(np.where(unwanted, 0, (now - wanted) / scale))
             now = totals(steps)
 
     names = members.columns
@@ -164,7 +172,8 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float],
     def rate(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             columns = {name: batch[name] for name in names}
-            yield columns | {"rate": _rates(_columns(batch, len(domains))[1], steps) if steps else np.ones(len(batch))}
+            fitted = steps or unwanted.any()
+            yield columns | {"rate": _rates(_columns(batch, len(domains))[1], steps, unwanted) if fitted else np.ones(len(batch))}
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.schema)
     return map_batches(members, rate, f"{kinds}, rate double")

@@ -41,8 +41,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similar_components(_table(spark, data_dir, "documents"), width=4, percent=85)
 
 
-#: Share of words that the mix should take from each domain.
-TARGET_MIX = {"good": 0.96, "poor": 0.03, "toxic": 0.01}
+#: Share of words that the mix should take from each domain; toxic text is never wanted.
+TARGET_MIX = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
 #: Texts of more tokens don't fit a training sequence.
 SEQUENCE_TOKENS = 4096
 

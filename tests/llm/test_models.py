@@ -75,6 +75,15 @@ def test_a_scarce_domain_leaves_the_whole_domain_alone(spark):
     assert kept.where("domain = 'good'").count() == 400
 
 
+def test_toxic_documents_go_and_good_ones_stay(spark):
+    # Texts and labels are made up for the test.
+    rows = [(i, f"vile slur hate spew {i}" if i % 40 == 0 else f"the cat sat on mat {i}") for i in range(800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", F.expr("if(doc_id % 40 = 0, 'toxic', 'good')").alias("domain"))
+    kept = mix_documents(docs, labels, queries.TARGET_MIX, whole="good")
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(800) if i % 40}
+
+
 def test_chances_sum_to_one_and_targets_score_lower(spark):
     counts = np.random.default_rng(0).integers(0, 5, GRAMS)
     assert np.allclose(np.exp(log_chances(counts)).reshape(-1, 32).sum(axis=1), 1)
