@@ -31,17 +31,55 @@ MOST, LEAST = 0.5, 8
 
 ARTICLE, NEUTRAL, LABELLED = 2, 1, 0
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>
-    |<(script|style|head|noscript|template|textarea|select|button|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)
+    |<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)(?![\w-]).*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9:-]*)((?:[^'">]|"[^"]*"|'[^']*')*)>""", re.S | re.I | re.X)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp"
                     " small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("address article aside div footer form header main nav section ul ol dl table figure"
                         " blockquote details dialog".split())
 _LABELLED_TAGS = frozenset("nav footer aside form dialog".split())
-#: Words of class, id and role attributes that name something other than the article.
-_LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?
-    |complementary|contentinfo|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related
-    |replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])""", re.I | re.X)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Whole names in class, id and role attributes of something other than the article.
+_LABEL = re.compile(r"""ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|menu
+    |modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social
+    |sponsor\w*|subscribe|widget|ad-(?:banner|container|slot)|comments?-(?:area|list|section)|cookie-(?:banner|notice)
+    |related-(?:articles|posts)|share-buttons|(?:page|site)-footer""", re.I | re.X)
+
+
+def _labelled(attributes: str) -> bool:
+    return any(_LABEL.fullmatch(name) for found in _NAMES.finditer(attributes) for name in "".join(found.groups("")).split())
+
+
+def _article_holders(tags: list[re.Match]) -> set[int]:
+    """Positions in ``tags`` of main elements, of the longest article and of all containers around them.
+
+    Shorter articles may be comments or teasers, which the containers around them tell.
+    """
+    open_tags: list[tuple[str, int]] = []
+    holders: set[int] = set()
+    longest, around = -1, []
+
+    def close(end: int):
+        nonlocal longest, around
+        name, at = open_tags.pop()
+        if name == "article" and end - tags[at].end() > longest:
+            longest, around = end - tags[at].end(), [i for _, i in open_tags] + [at]
+
+    for at, tag in enumerate(tags):
+        name = (tag[3] or "").lower()
+        if name not in _CONTAINERS:
+            continue
+        if not tag[2]:
+            open_tags.append((name, at))
+            if name == "main":
+                holders.update(i for _, i in open_tags)
+        elif any(name == known for known, _ in open_tags):
+            while open_tags[-1][0] != name:
+                close(tag.start())
+            close(tag.start())
+    while open_tags:
+        close(len(tags[-1].string))
+    return holders.union(around)
 
 
 def page_blocks(page: str) -> tuple[list[str], list[int]]:
@@ -57,7 +95,9 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
             places.append(place)
         words.clear()
 
-    for tag in _TAG.finditer(page):
+    tags = list(_TAG.finditer(page))
+    holders = _article_holders(tags)
+    for at, tag in enumerate(tags):
         words.append(page[position:tag.start()])
         position = tag.end()
         name = (tag[3] or "").lower()
@@ -79,7 +119,7 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
             continue
         open_tags.append((name, place))
         if place != LABELLED:
-            if name in _LABELLED_TAGS or name == "header" and place != ARTICLE or _LABELS.search(tag[4]):
+            if at not in holders and (name in _LABELLED_TAGS or name == "header" and place != ARTICLE or _labelled(tag[4])):
                 place = LABELLED
             elif name == "article" or name == "main":
                 place = ARTICLE

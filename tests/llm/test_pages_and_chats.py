@@ -21,6 +21,16 @@ def test_labelled_parts_go_and_the_article_stays(spark):
     assert got == {0: "Head & more\n\nOne two three four\n\nFive\n\nLast ©", 1: "", 2: "", 3: "<p"}
 
 
+def test_articles_in_containers_with_telling_names_stay(spark):
+    pages = ['<main class="content with-sidebar"><p>One</p><div class="sidebar">Side</div></main>',
+             '<div class="post has-comments"><p>Two</p></div>',
+             '<form id="page"><div class="widget"><article class="promo"><p>Three is the longest</p></article></div></form>'
+             '<div class="comments"><article><p>First!</p></article></div>',
+             "<head><title>T</title><meta charset=utf-8><body><p>Four</p>", "<head><title>T</title><p>Five</p>"]
+    got = texts_of(spark, [(f"https://d{i}.example/", page) for i, page in enumerate(pages)])
+    assert got == {0: "One", 1: "Two", 2: "Three is the longest", 3: "Four", 4: "Five"}
+
+
 def test_unlabelled_templates_go_and_unique_runs_stay(spark):
     template = "<div>all rights to this text are reserved by its owner since long ago</div>"
     own = [f"<div>{i} pages tell {i + 1} its {i + 2} own story {i + 3} here {i + 4}</div>" for i in range(0, 60, 10)]
