@@ -26,8 +26,9 @@ from tarmac.llm.wordhash import find_words, text_slices
 RUN = 8
 #: Pages and characters compared at once, and pages of the same host before them that only give evidence.
 PAGES, CHARACTERS, EVIDENCE = 512, 8 << 20, 32
-#: In an article a run is boilerplate only on this share of the compared pages, and on this many.
+#: A run is boilerplate on this share of the different pages compared, and on this many: in an article, and elsewhere.
 MOST, LEAST = 0.5, 8
+SHARE, FEW = 0.2, 4
 
 ARTICLE, NEUTRAL, LABELLED = 2, 1, 0
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>
@@ -130,7 +131,7 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
 
 @dataclass
 class Page:
-    """A page with the tokens of its blocks."""
+    """A page with the tokens of its unlabelled blocks."""
 
     row: tuple
     blocks: list[str]
@@ -139,6 +140,8 @@ class Page:
     sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def tokenise(self) -> Page:
+        unlabelled = [(block, place) for block, place in zip(self.blocks, self.places) if place != LABELLED]
+        self.blocks, self.places = [block for block, _ in unlabelled], [place for _, place in unlabelled]
         found = [(words.hashes, np.diff(words.bounds)) for _, octets, offsets in text_slices(pa.array(self.blocks, pa.string()))
                  for words in [find_words(octets, offsets)]]
         if found:
@@ -179,19 +182,21 @@ def repeated_on(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
 
 
 def main_texts(pages: list[Page], evidence: list[Page]) -> Iterator[str]:
-    """Texts of ``pages``, without what they repeat of each other or of ``evidence``."""
-    every = evidence + pages
-    sizes = [len(page.tokens) for page in every]
-    owner = np.repeat(np.arange(len(every)), sizes)
-    on = repeated_on(np.concatenate([page.tokens for page in every]), owner)
-    bound = max(LEAST, MOST * len(every))
-    at = sum(sizes[:len(evidence)])
+    """Texts of ``pages``, without what many different pages among them and ``evidence`` repeat.
+
+    Pages with the same text count as one, so copies of a page don't make it boilerplate.
+    """
+    contents = {page.tokens.tobytes(): page.tokens for page in evidence + pages}
+    sizes = [len(tokens) for tokens in contents.values()]
+    on = repeated_on(np.concatenate(list(contents.values())), np.repeat(np.arange(len(sizes)), sizes))
+    repeats = dict(zip(contents, np.split(on, np.cumsum(sizes)[:-1])))
+    bounds = {ARTICLE: max(LEAST, MOST * len(sizes)), NEUTRAL: max(FEW, SHARE * len(sizes))}
     for page in pages:
-        kept = []
+        kept, at, on = [], 0, repeats[page.tokens.tobytes()]
         for block, place, size in zip(page.blocks, page.places, page.sizes):
-            covered = on[at:at + size] >= (bound if place == ARTICLE else 2)
+            covered = on[at:at + size] >= bounds[place]
             at += size
-            if place == LABELLED or size and covered.all():
+            if size and covered.all():
                 continue
             if covered.any():
                 block = " ".join(word for word, gone in zip(block.split(" "), covered) if not gone)

@@ -38,6 +38,14 @@ def test_unlabelled_templates_go_and_unique_runs_stay(spark):
     assert all(got[i] == part[5:-6] for i, part in enumerate(own))
 
 
+def test_copies_and_quotations_stay(spark):
+    copy = "this text of some length stands on more than one page of the host"
+    pages = [("http://e.example/", f"<p>{copy}</p>")] * 2 + [("http://f.example/", f"<article>{copy}</article>")] * 12
+    pages += [("http://g.example/", f"<p>{i} says</p><p>{copy}</p>") for i in range(2)]
+    got = texts_of(spark, pages)
+    assert {got[i] for i in range(14)} == {copy} and got[14] == f"0 says\n\n{copy}"
+
+
 def test_shared_passages_stay_in_articles(spark):
     passage = "a well known passage that some of the pages quote in full length here"
     pages = [("http://c.example/", f"<article><p>{passage if i < 4 else 'text'} {i}</p></article>") for i in range(20)]
