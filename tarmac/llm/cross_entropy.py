@@ -1,8 +1,11 @@
 """Language-model scoring by cross-entropy difference.
 
-Two character n-gram models share one vocabulary, order and smoothing: one is counted over
+Two character trigram models share one vocabulary, order and smoothing: one is counted over
 the texts of a target, the other over all texts. A document's score is the mean over its
 characters of target loss minus background loss, so lower means closer to the target.
+
+Characters are whole Unicode code points, and the models are a table with one row per
+distinct trigram, which grows with the corpus and stays on the cluster.
 """
 
 from __future__ import annotations
@@ -15,49 +18,98 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrowmap import map_batches
-from tarmac.llm.counters import sum_by_class
 from tarmac.llm.wordhash import text_slices
+from tarmac.sources.stages import checkpoint_stage
+
+#: Bits per character (three fit a long) and the weight of the next shorter context.
+BITS, SMOOTHING = 21, 8.0
+MODELS = ("target", "background")
+
+_LEAD = np.array([0, 0x7F, 0x1F, 0x0F, 0x07], dtype=np.int64)
+
+
+def char_grams(octets: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each character the trigram that ends there, and the bounds of the rows; rows begin after spaces."""
+    begins = np.append((octets & 0xC0) != 0x80, True)
+    begins[offsets] = True
+    starts = np.flatnonzero(begins)
+    widths = np.minimum(np.diff(starts), 4)
+    starts = starts[:-1]
+    signs = octets[starts] & _LEAD[widths]
+    for further in range(1, 4):
+        longer = np.flatnonzero(widths > further)
+        signs[longer] = signs[longer] << 6 | octets[starts[longer] + further] & 0x3F
+    bounds = np.searchsorted(starts, offsets)
+    position = np.arange(len(signs)) - np.repeat(bounds[:-1], np.diff(bounds))
+    grams = signs.copy()
+    for back in (1, 2):
+        earlier = np.full_like(signs, ord(" "))
+        earlier[back:] = signs[:-back]
+        grams |= np.where(position >= back, earlier, ord(" ")) << (BITS * back)
+    return grams, bounds
 
-#: Characters per n-gram, bits per character, and the weight of the next shorter context.
-ORDER, BITS, SMOOTHING = 4, 5, 8.0
-GRAMS = 1 << (ORDER * BITS)
-
-
-def _vocabulary() -> np.ndarray:
-    """Bytes to 32 signs: white space 0, letters 1 to 26, then digits, capitals, marks, symbols and others."""
-    signs = np.full(256, 30, dtype=np.uint32)
-    signs[[9, 10, 11, 12, 13, 32]] = 0
-    signs[97:123] = np.arange(1, 27)
-    signs[48:58] = 27
-    signs[65:91] = 28
-    signs[np.frombuffer(b".,;:!?'\"()-", np.uint8)] = 29
-    signs[128:] = 31
-    return signs
 
+def count_grams(rows: DataFrame) -> DataFrame:
+    """``gram`` and how often it occurs in all ``text`` and in that of ``chosen`` rows, added up before the shuffle."""
+    def count(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            chosen = batch["chosen"].to_numpy(zero_copy_only=False).astype(np.int64)
+            counted = batch["counted"].to_numpy(zero_copy_only=False).astype(np.int64)
+            for first, octets, offsets in text_slices(batch["text"]):
+                grams, bounds = char_grams(octets, offsets)
+                distinct, at = np.unique(grams, return_inverse=True)
+                sums = [np.bincount(at, np.repeat(kind[first:first + len(bounds) - 1], np.diff(bounds)), len(distinct))
+                        for kind in (chosen, counted)]
+                yield {"gram": distinct, "target": sums[0].astype(np.int64), "background": sums[1].astype(np.int64)}
 
-SIGNS = _vocabulary()
+    return (map_batches(rows, count, "gram long, target long, background long")
+            .groupBy("gram").agg(*(F.sum(m).alias(m) for m in MODELS)))
 
 
-def char_grams(octets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte the n-gram that ends there; rows begin after white space."""
-    signs = SIGNS[octets]
-    grams = signs.copy()
-    position = np.arange(len(octets)) - np.repeat(offsets[:-1], np.diff(offsets))
-    for back in range(1, ORDER):
-        earlier = np.zeros_like(signs)
-        earlier[back:] = signs[:-back]
-        grams |= np.where(position >= back, earlier, 0).astype(np.uint32) << np.uint32(BITS * back)
-    return grams.astype(np.int64)
+def log_chances(counts: DataFrame) -> DataFrame:
+    """Log probability of each trigram's last character per model, smoothed with ever shorter contexts.
 
+    ``counts`` has one row per trigram of the shared vocabulary, with its count in each model.
+    """
+    def add_up(table: DataFrame, key: Column, name: str, prefix: str) -> DataFrame:
+        return table.groupBy(key.alias(name)).agg(*(F.sum(m).alias(prefix + m) for m in MODELS))
+
+    def last(characters: int) -> Column:
+        return F.col("gram").bitwiseAND(F.lit((1 << BITS * characters) - 1))
+
+    pairs = add_up(counts, last(2), "gram", "")
+    singles = add_up(pairs, last(1), "last", "single_")
+    signs, *sizes = singles.agg(F.count("*"), *(F.sum("single_" + m) for m in MODELS)).first()
+    sizes = dict(zip(MODELS, sizes))
+
+    def smooth(count: Column, shorter: Column, total: Column) -> Column:
+        return (count + SMOOTHING * shorter) / (total + SMOOTHING)
+
+    pairs = (pairs.withColumn("last", last(1)).withColumn("context", F.shiftright("gram", BITS))
+             .join(singles, "last").join(add_up(pairs, F.shiftright("gram", BITS), "context", "context_"), "context"))
+    pairs = pairs.select(F.col("gram").alias("pair"), *(
+        smooth(F.col(m), smooth(F.col("single_" + m), F.lit(1 / max(signs, 1)), F.lit(sizes[m] or 0)),
+               F.col("context_" + m)).alias("pair_" + m) for m in MODELS))
+    rows = (counts.withColumn("pair", last(2)).withColumn("context", F.shiftright("gram", BITS))
+            .join(pairs, "pair").join(add_up(counts, F.shiftright("gram", BITS), "context", "context_"), "context"))
+    return rows.select("gram", *(F.log(smooth(F.col(m), F.col("pair_" + m), F.col("context_" + m))).cast("float").alias(m)
+                                 for m in MODELS))
+
+
+def document_grams(rows: DataFrame) -> DataFrame:
+    """``row``, ``id``, ``gram`` and its count ``n`` for each row's distinct trigrams; without any, one NULL."""
+    def count(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for first, octets, offsets in text_slices(batch["text"]):
+                grams, bounds = char_grams(octets, offsets)
+                found = [np.unique(grams[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])]
+                sizes = np.array([max(len(distinct), 1) for distinct, _ in found])
+                at = pa.array(np.repeat(np.arange(first, first + len(found)), sizes))
+                none = np.array([-1]), np.array([0])
+                distinct, n = (np.concatenate(part) for part in zip(*(f if len(f[0]) else none for f in found)))
+                yield {"row": batch["row"].take(at), "id": batch["id"].take(at), "gram": pa.array(distinct, mask=n == 0), "n": n}
 
-def log_chances(counts: np.ndarray) -> np.ndarray:
-    """Log probability of each n-gram's last character, smoothed with ever shorter contexts."""
-    chance = np.full(1 << BITS, 1 / (1 << BITS))
-    for order in range(1, ORDER + 1):
-        table = counts.reshape(-1, 1 << (BITS * order)).sum(axis=0).reshape(-1, 1 << BITS).astype(np.float64)
-        shorter = np.tile(chance.reshape(-1, 1 << BITS), (max(len(table) * (1 << BITS) // len(chance), 1), 1))[:len(table)]
-        chance = ((table + SMOOTHING * shorter) / (table.sum(axis=1, keepdims=True) + SMOOTHING)).ravel()
-    return np.log(chance)
+    return map_batches(rows, count, "row long, id long, gram long, n long")
 
 
 def cross_entropy_difference(docs: DataFrame, target: Column, id_col: str = "doc_id",
@@ -65,41 +117,24 @@ def cross_entropy_difference(docs: DataFrame, target: Column, id_col: str = "doc
     """Score texts by how much better a model of the ``target`` rows predicts them than one of all rows.
 
     Both models count every row of ``docs``. Returns for each row of ``scored`` (default:
-    ``docs``) ``id_col``, ``n_tokens`` (characters as bytes), ``target_loss``,
-    ``background_loss`` and ``score``, their difference, in nats per token. NULL and empty
-    texts have no tokens and a score of 0; so has every text when no row is a target.
+    ``docs``) ``id_col``, ``n_tokens`` (characters), ``target_loss``, ``background_loss`` and
+    ``score``, their difference, in nats per token. NULL and empty texts have no tokens and a
+    score of 0; so has every text when no row is a target.
     """
-    def count(batch: pa.RecordBatch):
-        chosen = batch["chosen"].to_numpy(zero_copy_only=False).astype(bool)
-        for first, octets, offsets in text_slices(batch["text"]):
-            grams = char_grams(octets, offsets)
-            yield "all", grams
-            within = np.repeat(chosen[first:first + len(offsets) - 1], np.diff(offsets))
-            if within.any():
-                yield "target", grams[within]
-
-    rows = docs.select(F.coalesce(target, F.lit(False)).alias("chosen"), F.col(text_col).alias("text"))
-    tables = sum_by_class(rows, GRAMS, count)
-    background = tables.get("all", np.zeros(GRAMS, np.int64))
-    models = np.stack([log_chances(tables.get("target", background)), log_chances(background)]).astype(np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def score(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            loss, size = np.zeros((2, len(batch))), np.zeros(len(batch), np.int64)
-            for first, octets, offsets in text_slices(batch["text"]):
-                lengths = np.diff(offsets)
-                size[first:first + len(lengths)] = lengths
-                filled = np.flatnonzero(lengths)
-                if len(filled):
-                    grams = char_grams(octets, offsets)
-                    for model in range(2):
-                        total = np.add.reduceat(shared.value[model][grams], offsets[:-1][filled], dtype=np.float64)
-                        loss[model, first + filled] = -total / lengths[filled]
-            yield {"id": batch["id"], "n_tokens": size, "target_loss": loss[0], "background_loss": loss[1],
-                   "score": loss[0] - loss[1]}
-
-    rows = (docs if scored is None else scored).select(F.col(id_col).cast("long").alias("id"),
-                                                       F.col(text_col).alias("text"))
-    schema = "id long, n_tokens long, target_loss double, background_loss double, score double"
-    return map_batches(rows, score, schema).withColumnRenamed("id", id_col)
+    text = F.col(text_col).alias("text")
+    rows = docs.select(F.coalesce(target, F.lit(False)).alias("chosen"), F.lit(True).alias("counted"), text)
+    if scored is not None:  # their trigrams belong to the vocabulary, but count for neither model
+        rows = rows.unionAll(scored.select(F.lit(False), F.lit(False), text))
+    counts = checkpoint_stage(count_grams(rows), "gram-counts")
+    if not counts.agg(F.sum("target")).first()[0]:
+        counts = counts.withColumn("target", F.col("background"))
+    # Written first, so that the planner knows its size and broadcasts it only if it is small.
+    models = checkpoint_stage(log_chances(counts), "gram-chances")
+
+    rows = (docs if scored is None else scored).select(F.monotonically_increasing_id().alias("row"),
+                                                       F.col(id_col).cast("long").alias("id"), text)
+    losses = [F.coalesce(-F.sum(F.col("n") * F.col(m)) / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.0)).alias(m + "_loss") for m in MODELS]
+    return (document_grams(rows).join(models, "gram", "left").groupBy("row", "id")
+            .agg(F.sum("n").alias("n_tokens"), *losses)
+            .select(F.col("id").alias(id_col), "n_tokens", "target_loss", "background_loss",
+                    (F.col("target_loss") - F.col("background_loss")).alias("score")))

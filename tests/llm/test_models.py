@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import queries
-from tarmac.llm.cross_entropy import GRAMS, cross_entropy_difference, log_chances
+from tarmac.llm.cross_entropy import BITS, cross_entropy_difference, log_chances
 from tarmac.llm.language_id import codewords, decode, fit_languages, identify_languages, keep_identified, LanguageModel
 from tarmac.llm.mixing import fit_rates, mix_documents, mixing_rates
 
@@ -85,10 +85,21 @@ def test_toxic_documents_go_and_good_ones_stay(spark):
 
 
 def test_chances_sum_to_one_and_targets_score_lower(spark):
-    counts = np.random.default_rng(0).integers(0, 5, GRAMS)
-    assert np.allclose(np.exp(log_chances(counts)).reshape(-1, 32).sum(axis=1), 1)
+    counts, signs = np.random.default_rng(0).integers(0, 5, (6 ** 3, 2)).tolist(), [ord(c) for c in " abжи中"]
+    grams = [a << 2 * BITS | b << BITS | c for a in signs for b in signs for c in signs]
+    table = spark.createDataFrame([(g, *n) for g, n in zip(grams, counts)], "gram long, target long, background long")
+    chances = np.array([r[1:] for r in sorted(log_chances(table).collect(), key=lambda r: grams.index(r.gram))])
+    assert np.allclose(np.exp(chances).reshape(-1, 6, 2).sum(axis=1), 1)
     texts = ["the cat sat on the mat"] * 5 + ["zzz qqq xxx"] * 5 + [None, ""]
     docs = spark.createDataFrame([(i, t, i < 5) for i, t in enumerate(texts)], "doc_id long, text string, score boolean")
     score = {r.doc_id: r.score for r in cross_entropy_difference(docs, F.col("score")).collect()}
     assert max(score[i] for i in range(5)) < 0 < min(score[i] for i in range(5, 10)) and score[10] == score[11] == 0
     assert {r.score for r in cross_entropy_difference(docs, F.lit(None)).collect()} == {0.0}
+
+
+def test_texts_in_any_script_are_told_apart(spark):
+    texts = ["кот спит дома"] * 5 + ["лев ушёл туда"] * 5 + ["猫在家里睡觉"] * 5 + ["狗去外面跑步"] * 5
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in cross_entropy_difference(docs, F.col("doc_id") % 10 < 5).collect()}
+    assert rows[0].score < 0 < rows[5].score and rows[10].score < 0 < rows[15].score
+    assert rows[0].n_tokens == 13 and rows[10].n_tokens == 6
