@@ -1,18 +1,18 @@
-"""Main text of web pages, with a suffix array per host to find its templates.
+"""Main text of web pages, with counts of repeated runs per host to find its templates.
 
-Pages are cut into blocks of text. The token streams of neighbouring pages of a host are
-concatenated and their suffixes sorted, which brings together every run of tokens that
-occurs on several pages. Runs that cover unlabelled text outside an article, or that stand
-in the articles of most pages, are boilerplate and go; unique runs stay. Text in elements
-that say what they are (menus, footers, adverts, comments, ...) always goes.
+Pages are cut into blocks of text. For every run of tokens the different pages of the whole
+host that it stands on are counted. Runs of unlabelled text outside an article that a real
+share of the pages repeats, or that stand in the articles of most pages, are boilerplate and
+go; other runs stay. Text in elements that say what they are (menus, footers, adverts,
+comments, ...) always goes.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.arrowmap import map_batches
-from tarmac.llm.wordhash import find_words, text_slices
+from tarmac.llm.wordhash import find_words, mix, text_slices
+from tarmac.sources.stages import checkpoint_stage
 
-#: Tokens of a run that must be repeated (a power of two).
+#: Tokens of a run that must be repeated.
 RUN = 8
-#: Pages and characters compared at once, and pages of the same host before them that only give evidence.
-PAGES, CHARACTERS, EVIDENCE = 512, 8 << 20, 32
-#: A run is boilerplate on this share of the different pages compared, and on this many: in an article, and elsewhere.
+#: A run is boilerplate on this share of a host's different pages, and on this many: in an article, and elsewhere.
 MOST, LEAST = 0.5, 8
 SHARE, FEW = 0.2, 4
 
@@ -129,110 +128,106 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
     return blocks, places
 
 
-@dataclass
-class Page:
-    """A page with the tokens of its unlabelled blocks."""
+_FACTORS = mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def block_tokens(blocks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Token hashes of all blocks in a row, and how many each block has."""
+    found = [(words.hashes, np.diff(words.bounds)) for _, octets, offsets in text_slices(pa.array(blocks, pa.string()))
+             for words in [find_words(octets, offsets)]]
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    tokens, sizes = (np.concatenate(part) for part in zip(*found))
+    return tokens, sizes
+
+
+def token_runs(tokens: np.ndarray) -> np.ndarray:
+    """Hash of the run of ``RUN`` tokens that begins at each token."""
+    runs = np.zeros(max(len(tokens) - RUN + 1, 0), dtype=np.uint64)
+    for j in range(RUN):
+        runs += tokens[j:j + len(runs)] * _FACTORS[j]
+    return mix(runs).view(np.int64)
+
+
+def main_text(blocks: list[str], places: list[int], common: dict[int, np.ndarray]) -> str:
+    """The blocks without the tokens that the ``common`` runs of their place cover."""
+    tokens, sizes = block_tokens(blocks)
+    runs, covered = token_runs(tokens), {}
+    for place, known in common.items():
+        covered[place] = np.zeros(len(tokens), dtype=bool)
+        starts = np.flatnonzero(np.isin(runs, known))
+        for shift in range(RUN):
+            covered[place][starts + shift] = True
+    kept, at = [], 0
+    for block, place, size in zip(blocks, places, sizes):
+        gone = covered[place][at:at + size]
+        at += size
+        if size and gone.all():
+            continue
+        kept.append(" ".join(word for word, out in zip(block.split(" "), gone) if not out) if gone.any() else block)
+    return "\n\n".join(kept)
 
-    row: tuple
-    blocks: list[str]
-    places: list[int]
-    tokens: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
-    def tokenise(self) -> Page:
-        unlabelled = [(block, place) for block, place in zip(self.blocks, self.places) if place != LABELLED]
-        self.blocks, self.places = [block for block, _ in unlabelled], [place for _, place in unlabelled]
-        found = [(words.hashes, np.diff(words.bounds)) for _, octets, offsets in text_slices(pa.array(self.blocks, pa.string()))
-                 for words in [find_words(octets, offsets)]]
-        if found:
-            self.tokens, self.sizes = (np.concatenate(part) for part in zip(*found))
-        return self
+def _parse(batches: Iterator[pa.RecordBatch]):
+    for batch in batches:
+        found = {"content": [], "blocks": [], "places": []}
+        for page in batch["html"]:
+            unlabelled = [(block, place) for block, place in zip(*page_blocks(page.as_py() or "")) if place != LABELLED]
+            blocks = [block for block, _ in unlabelled]
+            digest = hashlib.blake2b(block_tokens(blocks)[0].tobytes(), digest_size=8).digest()
+            found["content"].append(int.from_bytes(digest, "little", signed=True))
+            found["blocks"].append(blocks)
+            found["places"].append([place for _, place in unlabelled])
+        yield {name: batch[name] for name in ("row", "page_id", "url", "host")} | found
 
 
-def repeated_on(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    """For each token the most distinct pages that a run of ``RUN`` tokens over it occurs on.
+def common_runs(parsed: DataFrame) -> DataFrame:
+    """Per ``host`` the runs that are boilerplate outside articles (``neutral``) and in them (``article``).
 
-    Suffixes are ranked by their first 1, 2, 4, ... tokens, as in suffix sorting by prefix
-    doubling. Suffixes with the same final rank begin with the same run.
-    """
-    n = len(tokens)
-    most = np.zeros(n, dtype=np.int64)
-    if n < RUN:
-        return most
-    rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64) + 1
-    width = 1
-    while width < RUN:
-        later = np.zeros(n, dtype=np.int64)
-        later[:-width] = rank[width:]
-        rank = np.unique(rank * (n + 1) + later, return_inverse=True)[1].astype(np.int64) + 1
-        width *= 2
-    whole = np.zeros(n, dtype=bool)
-    whole[:n - RUN + 1] = pages[:n - RUN + 1] == pages[RUN - 1:]  # runs don't cross pages
-    starts = np.flatnonzero(whole)
-    suffixes = starts[np.lexsort((pages[starts], rank[starts]))]
-    if not len(suffixes):
-        return most
-    first = np.diff(rank[suffixes], prepend=-1) != 0
-    fresh = first | (np.diff(pages[suffixes], prepend=-1) != 0)
-    group = np.cumsum(first) - 1
-    on = np.bincount(group, weights=fresh)[group].astype(np.int64)
-    for shift in range(RUN):
-        np.maximum.at(most, suffixes + shift, on)
-    return most
-
-
-def main_texts(pages: list[Page], evidence: list[Page]) -> Iterator[str]:
-    """Texts of ``pages``, without what many different pages among them and ``evidence`` repeat.
-
-    Pages with the same text count as one, so copies of a page don't make it boilerplate.
+    Of pages with the same text only the first counts, so copies don't make it boilerplate.
     """
-    contents = {page.tokens.tobytes(): page.tokens for page in evidence + pages}
-    sizes = [len(tokens) for tokens in contents.values()]
-    on = repeated_on(np.concatenate(list(contents.values())), np.repeat(np.arange(len(sizes)), sizes))
-    repeats = dict(zip(contents, np.split(on, np.cumsum(sizes)[:-1])))
-    bounds = {ARTICLE: max(LEAST, MOST * len(sizes)), NEUTRAL: max(FEW, SHARE * len(sizes))}
-    for page in pages:
-        kept, at, on = [], 0, repeats[page.tokens.tobytes()]
-        for block, place, size in zip(page.blocks, page.places, page.sizes):
-            covered = on[at:at + size] >= bounds[place]
-            at += size
-            if size and covered.all():
-                continue
-            if covered.any():
-                block = " ".join(word for word, gone in zip(block.split(" "), covered) if not gone)
-            kept.append(block)
-        yield "\n\n".join(kept)
+    contents = parsed.groupBy("host", "content").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+    contents = checkpoint_stage(contents, "page-contents")
+    copied = contents.where("copies > 1").select("host", "content", "first")
+    different = parsed.join(copied, ["host", "content"], "left").where("first IS NULL OR first = row")
+
+    def runs(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for host, blocks in zip(batch["host"].to_pylist(), batch["blocks"].to_pylist()):
+                found = np.unique(token_runs(block_tokens(blocks)[0]))
+                yield {"host": np.full(len(found), host), "run": found}
+
+    counts = (map_batches(different.select("host", "blocks"), runs, "host long, run long")
+              .groupBy("host", "run").agg(F.count("*").alias("pages")).where(F.col("pages") >= FEW))
+    sizes = contents.groupBy("host").agg(F.count("*").alias("size"))
+    most = (F.col("pages") >= LEAST) & (F.col("pages") >= MOST * F.col("size"))
+    return (counts.join(sizes, "host").where(F.col("pages") >= SHARE * F.col("size")).groupBy("host")
+            .agg(F.collect_list("run").alias("neutral"), F.collect_list(F.when(most, F.col("run"))).alias("article")))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page.
 
-    A NULL or blank page has an empty text. Pages are dealt out by host and a hash of their
-    id, in ranges, so a host of any size is spread over tasks, and each task compares a
-    bounded number of pages at a time. Pages without a url are compared with each other.
+    A NULL or blank page has an empty text. Each page is compared with all pages of its
+    host, through counts that are added up before they are shuffled. Pages without a url are
+    compared with each other.
     """
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z][a-z0-9+.-]*://([^/?#]+)", 1), F.lit(""))
-    rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
-                        F.col(html_col).alias("html"), host.alias("host"), F.xxhash64(id_col).alias("mixed"))
-    rows = rows.repartitionByRange("host", "mixed").sortWithinPartitions("host", "mixed").drop("mixed")
+    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("page_id"),
+                        F.col(url_col).alias("url"), F.xxhash64(host).alias("host"), F.col(html_col).alias("html"))
+    parsed = checkpoint_stage(map_batches(rows, _parse, "row long, page_id long, url string, host long, content long, "
+                                                        "blocks array<string>, places array<int>"), "page-blocks")
+    # Written first, so that the planner knows its size and broadcasts it only if it is small.
+    common = checkpoint_stage(common_runs(parsed), "common-runs")
 
     def work(batches: Iterator[pa.RecordBatch]):
-        host, held, evidence, size = None, [], [], 0
-
-        def finish():
-            return {"page_id": [page.row[0] for page in held], "url": [page.row[1] for page in held],
-                    "text": list(main_texts(held, evidence))}
-
         for batch in batches:
-            for page_id, url, page, at in zip(*(batch[c] for c in ("page_id", "url", "html", "host"))):
-                if held and (at.as_py() != host or len(held) >= PAGES or size >= CHARACTERS):
-                    yield finish()
-                    evidence = held[-EVIDENCE:] if at.as_py() == host else []
-                    held, size = [], 0
-                host, source = at.as_py(), page.as_py() or ""
-                held.append(Page((page_id.as_py(), url.as_py()), *page_blocks(source)).tokenise())
-                size += len(source)
-        if held:
-            yield finish()
-
-    return map_batches(rows, work, "page_id long, url string, text string")
+            texts = []
+            for blocks, places, neutral, article in zip(*(batch[c] for c in ("blocks", "places", "neutral", "article"))):
+                known = {place: runs.values.to_numpy() if runs.is_valid else np.zeros(0, np.int64)
+                         for place, runs in ((NEUTRAL, neutral), (ARTICLE, article))}
+                texts.append(main_text(blocks.as_py(), places.as_py(), known))
+            yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
+
+    return map_batches(parsed.join(common, "host", "left").select("page_id", "url", "blocks", "places", "neutral", "article"),
+                       work, "page_id long, url string, text string")

@@ -46,6 +46,16 @@ def test_copies_and_quotations_stay(spark):
     assert {got[i] for i in range(14)} == {copy} and got[14] == f"0 says\n\n{copy}"
 
 
+def test_pages_are_compared_across_their_whole_host(spark):
+    notice = "this notice in plain words stands on some of the many pages here"
+    pages = [("http://h.example/", f"<p>{notice}</p><p>{i} is its number</p>" if i < 60 or i >= 1140 else f"<p>{i} is its number</p>")
+             for i in range(1200)]
+    got = texts_of(spark, pages)
+    assert all(got[i] == f"{notice}\n\n{i} is its number" for i in [*range(60), *range(1140, 1200)])
+    pages = [("http://i.example/", f"<p>{notice}</p><p>{i} is its number</p>") for i in range(1200)]
+    assert all(text == f"{i} is its number" for i, text in texts_of(spark, pages).items())
+
+
 def test_shared_passages_stay_in_articles(spark):
     passage = "a well known passage that some of the pages quote in full length here"
     pages = [("http://c.example/", f"<article><p>{passage if i < 4 else 'text'} {i}</p></article>") for i in range(20)]
