@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import (byte_bpe, chat_format, cross_entropy, exact_dedup, jaccard_join, language_id, mixing, page_text,
-                        piece_counts, quality_rules)
+from tarmac.llm import (byte_bpe, chat_format, cross_entropy, exact_dedup, filter_audit, hard_negatives, jaccard_join,
+                        language_id, mixing, page_text, piece_counts, quality_rules, toxicity)
 from tarmac.sources.readers import scan_parquet, table_path
 
 
@@ -109,3 +109,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turns of all conversations with recovered roles, in canonical form."""
     return chat_format.format_chats(_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the confirmed ones among the four fifths not held out."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels.where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes in every order, per source of documents.
+
+    A: under 50 words; B: under 65 % distinct words; C: over 5 % capitals; D: a character of
+    ``#$%&*|``; E: the text of a document with a smaller id.
+    """
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(docs.withColumn("source", F.coalesce("source", F.lit(""))), labels, part="source")
+
+
+def hard_negative_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector. Every seventh label is moved on by one, as label noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, data_dir, "embeddings"), F.col("id") % 100 == 0, label=label)
