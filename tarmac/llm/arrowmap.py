@@ -20,15 +20,18 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterab
             yield pa.RecordBatch.from_arrays(
                 [c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in target],
                 schema=target)
+        # Workers wait for further tasks; what this one used goes back to the machine.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
 
 def replace_column(df: DataFrame, source: str, target: str, kind: str,
-                   work: Callable[[pa.Array], list | pa.Array], keep_source: bool = False) -> DataFrame:
+                   work: Callable[[pa.Array], list | pa.Array], keep_source: bool = False,
+                   finish: Callable[[], None] | None = None) -> DataFrame:
     """``df`` with ``source`` gone and ``target`` (of type ``kind``) last, made batch by batch from it.
 
-    A column that was already called ``target`` is replaced.
+    A column that was already called ``target`` is replaced. ``finish`` is called at a task's end.
     """
     kept = [c for c in df.columns if c != target and (keep_source or c != source)]
     schema = StructType([df.schema[c] for c in kept] + list(_parse_datatype_string(f"`{target}` {kind}")))
@@ -36,5 +39,7 @@ def replace_column(df: DataFrame, source: str, target: str, kind: str,
     def columns(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             yield {c: batch[c] for c in kept} | {target: work(batch[source])}
+        if finish:
+            finish()
 
     return map_batches(df.select(*kept, *[c for c in [source] if c not in kept]), columns, schema)

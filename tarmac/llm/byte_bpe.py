@@ -26,8 +26,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same split between stretches of a blank and no white space, which no match crosses.
 STRETCH = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
 NEVER = 1 << 40
-#: Stretches whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+#: Stretches whose ids a task remembers, and pairs of tokens that a worker does; beyond that they start afresh.
+REMEMBERED, PAIRS = 600_000, 300_000
 
 
 def default_ranks_path() -> str:
@@ -117,7 +117,7 @@ class PrefixBpe:
         It can't if, at some time while both are merged from bytes, the parts that touch
         would join each other before one of them is swallowed by its own token.
         """
-        if len(self.pairs) >= REMEMBERED:
+        if len(self.pairs) >= PAIRS:
             self.pairs.clear()
         valid = self.edges(right) is not None and (left < 0 or not self.joins(left, right))
         self.pairs[left, right] = valid
@@ -177,13 +177,19 @@ _codecs: dict[str, PrefixBpe] = {}
 
 
 def _codec(path: str, ranks: Broadcast) -> PrefixBpe:
-    """One codec per worker process and rank file, so that later tasks find known words."""
+    """One codec per worker process and rank file, so that later tasks find known pairs of tokens."""
     if path not in _codecs:
         _codecs.clear()
         _codecs[path] = PrefixBpe(ranks.value)
     return _codecs[path]
 
 
+def _forget_words() -> None:
+    """Drop what only the current task needed, as workers outlive their tasks."""
+    for codec in _codecs.values():
+        codec.known.clear()
+
+
 def _share(df: DataFrame, path: str) -> Broadcast:
     return df.sparkSession.sparkContext.broadcast(read_ranks(path))
 
@@ -202,7 +208,7 @@ def encode_texts(docs: DataFrame, text_col: str = "text", ranks_path: str | None
         codec = _codec(path, ranks)
         return [codec.encode(text.as_py() or "") for text in texts]
 
-    return replace_column(docs, text_col, "ids", "binary", encode)
+    return replace_column(docs, text_col, "ids", "binary", encode, finish=_forget_words)
 
 
 def decode_ids(docs: DataFrame, ids_col: str = "ids", ranks_path: str | None = None,

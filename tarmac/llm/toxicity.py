@@ -69,9 +69,9 @@ def fit_classifier(toxic: np.ndarray, every: np.ndarray, prior: float, seed: int
     rng = np.random.default_rng(seed)
     weights = np.zeros(toxic.shape[1] + 1)
     weights[-1] = np.log(prior / (1 - prior))
-    mean, square, step = np.zeros_like(weights), np.zeros_like(weights), 0
+    mean, square, step, late = np.zeros_like(weights), np.zeros_like(weights), 0, []
     ones = [np.hstack([rows, np.ones((len(rows), 1))]) for rows in (toxic, every)]
-    for _ in range(PASSES):
+    for turn in range(PASSES):
         for part in np.array_split(rng.permutation(len(every)), -(-len(every) // BATCH)):
             known, unknown = ones[0][rng.integers(len(toxic), size=min(len(toxic), BATCH))], ones[1][part]
             as_known, as_unknown = known @ weights, unknown @ weights
@@ -86,6 +86,9 @@ def fit_classifier(toxic: np.ndarray, every: np.ndarray, prior: float, seed: int
             step += 1
             mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope * slope
             weights = weights - RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+        if 2 * turn >= PASSES:
+            late.append(weights)
+    weights = np.mean(late, axis=0)  # steps of a fixed length wander about the optimum
     return weights[:-1], float(weights[-1])
 
 

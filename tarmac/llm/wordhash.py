@@ -34,7 +34,7 @@ def _power_series(base: int, n: int) -> np.ndarray:
         series = np.full(max(n, SLICE_BYTES) + 1, base, dtype=np.uint64)
         series[0] = 1
         known = np.multiply.accumulate(series)
-        if len(known) <= 4 * SLICE_BYTES:
+        if len(known) <= SLICE_BYTES + 1:
             _powers[base] = known
     return known
 

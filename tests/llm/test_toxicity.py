@@ -40,9 +40,9 @@ def test_finds_held_out_toxic_texts_from_few_confirmed_ones(spark):
 
 def test_the_corrected_risk_recovers_the_share_of_toxic_texts():
     rng = np.random.default_rng(5)
-    toxic = (rng.random((300, 2)) < [0.8, 0.5]).astype(float)
-    every = (rng.random((4000, 2)) < [0.1, 0.5]).astype(float)
-    every[:800, 0] = rng.random(800) < 0.8
+    toxic = (rng.random((6000, 2)) < [0.8, 0.5]).astype(float)
+    every = (rng.random((40_000, 2)) < [0.1, 0.5]).astype(float)
+    every[:8000, 0] = rng.random(8000) < 0.8
     weights, constant = fit_classifier(toxic, every, 0.2, 0)
     chance = 1 / (1 + np.exp(-(every @ weights + constant)))
     assert abs(chance.mean() - 0.2) < 0.05 and abs(weights[1]) < 0.5
