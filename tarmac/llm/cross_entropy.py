@@ -23,6 +23,8 @@ from tarmac.sources.stages import checkpoint_stage
 
 #: Bits per character (three fit a long) and the weight of the next shorter context.
 BITS, SMOOTHING = 21, 8.0
+#: Trigrams whose chances are sent to every task (16 bytes each).
+FREQUENT = 1 << 19
 MODELS = ("target", "background")
 
 _LEAD = np.array([0, 0x7F, 0x1F, 0x0F, 0x07], dtype=np.int64)
@@ -54,20 +56,18 @@ def count_grams(rows: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             chosen = batch["chosen"].to_numpy(zero_copy_only=False).astype(np.int64)
-            counted = batch["counted"].to_numpy(zero_copy_only=False).astype(np.int64)
             for first, octets, offsets in text_slices(batch["text"]):
                 grams, bounds = char_grams(octets, offsets)
                 distinct, at = np.unique(grams, return_inverse=True)
-                sums = [np.bincount(at, np.repeat(kind[first:first + len(bounds) - 1], np.diff(bounds)), len(distinct))
-                        for kind in (chosen, counted)]
-                yield {"gram": distinct, "target": sums[0].astype(np.int64), "background": sums[1].astype(np.int64)}
+                target = np.bincount(at, np.repeat(chosen[first:first + len(bounds) - 1], np.diff(bounds)), len(distinct))
+                yield {"gram": distinct, "target": target.astype(np.int64), "background": np.bincount(at, minlength=len(distinct))}
 
     return (map_batches(rows, count, "gram long, target long, background long")
             .groupBy("gram").agg(*(F.sum(m).alias(m) for m in MODELS)))
 
 
 def log_chances(counts: DataFrame) -> DataFrame:
-    """Log probability of each trigram's last character per model, smoothed with ever shorter contexts.
+    """Log probability of each trigram's last character per model, smoothed with ever shorter contexts, and its count ``n``.
 
     ``counts`` has one row per trigram of the shared vocabulary, with its count in each model.
     """
@@ -93,48 +93,73 @@ def log_chances(counts: DataFrame) -> DataFrame:
     rows = (counts.withColumn("pair", last(2)).withColumn("context", F.shiftright("gram", BITS))
             .join(pairs, "pair").join(add_up(counts, F.shiftright("gram", BITS), "context", "context_"), "context"))
     return rows.select("gram", *(F.log(smooth(F.col(m), F.col("pair_" + m), F.col("context_" + m))).cast("float").alias(m)
-                                 for m in MODELS))
+                                 for m in MODELS), F.col("background").alias("n"))
 
 
-def document_grams(rows: DataFrame) -> DataFrame:
-    """``row``, ``id``, ``gram`` and its count ``n`` for each row's distinct trigrams; without any, one NULL."""
-    def count(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            for first, octets, offsets in text_slices(batch["text"]):
-                grams, bounds = char_grams(octets, offsets)
-                found = [np.unique(grams[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:])]
-                sizes = np.array([max(len(distinct), 1) for distinct, _ in found])
-                at = pa.array(np.repeat(np.arange(first, first + len(found)), sizes))
-                none = np.array([-1]), np.array([0])
-                distinct, n = (np.concatenate(part) for part in zip(*(f if len(f[0]) else none for f in found)))
-                yield {"row": batch["row"].take(at), "id": batch["id"].take(at), "gram": pa.array(distinct, mask=n == 0), "n": n}
+def frequent_grams(models: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ``FREQUENT`` most common trigrams in order, and their log chances in both models."""
+    top = models.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram", *MODELS).toArrow()
+    grams = top["gram"].to_numpy()
+    order = np.argsort(grams)
+    return grams[order], np.array([top[m].to_numpy()[order] for m in MODELS], dtype=np.float32)
 
-    return map_batches(rows, count, "row long, id long, gram long, n long")
 
+def known_losses(rows: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Per row of ``rows`` one row with its trigrams and the sum of the log chances of frequent ones.
 
-def cross_entropy_difference(docs: DataFrame, target: Column, id_col: str = "doc_id",
-                             text_col: str = "text", scored: DataFrame | None = None) -> DataFrame:
-    """Score texts by how much better a model of the ``target`` rows predicts them than one of all rows.
+    Its other trigrams follow, each in a row with its ``gram`` and count ``n`` in that text.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(frequent)
 
-    Both models count every row of ``docs``. Returns for each row of ``scored`` (default:
-    ``docs``) ``id_col``, ``n_tokens`` (characters), ``target_loss``, ``background_loss`` and
-    ``score``, their difference, in nats per token. NULL and empty texts have no tokens and a
-    score of 0; so has every text when no row is a target.
+    def work(batches: Iterator[pa.RecordBatch]):
+        known, chances = shared.value
+        for batch in batches:
+            for first, octets, offsets in text_slices(batch["text"]):
+                grams, bounds = char_grams(octets, offsets)
+                n, text = len(bounds) - 1, np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                distinct, at = np.unique(grams, return_inverse=True)
+                place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
+                found = known[place] == distinct if len(known) else np.zeros(len(distinct), dtype=bool)
+                sums = [np.bincount(text, np.where(found, c[place] if len(known) else 0, 0)[at], n) for c in chances]
+                own = slice(first, first + n)
+                ids = {"row": batch["row"][own], "id": batch["id"][own]}
+                yield ids | {"gram": pa.nulls(n, pa.int64()), "n": np.diff(bounds)} | dict(zip(MODELS, sums))
+                rare = np.flatnonzero(~found[at])
+                if len(rare):
+                    pairs, times = np.unique(text[rare] * len(distinct) + at[rare], return_counts=True)
+                    text, which = pa.array(pairs // len(distinct)), pairs % len(distinct)
+                    nothing = np.zeros(len(pairs))
+                    yield {name: c.take(text) for name, c in ids.items()} | {"gram": distinct[which], "n": times} | dict.fromkeys(MODELS, nothing)
+
+    return map_batches(rows, work, "row long, id long, gram long, n long, target double, background double")
+
+
+def cross_entropy_difference(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Score texts by how much better a model of the target texts predicts them than one of all texts.
+
+    ``targets`` holds the ``id_col`` of the target texts. Returns for each row of ``docs``
+    ``id_col``, ``n_tokens`` (characters), ``target_loss``, ``background_loss`` and ``score``,
+    their difference, in nats per token. NULL and empty texts have no tokens and a score of 0; so
+    has every text when there is no target text.
+
+    The chances of the most common trigrams go to every task, which adds them up where the text
+    lies. Only rare trigrams become rows and are joined with the rest of the model.
     """
     text = F.col(text_col).alias("text")
-    rows = docs.select(F.coalesce(target, F.lit(False)).alias("chosen"), F.lit(True).alias("counted"), text)
-    if scored is not None:  # their trigrams belong to the vocabulary, but count for neither model
-        rows = rows.unionAll(scored.select(F.lit(False), F.lit(False), text))
+    chosen = targets.select(id_col).distinct().withColumn("chosen", F.lit(True))
+    rows = docs.select(id_col, text).join(chosen, id_col, "left").select(
+        F.coalesce("chosen", F.lit(False)).alias("chosen"), "text")
     counts = checkpoint_stage(count_grams(rows), "gram-counts")
     if not counts.agg(F.sum("target")).first()[0]:
         counts = counts.withColumn("target", F.col("background"))
-    # Written first, so that the planner knows its size and broadcasts it only if it is small.
     models = checkpoint_stage(log_chances(counts), "gram-chances")
 
-    rows = (docs if scored is None else scored).select(F.monotonically_increasing_id().alias("row"),
-                                                       F.col(id_col).cast("long").alias("id"), text)
-    losses = [F.coalesce(-F.sum(F.col("n") * F.col(m)) / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.0)).alias(m + "_loss") for m in MODELS]
-    return (document_grams(rows).join(models, "gram", "left").groupBy("row", "id")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text)
+    told = checkpoint_stage(known_losses(rows, frequent_grams(models)), "known-losses")
+    rare = told.where("gram IS NOT NULL").select("row", "id", "gram", F.col("n").alias("times")).join(models, "gram")
+    rare = rare.select("row", "id", F.lit(0).cast("long").alias("n"), *[(F.col("times") * F.col(m)).alias(m) for m in MODELS])
+    losses = [F.coalesce(-F.sum(m) / F.nullif(F.sum("n"), F.lit(0)), F.lit(0.0)).alias(m + "_loss") for m in MODELS]
+    return (told.where("gram IS NULL").drop("gram").unionByName(rare).groupBy("row", "id")
             .agg(F.sum("n").alias("n_tokens"), *losses)
             .select(F.col("id").alias(id_col), "n_tokens", "target_loss", "background_loss",
                     (F.col("target_loss") - F.col("background_loss")).alias("score")))

@@ -91,10 +91,8 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like the documents labelled good."""
-    docs = _table(spark, data_dir, "documents")
     good = domain_labels(spark, data_dir).where("domain = 'good'")
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
-    return cross_entropy.cross_entropy_difference(marked, F.col("domain").isNotNull(), scored=docs)
+    return cross_entropy.cross_entropy_difference(_table(spark, data_dir, "documents"), good)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

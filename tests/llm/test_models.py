@@ -88,18 +88,45 @@ def test_chances_sum_to_one_and_targets_score_lower(spark):
     counts, signs = np.random.default_rng(0).integers(0, 5, (6 ** 3, 2)).tolist(), [ord(c) for c in " abжи中"]
     grams = [a << 2 * BITS | b << BITS | c for a in signs for b in signs for c in signs]
     table = spark.createDataFrame([(g, *n) for g, n in zip(grams, counts)], "gram long, target long, background long")
-    chances = np.array([r[1:] for r in sorted(log_chances(table).collect(), key=lambda r: grams.index(r.gram))])
+    chances = np.array([r[1:3] for r in sorted(log_chances(table).collect(), key=lambda r: grams.index(r.gram))])
     assert np.allclose(np.exp(chances).reshape(-1, 6, 2).sum(axis=1), 1)
     texts = ["the cat sat on the mat"] * 5 + ["zzz qqq xxx"] * 5 + [None, ""]
     docs = spark.createDataFrame([(i, t, i < 5) for i, t in enumerate(texts)], "doc_id long, text string, score boolean")
-    score = {r.doc_id: r.score for r in cross_entropy_difference(docs, F.col("score")).collect()}
+    score = {r.doc_id: r.score for r in cross_entropy_difference(docs, docs.where("score")).collect()}
     assert max(score[i] for i in range(5)) < 0 < min(score[i] for i in range(5, 10)) and score[10] == score[11] == 0
-    assert {r.score for r in cross_entropy_difference(docs, F.lit(None)).collect()} == {0.0}
+    assert {r.score for r in cross_entropy_difference(docs, docs.limit(0)).collect()} == {0.0}
+
+
+@pytest.mark.parametrize("frequent", [0, 7, 1 << 19])
+def test_scores_equal_a_direct_count_whatever_is_sent_to_the_tasks(spark, monkeypatch, frequent):
+    import tarmac.llm.cross_entropy as scoring
+    monkeypatch.setattr(scoring, "FREQUENT", frequent)
+    texts = ["the cat sat on the mat", "a dog sat", "", None, "the the the", "жаба и cat", "a dog sat", "x"]
+    grams = [[("  " + t)[i:i + 3] for i in range(len(t))] for t in (t or "" for t in texts)]
+    signs = len({g[2] for text in grams for g in text})
+
+    def loss(text, rows):
+        def chance(gram):
+            seen = [g for r in rows for g in grams[r]]
+            value = 1 / signs
+            for width in (1, 2, 3):
+                context = sum(g[3 - width:2] == gram[3 - width:2] for g in seen)
+                same = sum(g[3 - width:] == gram[3 - width:] for g in seen)
+                value = (same + scoring.SMOOTHING * value) / (context + scoring.SMOOTHING)
+            return value
+        return -sum(np.log(chance(g)) for g in text) / max(len(text), 1)
+
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, row long").repartition(3)
+    got = {r.doc_id: (r.n_tokens, r.score) for r in cross_entropy_difference(docs, docs.where("doc_id in (0, 4)")).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(grams):
+        assert got[i][0] == len(text) and abs(got[i][1] - (loss(text, [0, 4]) - loss(text, range(len(texts))))) < 1e-5
+    assert cross_entropy_difference(docs.limit(0), docs).collect() == []
 
 
 def test_texts_in_any_script_are_told_apart(spark):
     texts = ["кот спит дома"] * 5 + ["лев ушёл туда"] * 5 + ["猫在家里睡觉"] * 5 + ["狗去外面跑步"] * 5
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    rows = {r.doc_id: r for r in cross_entropy_difference(docs, F.col("doc_id") % 10 < 5).collect()}
+    rows = {r.doc_id: r for r in cross_entropy_difference(docs, docs.where("doc_id % 10 < 5")).collect()}
     assert rows[0].score < 0 < rows[5].score and rows[10].score < 0 < rows[15].score
     assert rows[0].n_tokens == 13 and rows[10].n_tokens == 6
