@@ -147,7 +147,8 @@ def cross_entropy_difference(docs: DataFrame, targets: DataFrame, id_col: str =
     """
     text = F.col(text_col).alias("text")
     chosen = targets.select(id_col).distinct().withColumn("chosen", F.lit(True))
-    rows = docs.select(id_col, text).join(chosen, id_col, "left").select(
+    # Always by a shuffle, so that the job behaves alike however many targets there are.
+    rows = docs.select(id_col, text).join(chosen.hint("merge"), id_col, "left").select(
         F.coalesce("chosen", F.lit(False)).alias("chosen"), "text")
     counts = checkpoint_stage(count_grams(rows), "gram-counts")
     if not counts.agg(F.sum("target")).first()[0]:

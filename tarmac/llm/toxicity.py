@@ -21,13 +21,13 @@ from tarmac.llm.counters import sum_by_class
 from tarmac.llm.wordhash import FOLD, find_spans, text_slices
 
 #: Hashed words, of which at most so many are inputs of the classifiers.
-WORDS, INPUTS = 1 << 18, 1024
+WORDS, INPUTS = 1 << 18, 256
 #: Least number of toxic texts with a word, and how many standard errors its share must lie above that of all texts.
 LEAST_TEXTS, ERRORS = 3, 5.0
 #: Rows fitted on at most: confirmed toxic texts, and texts of any kind, the first by a hash of their id.
 TOXIC_ROWS, OTHER_ROWS = 20_000, 40_000
 #: Classifiers whose scores are averaged, passes, rows per step, learning rate and weight decay.
-CLASSIFIERS, PASSES, BATCH, RATE, DECAY = 5, 60, 2048, 0.05, 1e-4
+CLASSIFIERS, PASSES, BATCH, RATE, DECAY = 5, 40, 2048, 0.05, 1e-4
 
 #: Letters and all bytes beyond ASCII make up words.
 _LETTER = (FOLD >= 97) & (FOLD <= 122) | (np.arange(256) >= 128)
@@ -70,7 +70,7 @@ def fit_classifier(toxic: np.ndarray, every: np.ndarray, prior: float, seed: int
     weights = np.zeros(toxic.shape[1] + 1)
     weights[-1] = np.log(prior / (1 - prior))
     mean, square, step, late = np.zeros_like(weights), np.zeros_like(weights), 0, []
-    ones = [np.hstack([rows, np.ones((len(rows), 1))]) for rows in (toxic, every)]
+    ones = [np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32) for rows in (toxic, every)]
     for turn in range(PASSES):
         for part in np.array_split(rng.permutation(len(every)), -(-len(every) // BATCH)):
             known, unknown = ones[0][rng.integers(len(toxic), size=min(len(toxic), BATCH))], ones[1][part]
