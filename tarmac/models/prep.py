@@ -105,10 +105,17 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fitted preparation
 
 def numeric_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
-    """Mean and sample standard deviation of each column over training rows (one aggregation)."""
+    """Mean and sample standard deviation of each column over training rows (one aggregation).
+
+    A constant column has its value as mean and a deviation of exactly 0, which sums of partial
+    results only come near to.
+    """
     aggs = []
     for c in cols:
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"), F.stddev_samp(F.col(c).cast("double")).alias(f"s_{c}")]
+        x = F.col(c).cast("double")
+        constant = F.min(x) == F.max(x)
+        aggs += [F.when(constant, F.min(x)).otherwise(F.avg(x)).alias(f"m_{c}"),
+                 F.when(constant & (F.count(x) > 1), F.lit(0.0)).otherwise(F.stddev_samp(x)).alias(f"s_{c}")]
     row = train.agg(*aggs).first()
     return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
 
@@ -128,7 +135,7 @@ def prep_pipeline(stats: dict[str, tuple], categorical: Sequence[str] = CATEGORI
 
     NULL and unseen categories share the extra index, which the one-hot
     encoder drops, so they encode as all zeros. Missing numerics become 0
-    after scaling; missing history rates become 0 and -1 stays as given.
+    after scaling; missing history rates become -1, as 0 would mean a clean record.
     """
     cats = [*categorical, *extra_categorical]
     idx = [f"{c}__idx" for c in cats]
@@ -137,7 +144,7 @@ def prep_pipeline(stats: dict[str, tuple], categorical: Sequence[str] = CATEGORI
                             stringOrderType="frequencyDesc")
     encoder = OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True)
     zs = [f"coalesce({z_expression(c, *stats[c])}, 0.0) AS {c}__z" for c in stats]
-    rates = [f"coalesce(CAST({h} AS DOUBLE), 0.0) AS {h}__v" for h in history]
+    rates = [f"coalesce(CAST({h} AS DOUBLE), -1.0) AS {h}__v" for h in history]
     scale = SQLTransformer(statement=f"SELECT *, {', '.join(zs + rates)} FROM __THIS__")
     assembler = VectorAssembler(inputCols=[f"{c}__z" for c in stats] + [f"{h}__v" for h in history] + ohe,
                                 outputCol="features")

@@ -19,11 +19,11 @@ from tarmac.functions.numeric import lenient_number
 from tarmac.functions.timeparts import local_timestamp, parse_date, parse_local_timestamp, shift_time, time_bucket, to_utc
 from tarmac.operators.dedup import distinct_by_key
 from tarmac.operators.geo import assign_timezone, zone_index
-from tarmac.operators.lookup import bounded_broadcast, fits_broadcast, pick_first
+from tarmac.operators.lookup import bounded_broadcast, fits_broadcast
 from tarmac.plans.common import tables
 from tarmac.plans.dimensions import AIRPORT_LOOKUP_SQL, ZONE_EDGES_SQL, airport_lookup, locate_points_sql
 from tarmac.presets import MEASUREMENTS, SKY
-from tarmac.sources.stages import checkpoint_stage
+from tarmac.sources.stages import checkpoint_stage, publish_stage, stage_root
 
 WEATHER_TEXT = [*MEASUREMENTS, SKY]
 HOURLY_COLUMNS = ["STATION", "obs_local", "obs_utc", "hour_utc", "zone", "REPORT_TYPE", *WEATHER_TEXT]
@@ -57,15 +57,28 @@ def hourly_weather(weather: DataFrame, zones: DataFrame, index=None) -> DataFram
     obs = assign_timezone(obs, lenient_number("LONGITUDE"), lenient_number("LATITUDE"), zones, index=index)
     obs = obs.where(F.col("zone").isNotNull()).withColumn("obs_utc", to_utc("obs_local", "zone"))
     obs = obs.withColumn("hour_utc", time_bucket("obs_utc", "hour"))
-    order = [F.negative(F.unix_micros("obs_utc")), "REPORT_TYPE", *WEATHER_TEXT, "obs_local", "zone"]
-    best = pick_first(obs, ["STATION", "hour_utc"], order, ["obs_local", "obs_utc", "zone", "REPORT_TYPE", *WEATHER_TEXT])
-    return best.select(*HOURLY_COLUMNS)
+    return latest_readings(obs)
 
 
-def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly weather stage: one UTC-aligned reading per station and hour, written as Parquet."""
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The reading of each station and hour that stands: the latest, then the smallest in its texts.
+
+    What decides is also what is kept, so every column goes through the shuffle once.
+    """
+    order = ["REPORT_TYPE", *WEATHER_TEXT, "obs_local", "zone"]
+    late = F.negative(F.unix_micros("obs_utc"))
+    best = readings.groupBy("STATION", "hour_utc").agg(F.min(F.struct(late.alias("late"), *order)).alias("best"))
+    return best.select("STATION", "hour_utc", "best.*").withColumn("obs_utc", F.timestamp_micros(-F.col("late"))) \
+        .select(*HOURLY_COLUMNS)
+
+
+def weather_ingest(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """The hourly weather stage: one UTC-aligned reading per station and hour, written as Parquet.
+
+    A complete run makes its version the stage's current one, as in the flights stage.
+    """
     weather, zones = tables(spark, data_dir, "weather", "zones")
-    return checkpoint_stage(hourly_weather(weather, zones), "weather_hourly")
+    return publish_stage(hourly_weather(weather, zones), stage_dir or stage_root(spark, "weather_hourly", data_dir))
 
 
 # ---------------------------------------------------------------- departures
@@ -202,16 +215,15 @@ def audit_join(before: DataFrame, after: DataFrame, key: str = "flight_id",
 def flights_weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined stage, written as Parquet, with its before/after audit.
 
-    The audit (``join_audit`` stage) proves every flight appears exactly
-    once; a mismatch raises instead of passing a broken stage downstream.
+    The audit proves that every flight appears exactly once; a mismatch raises instead of
+    passing a broken stage downstream. ``join_audit`` reports more about the same join.
     """
     (flights,) = tables(spark, data_dir, "flights")
-    stage = checkpoint_stage(enriched_from_tables(spark, data_dir, carry=["ORIGIN"]), "flights_weather")
-    audit = checkpoint_stage(audit_join(flights, stage, after_cols=ENRICHED_COLUMNS), "flights_weather_audit")
-    got = {(r["stage"], r["measure"]): r["value"] for r in audit.collect()}
-    if got[("after", "rows")] != got[("before", "distinct_flights")] or \
-            got[("after", "distinct_flights")] != got[("after", "rows")]:
-        raise AssertionError(f"enrichment changed the flight count: {got}")
+    stage = checkpoint_stage(enriched_from_tables(spark, data_dir), "flights_weather")
+    expected = flights.agg(F.count_distinct("flight_id")).first()[0]
+    rows, found = stage.agg(F.count(F.lit(1)), F.count_distinct("flight_id")).first()
+    if not expected == rows == found:
+        raise AssertionError(f"{expected} flights became {rows} rows of {found} flights")
     return stage.select(*ENRICHED_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from tarmac.operators.dedup import distinct_by_key
 from tarmac.plans.common import tables
 from tarmac.sources.readers import scan_parquet, table_path
 from tarmac.sources.schemas import FLIGHT_STAGE_COLUMNS
-from tarmac.sources.stages import checkpoint_stage
+from tarmac.sources.stages import publish_stage, stage_root
 
 INPUT_TABLES = ["flights", "weather", "stations", "airports", "zones"]
 
@@ -24,14 +24,14 @@ def flights_stage(flights: DataFrame) -> DataFrame:
     return distinct_by_key(flights, "flight_id", FLIGHT_STAGE_COLUMNS).select(*FLIGHT_STAGE_COLUMNS)
 
 
-def flights_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_ingest(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Read raw flights under the declared schema, drop repeated deliveries, write the flights stage.
 
-    Each run writes a new stage folder with the same content, so a rerun or
-    a resumed run never leaves a flight twice.
+    A complete run makes its version the stage's current one, for ``read_stage`` to find. A rerun
+    replaces it, and a run that stopped is never read.
     """
     (flights,) = tables(spark, data_dir, "flights")
-    return checkpoint_stage(flights_stage(flights), "flights")
+    return publish_stage(flights_stage(flights), stage_dir or stage_root(spark, "flights", data_dir))
 
 
 FLIGHTS_INGEST_SQL = ("SELECT DISTINCT " + ", ".join(FLIGHT_STAGE_COLUMNS) + " FROM flights")
