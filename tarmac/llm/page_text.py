@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import html
+import itertools
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.arrowmap import map_batches
 from tarmac.llm.wordhash import find_words, mix, text_slices
+from tarmac.session import new_run_path
 from tarmac.sources.stages import checkpoint_stage
 
 #: Tokens of a run that must be repeated.
@@ -29,10 +32,17 @@ RUN = 8
 MOST, LEAST = 0.5, 8
 SHARE, FEW = 0.2, 4
 
+#: Bytes of a run's hash, and runs of one host that a task counts at once.
+RUN_BYTES, COUNTED = 5, 4_000_000
+
 ARTICLE, NEUTRAL, LABELLED = 2, 1, 0
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>
-    |<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)(?![\w-]).*?(?:</\1\s*>|\Z)
-    |<(/?)([a-z][a-z0-9:-]*)((?:[^'">]|"[^"]*"|'[^']*')*)>""", re.S | re.I | re.X)
+#: Comments, elements without text of the article, and tags. Controls that are never closed end at the next
+#: block. No tag holds an open bracket outside quotes, so that a search for its end stops at the next tag.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^<>]*>
+    |<(?:(?P<raw>script|style|title|noscript|template|textarea|svg|iframe)(?![\w-]).*?(?:</(?P=raw)\s*>|\Z)
+        |(?P<control>select|button|object)(?![\w-])(?:(?:(?!<(?P=control)(?![\w-])).)*?</(?P=control)\s*>
+            |.*?(?=</?(?:p|div|article|section|main|h[1-6]|[uod]l|li|table|blockquote|pre|figure|header|footer)(?![\w-])|\Z)))
+    |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^'"<>]|"[^"]*"|'[^']*')*+)>""", re.S | re.I | re.X)
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp"
                     " small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("address article aside div footer form header main nav section ul ol dl table figure"
@@ -56,36 +66,45 @@ def _article_holders(tags: list[re.Match]) -> set[int]:
     Shorter articles may be comments or teasers, which the containers around them tell.
     """
     open_tags: list[tuple[str, int]] = []
-    holders: set[int] = set()
-    longest, around = -1, []
+    count, around = Counter(), {}  # open containers by name, and the container around each one
+    found, longest = [], (-1, None)
 
     def close(end: int):
-        nonlocal longest, around
+        nonlocal longest
         name, at = open_tags.pop()
-        if name == "article" and end - tags[at].end() > longest:
-            longest, around = end - tags[at].end(), [i for _, i in open_tags] + [at]
+        count[name] -= 1
+        if name == "article" and end - tags[at].end() > longest[0]:
+            longest = end - tags[at].end(), at
 
     for at, tag in enumerate(tags):
-        name = (tag[3] or "").lower()
+        name = (tag["name"] or "").lower()
         if name not in _CONTAINERS:
             continue
-        if not tag[2]:
+        if not tag["end"]:
+            around[at] = open_tags[-1][1] if open_tags else None
             open_tags.append((name, at))
+            count[name] += 1
             if name == "main":
-                holders.update(i for _, i in open_tags)
-        elif any(name == known for known, _ in open_tags):
+                found.append(at)
+        elif count[name]:
             while open_tags[-1][0] != name:
                 close(tag.start())
             close(tag.start())
     while open_tags:
         close(len(tags[-1].string))
-    return holders.union(around)
+    holders: set[int] = set()
+    for at in [*found, longest[1]]:
+        while at is not None and at not in holders:
+            holders.add(at)
+            at = around[at]
+    return holders
 
 
 def page_blocks(page: str) -> tuple[list[str], list[int]]:
     """Blocks of text in page order, white space made single, and where each one stands."""
     blocks, places, words = [], [], []
     open_tags: list[tuple[str, int]] = []
+    count = Counter()
     place, position = NEUTRAL, 0
 
     def close_block():
@@ -100,26 +119,26 @@ def page_blocks(page: str) -> tuple[list[str], list[int]]:
     for at, tag in enumerate(tags):
         words.append(page[position:tag.start()])
         position = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag["name"] or "").lower()
         if name in _INLINE:
             if name == "br":
                 words.append(" ")
             continue
-        if tag[3] is None and tag[1] is None:  # comments split nothing
+        if not (name or tag["raw"] or tag["control"]):  # comments split nothing
             continue
         close_block()
         if name not in _CONTAINERS:
             continue
-        if tag[2]:
-            if any(name == known for known, _ in open_tags):
-                while open_tags:
-                    known, place = open_tags.pop()
-                    if known == name:
-                        break
+        if tag["end"]:
+            known = None
+            while count[name] and known != name:
+                known, place = open_tags.pop()
+                count[known] -= 1
             continue
         open_tags.append((name, place))
+        count[name] += 1
         if place != LABELLED:
-            if at not in holders and (name in _LABELLED_TAGS or name == "header" and place != ARTICLE or _labelled(tag[4])):
+            if at not in holders and (name in _LABELLED_TAGS or name == "header" and place != ARTICLE or _labelled(tag["attributes"])):
                 place = LABELLED
             elif name == "article" or name == "main":
                 place = ARTICLE
@@ -142,11 +161,11 @@ def block_tokens(blocks: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_runs(tokens: np.ndarray) -> np.ndarray:
-    """Hash of the run of ``RUN`` tokens that begins at each token."""
+    """Hash (``RUN_BYTES`` long) of the run of ``RUN`` tokens that begins at each token."""
     runs = np.zeros(max(len(tokens) - RUN + 1, 0), dtype=np.uint64)
     for j in range(RUN):
         runs += tokens[j:j + len(runs)] * _FACTORS[j]
-    return mix(runs).view(np.int64)
+    return (mix(runs) >> np.uint64(64 - 8 * RUN_BYTES)).view(np.int64)
 
 
 def main_text(blocks: list[str], places: list[int], common: dict[int, np.ndarray]) -> str:
@@ -170,36 +189,65 @@ def main_text(blocks: list[str], places: list[int], common: dict[int, np.ndarray
 
 def _parse(batches: Iterator[pa.RecordBatch]):
     for batch in batches:
-        found = {"content": [], "blocks": [], "places": []}
+        found = {"content": [], "tokens": [], "blocks": [], "places": []}
         for page in batch["html"]:
             unlabelled = [(block, place) for block, place in zip(*page_blocks(page.as_py() or "")) if place != LABELLED]
             blocks = [block for block, _ in unlabelled]
-            digest = hashlib.blake2b(block_tokens(blocks)[0].tobytes(), digest_size=8).digest()
+            tokens = block_tokens(blocks)[0]
+            digest = hashlib.blake2b(tokens.tobytes(), digest_size=8).digest()
+            found["tokens"].append(len(tokens))
             found["content"].append(int.from_bytes(digest, "little", signed=True))
             found["blocks"].append(blocks)
             found["places"].append([place for _, place in unlabelled])
         yield {name: batch[name] for name in ("row", "page_id", "url", "host")} | found
 
 
+def pack_runs(pages: DataFrame, slices: dict[int, int]) -> DataFrame:
+    """The distinct runs of each page, packed into one ``runs`` per ``host`` and ``slice`` of its hashes.
+
+    ``slices`` says into how many slices a host's runs are cut, if more than one.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]):
+        held: dict[int, list[np.ndarray]] = {}
+        for last, batch in itertools.chain(((False, b) for b in batches), [(True, None)]):
+            if batch is not None:
+                for host, blocks in zip(batch["host"].to_pylist(), batch["blocks"].to_pylist()):
+                    held.setdefault(host, []).append(np.unique(token_runs(block_tokens(blocks)[0])))
+            if last or sum(len(runs) for found in held.values() for runs in found) > COUNTED:
+                for host, found in held.items():
+                    runs, parts = np.sort(np.concatenate(found)), slices.get(host, 1)
+                    edges = np.searchsorted(runs, [(i << 8 * RUN_BYTES) // parts for i in range(parts + 1)])
+                    octets = runs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES]
+                    yield {"host": [host] * parts, "slice": range(parts),
+                           "runs": [octets[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]}
+                held = {}
+
+    return map_batches(pages.select("host", "blocks"), pack, "host long, slice long, runs binary")
+
+
+def count_packed(group: pa.Table) -> pa.Table:
+    """Runs of one host's slice that stand on ``FEW`` pages or more, with their number of pages."""
+    packed = np.frombuffer(b"".join(group["runs"].to_pylist()), np.uint8).reshape(-1, RUN_BYTES)
+    octets = np.zeros((len(packed), 8), np.uint8)
+    octets[:, :RUN_BYTES] = packed
+    runs, pages = np.unique(octets.view("<i8").ravel(), return_counts=True)
+    runs, pages = runs[pages >= FEW], pages[pages >= FEW]
+    return pa.table({"host": np.full(len(runs), group["host"][0].as_py()), "run": runs, "pages": pages})
+
+
 def common_runs(parsed: DataFrame) -> DataFrame:
     """Per ``host`` the runs that are boilerplate outside articles (``neutral``) and in them (``article``).
 
     Of pages with the same text only the first counts, so copies don't make it boilerplate.
     """
-    contents = parsed.groupBy("host", "content").agg(F.min("row").alias("first"), F.count("*").alias("copies"))
+    contents = parsed.groupBy("host", "content").agg(F.min("row").alias("first"), F.count("*").alias("copies"), F.max("tokens").alias("tokens"))
     contents = checkpoint_stage(contents, "page-contents")
     copied = contents.where("copies > 1").select("host", "content", "first")
     different = parsed.join(copied, ["host", "content"], "left").where("first IS NULL OR first = row")
-
-    def runs(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            for host, blocks in zip(batch["host"].to_pylist(), batch["blocks"].to_pylist()):
-                found = np.unique(token_runs(block_tokens(blocks)[0]))
-                yield {"host": np.full(len(found), host), "run": found}
-
-    counts = (map_batches(different.select("host", "blocks"), runs, "host long, run long")
-              .groupBy("host", "run").agg(F.count("*").alias("pages")).where(F.col("pages") >= FEW))
-    sizes = contents.groupBy("host").agg(F.count("*").alias("size"))
+    sizes = contents.groupBy("host").agg(F.count("*").alias("size"), F.sum("tokens").alias("tokens"))
+    # At most one host for every COUNTED tokens of the table.
+    slices = {r.host: -(-r.tokens // COUNTED) for r in sizes.where(F.col("tokens") > COUNTED).collect()}
+    counts = pack_runs(different, slices).groupBy("host", "slice").applyInArrow(count_packed, "host long, run long, pages long")
     most = (F.col("pages") >= LEAST) & (F.col("pages") >= MOST * F.col("size"))
     return (counts.join(sizes, "host").where(F.col("pages") >= SHARE * F.col("size")).groupBy("host")
             .agg(F.collect_list("run").alias("neutral"), F.collect_list(F.when(most, F.col("run"))).alias("article")))
@@ -215,8 +263,10 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z][a-z0-9+.-]*://([^/?#]+)", 1), F.lit(""))
     rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("page_id"),
                         F.col(url_col).alias("url"), F.xxhash64(host).alias("host"), F.col(html_col).alias("html"))
-    parsed = checkpoint_stage(map_batches(rows, _parse, "row long, page_id long, url string, host long, content long, "
-                                                        "blocks array<string>, places array<int>"), "page-blocks")
+    path = new_run_path(pages.sparkSession, "page-blocks")
+    map_batches(rows, _parse, "row long, page_id long, url string, host long, content long, tokens long, "
+                              "blocks array<string>, places array<int>").write.option("compression", "zstd").parquet(path)
+    parsed = pages.sparkSession.read.parquet(path)
     # Written first, so that the planner knows its size and broadcasts it only if it is small.
     common = checkpoint_stage(common_runs(parsed), "common-runs")
 

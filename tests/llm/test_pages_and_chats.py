@@ -79,3 +79,35 @@ def test_long_conversations_null_fields_and_repeated_rows(spark):
     got = chats(spark, rows)
     assert [r[2] for r in got[:3000]] == ["user", "assistant"] * 1500 and len(got) == 3002
     assert chats(spark, rows[:0]) == []
+
+
+def test_an_unclosed_control_ends_at_the_next_block():
+    from tarmac.llm.page_text import page_blocks
+    assert page_blocks("<article><p>One</p><button>Like<p>Two</p><p>Three</p></article>")[0] == ["One", "Two", "Three"]
+    assert page_blocks("<p>One</p><button>Like<p>Two</p><button><div>Share</div></button><p>Three")[0] == ["One", "Two", "Three"]
+    assert page_blocks("<p>One <select><option>x</option></select></p><select><option>y")[0] == ["One"]
+
+
+def test_time_grows_with_the_length_of_odd_pages():
+    import time
+
+    from tarmac.llm.page_text import page_blocks
+    n = 1 << 20
+    for part in ("<a ", "<a \"", "<div>", "<article>", "<main>", "<button>", "<!", "<a '\"", "<script"):
+        start = time.process_time()
+        page_blocks(part * (n // len(part)))
+        assert time.process_time() - start < 5, part
+    start = time.process_time()
+    page_blocks("<div>" * 100_000 + "</section>" * 50_000)
+    assert time.process_time() - start < 5
+
+
+def test_runs_of_a_large_host_are_counted_in_slices(spark, monkeypatch):
+    import tarmac.llm.page_text as page_text
+    menu = "Home News Sport Weather Travel Money Culture Science Letters Archive"
+    pages = [(i, "http://a.example/", f"<p>{menu}</p><p>" + " ".join(f"w{i}x{j}" for j in range(40)) + "</p>") for i in range(30)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    whole = sorted(map(tuple, page_text.extract_pages(table).collect()))
+    monkeypatch.setattr(page_text, "COUNTED", 100)
+    assert sorted(map(tuple, page_text.extract_pages(table).collect())) == whole
+    assert all(text.startswith(f"w{i}x0 ") for i, _, text in whole)
