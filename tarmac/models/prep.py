@@ -167,6 +167,13 @@ def feature_names(prep: PipelineModel, numeric: Sequence[str] = NUMERIC_FEATURES
     return names
 
 
+def slot_names(prep: PipelineModel) -> list[str]:
+    """The inputs of the assembled vector, one per slot, whatever the preparation was fitted with."""
+    indexer, assembler = prep.stages[0], prep.stages[-1]
+    single = [c for c in assembler.getInputCols() if not c.endswith("__ohe")]
+    return single + [f"{col}={v}" for col, labels in zip(indexer.getInputCols(), indexer.labelsArray) for v in labels]
+
+
 # ---------------------------------------------------------------- long-form views
 
 def category_index_table(train: DataFrame, cols: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:

@@ -8,22 +8,29 @@ because every estimator iterates over them.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.models import estimators as est
-from tarmac.models.metrics import classification_summary, regression_metrics
+from tarmac.models.estimators import LABEL, TARGET
+from tarmac.models.metrics import classification_summary, regression_metrics, roc_auc
 from tarmac.models.prep import (category_index_table, feature_names, fit_prep, model_input,
-                                numeric_stats, one_hot_table, split_of, stage_table)
+                                numeric_stats, one_hot_table, slot_names, split_of, stage_table)
 from tarmac.operators import sampling
 from tarmac.plans.common import tables, with_outcomes
 from tarmac.plans.enrichment import DEPARTURE_TIMES_SQL, departure_frame
 from tarmac.presets import (CATEGORICAL_FEATURES, HISTORY_FEATURES, NUMERIC_FEATURES, SAMPLE_SEED, STAGE_CATEGORIES,
-                            STAGE_MARKS, STAGE_NUMERIC_FEATURES)
+                            STAGE_MARKS, STAGE_NUMERIC_FEATURES, TEST_YEAR, TRAIN_LAST_YEAR, VALIDATE_YEAR)
 from tarmac.sources.stages import checkpoint_stage
 
 # ---------------------------------------------------------------- splits and samples
@@ -131,7 +138,8 @@ def _scorable(df: DataFrame) -> DataFrame:
 
 def _estimator(make, prep):
     """A new estimator; the perceptron needs the length of the feature vector."""
-    return make(len(feature_names(prep))) if make is est.mlp_classifier else make()
+    perceptron = getattr(make, "func", make) is est.mlp_classifier
+    return make(len(slot_names(prep))) if perceptron else make()
 
 
 def _classify(spark: SparkSession, data_dir: str, make) -> DataFrame:
@@ -205,6 +213,8 @@ GRIDS = {
     "tree_classifier": (est.tree_classifier, {"maxDepth": [3, 5], "impurity": ["gini", "entropy"]}, "c"),
     "linear": (est.linear_regression, {"regParam": [0.0, 0.2], "elasticNetParam": [0.0, 0.8]}, "r"),
 }
+#: Models fitted at the same time.
+FITS_AT_ONCE = 4
 RESULT_SCHEMA = ("model string, params string, sampling string, split string, accuracy double, "
                  "weighted_f1 double, f1_delayed double, mae double, rmse double, r2 double")
 
@@ -217,31 +227,42 @@ def _rebalanced(train: DataFrame, mode: str) -> DataFrame:
     return train
 
 
+def in_parallel(jobs: Sequence[Callable[[], object]], at_once: int = FITS_AT_ONCE) -> list:
+    """Results of ``jobs`` in their order; several of them submit their Spark jobs at the same time.
+
+    Fits on few rows leave most of a cluster idle, so other fits fill the gaps.
+    """
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(at_once) as pool:
+        return [f.result() for f in [pool.submit(inherit(job)) for job in jobs]]
+
+
 def grid_search(train: DataFrame, validate: DataFrame, grids=GRIDS) -> list[tuple]:
     """Fit every parameter combination and score it on ``validate``; one result tuple per fit.
 
     Classifiers are tried with no rebalancing, undersampling and
     oversampling of the training rows; regressors train on scorable rows.
     """
-    results = []
+    def fit(name: str, make, kind: str, mode: str, rows: DataFrame, params: dict) -> tuple:
+        model = make(**params).fit(rows)
+        label = ",".join(f"{k}={params[k]}" for k in sorted(params))
+        if kind == "c":
+            m = classification_summary(model.transform(validate)).first()
+            return name, label, mode, "validate", m["accuracy"], m["weighted_f1"], m["f1_delayed"], None, None, None
+        m = regression_metrics(model.transform(_scorable(validate)), "DEP_DELAY_NEW").first()
+        return name, label, mode, "validate", None, None, None, m["mae"], m["rmse"], m["r2"]
+
+    train.cache()
+    sets = {mode: _rebalanced(train, mode).cache() for mode in ("none", "under", "over")}
+    minutes, jobs = _scorable(train), []
     for name, (make, grid, kind) in grids.items():
-        keys = sorted(grid)
-        modes = ["none", "under", "over"] if kind == "c" else ["none"]
-        for mode in modes:
-            rows = _rebalanced(train, mode) if kind == "c" else _scorable(train)
-            rows = rows.cache()
-            for values in product(*[grid[k] for k in keys]):
-                params = dict(zip(keys, values))
-                model = make(**params).fit(rows)
-                label = ",".join(f"{k}={params[k]}" for k in keys)
-                if kind == "c":
-                    m = classification_summary(model.transform(validate)).first()
-                    results.append((name, label, mode, "validate", m["accuracy"], m["weighted_f1"],
-                                    m["f1_delayed"], None, None, None))
-                else:
-                    m = regression_metrics(model.transform(_scorable(validate)), "DEP_DELAY_NEW").first()
-                    results.append((name, label, mode, "validate", None, None, None, m["mae"], m["rmse"], m["r2"]))
-            rows.unpersist()
+        for mode in sets if kind == "c" else ["none"]:
+            for values in product(*[grid[k] for k in sorted(grid)]):
+                jobs.append(partial(fit, name, make, kind, mode, sets[mode] if kind == "c" else minutes,
+                                    dict(zip(sorted(grid), values))))
+    results = in_parallel(jobs)
+    for rows in (*sets.values(), train):
+        rows.unpersist()
     return results
 
 
@@ -254,39 +275,71 @@ def model_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
-def cross_validate(base: DataFrame, make, minutes: bool = False, mode: str = "none", k: int = 5) -> list[tuple]:
-    """Validate any estimator over consecutive time blocks; the best fold's model scores the test year.
-
-    Each fold fits its own preparation and model on its earlier 70% and
-    scores its later 30%, so no fold trains on rows after its validation rows.
-    ``minutes`` says that ``make`` gives a regressor of delay minutes; a classifier's training
-    rows are rebalanced by ``mode`` ('none', 'under' or 'over'). Returns (fold, n_scored,
-    metrics) for folds 1 to ``k`` and the test year as fold 0. The best fold has the highest
-    weighted F1 or the lowest mean absolute error, and the lowest number among equals.
+@dataclass(frozen=True)
+class Candidate:
+    """A model to compare: how to make it, whether it predicts minutes, and how its training rows are rebalanced."""
+
+    make: Callable
+    minutes: bool = False
+    sampling: str = "none"
+
+
+def score(model, rows: DataFrame, minutes: bool) -> dict:
+    """Number of scored rows and the metrics that apply to the kind of model."""
+    pred = model.transform(_scorable(rows) if minutes else rows)
+    if minutes:
+        return regression_metrics(pred, TARGET).first().asDict()
+    chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    pred = pred.select(LABEL, "prediction", chance.alias("p_delayed")).cache()
+    found = {"n": pred.count()} | classification_summary(pred).first().asDict()
+    found["auc"] = roc_auc(pred.withColumn("delayed", F.col(LABEL) == 1), "p_delayed", "delayed").first()["auc"]
+    pred.unpersist()
+    return found
+
+
+def compare_over_blocks(train: DataFrame, test: DataFrame, candidates: Sequence[Candidate],
+                        prepare: Callable[[DataFrame], PipelineModel] = fit_prep, k: int = 5) -> list[list[tuple[int, dict]]]:
+    """Validate every candidate over the same consecutive time blocks, then score its best model on ``test``.
+
+    Each fold fits its preparation once, on its earlier 70 %, and writes its prepared rows; all
+    candidates are fitted on them side by side and score the later 30 %, so nothing trains on rows
+    after its validation rows. Returns per candidate (fold, metrics) for folds 1 to ``k`` and the
+    test rows as fold 0. The best fold has the highest weighted F1 or the lowest mean absolute
+    error, and the lowest number among equals.
     """
-    def score(prep, model, rows: DataFrame) -> tuple:
-        pred = model.transform(prep.transform(_scorable(rows) if minutes else rows))
-        found = regression_metrics(pred, "DEP_DELAY_NEW") if minutes else classification_summary(pred)
-        return pred.count(), found.first().asDict()
-
-    folds = checkpoint_stage(sampling.blocked_folds(base.where(F.col("split") == "train"), "dep_utc", k),
-                             "blocked_folds")
-    results, fitted = [], {}
+    columns = ["flight_id", LABEL, "is_cancelled", TARGET, "features"]
+    folds = checkpoint_stage(sampling.blocked_folds(train, "dep_utc", k), "blocked_folds")
+    preps, results, models = {}, [[] for _ in candidates], {}
+
+    def fit_and_score(i: int, fold: int, rows: DataFrame) -> dict:
+        c, known = candidates[i], rows.where(F.col("role") == "train")
+        known = _scorable(known) if c.minutes else _rebalanced(known, c.sampling)
+        models[i, fold] = _estimator(c.make, preps[fold]).fit(known)
+        return score(models[i, fold], rows.where(F.col("role") == "validate"), c.minutes)
+
     for fold in range(1, k + 1):
         part = folds.where(F.col("fold") == fold)
-        train = part.where(F.col("role") == "train")
-        train = _scorable(train) if minutes else train
-        prep = fit_prep(train)
-        model = _estimator(make, prep).fit(prep.transform(train if minutes else _rebalanced(train, mode)))
-        results.append((fold, *score(prep, model, part.where(F.col("role") == "validate"))))
-        fitted[fold] = (prep, model)
-
-    def loss(result: tuple) -> tuple:
-        value = result[2]["mae" if minutes else "weighted_f1"]
+        preps[fold] = prepare(part.where(F.col("role") == "train"))
+        ready = checkpoint_stage(preps[fold].transform(part).select("role", *columns), "prepared_fold", partition_by=["role"])
+        found = in_parallel([partial(fit_and_score, i, fold, ready) for i in range(len(candidates))])
+        for i, metrics in enumerate(found):
+            results[i].append((fold, metrics))
+
+    def loss(minutes: bool, result: tuple[int, dict]) -> tuple:
+        value = result[1]["mae" if minutes else "weighted_f1"]
         return value is None, (value or 0.0) * (1 if minutes else -1), result[0]
 
-    best = min(results, key=loss)[0]
-    return [*results, (0, *score(*fitted[best], base.where(F.col("split") == "test")))]
+    best = [min(found, key=partial(loss, c.minutes))[0] for c, found in zip(candidates, results)]
+    ready = {fold: checkpoint_stage(preps[fold].transform(test).select(*columns), "prepared_test") for fold in set(best)}
+    final = in_parallel([partial(score, models[i, fold], ready[fold], c.minutes) for i, (c, fold) in enumerate(zip(candidates, best))])
+    return [[*found, (0, metrics)] for found, metrics in zip(results, final)]
+
+
+def cross_validate(base: DataFrame, make, minutes: bool = False, mode: str = "none", k: int = 5) -> list[tuple]:
+    """:func:`compare_over_blocks` for one model over the training years, as (fold, n_scored, metrics)."""
+    (found,) = compare_over_blocks(base.where(F.col("split") == "train"), base.where(F.col("split") == "test"),
+                                   [Candidate(make, minutes, mode)], k=k)
+    return [(fold, m["n"], m) for fold, m in found]
 
 
 def blocked_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -296,6 +349,106 @@ def blocked_cross_validation(spark: SparkSession, data_dir: str, k: int = 5) ->
                                  "fold int, n_scored bigint, accuracy double, weighted_f1 double")
 
 
+ANALYSIS_CATEGORIES = [*STAGE_CATEGORIES, "holiday_in2DayRange"]
+#: Weather inputs that others stand in for, as they are strongly correlated with them.
+DUPLICATE_MEASUREMENTS = ["HourlyStationPressure", "HourlyDewPointTemperature", "HourlyWetBulbTemperature",
+                          "HourlyPressureChange", "HourlyWindGustSpeed"]
+REDUCED_NUMERIC_FEATURES = [c for c in STAGE_NUMERIC_FEATURES if c.partition("_")[2] not in DUPLICATE_MEASUREMENTS]
+
+_LOGISTIC = partial(est.logistic_regression, regParam=0.2, elasticNetParam=0.0)
+_LINEAR = partial(est.linear_regression, maxIter=20)
+FINALISTS = {
+    ("logistic", "none"): Candidate(_LOGISTIC),
+    **{("tree", mode): Candidate(est.tree_classifier, sampling=mode) for mode in ("none", "under", "over")},
+    ("forest", "none"): Candidate(partial(est.forest_classifier, impurity="entropy")),
+    ("perceptron", "none"): Candidate(partial(est.mlp_classifier, maxIter=5)),
+    ("linear", "none"): Candidate(_LINEAR, minutes=True),
+}
+
+
+def analysis_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights that took place, with all inputs of the modelling stage, written by year."""
+    table = stage_table(*tables(spark, data_dir, "flights", "airports", "stations", "zones", "weather"))
+    stage = checkpoint_stage(table.where("is_cancelled = 0").withColumn("flight_year", F.col("YEAR")), "analysis_flights",
+                             partition_by=["flight_year"])
+    return stage.select(*table.columns, "flight_year")
+
+
+def prepare_analysis(train: DataFrame, numeric: Sequence[str] = STAGE_NUMERIC_FEATURES) -> PipelineModel:
+    """Preparation of all categories and the ``numeric`` inputs, with the aircraft's history."""
+    return fit_prep(train, numeric, ANALYSIS_CATEGORIES)
+
+
+def final_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five kinds of model cross-validated over time blocks up to 2020; the best of each scores 2021.
+
+    The tree is also trained on undersampled and oversampled rows, as few flights are delayed.
+    """
+    flights = analysis_flights(spark, data_dir)
+    results = compare_over_blocks(flights.where(F.col("flight_year") < TEST_YEAR), flights.where(F.col("flight_year") == TEST_YEAR),
+                                  list(FINALISTS.values()), prepare_analysis)
+    measures = ["accuracy", "weighted_f1", "f1_delayed", "auc", "mae", "rmse", "r2"]
+    rows = [(*name, fold, m["n"], *[m.get(c) for c in measures])
+            for name, found in zip(FINALISTS, results) for fold, m in found]
+    return spark.createDataFrame(rows, "model string, sampling string, fold int, n_scored bigint, "
+                                 + ", ".join(f"{c} double" for c in measures))
+
+
+def reduced_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logistic and the linear model do as well without weather inputs that duplicate others.
+
+    Both are fitted on flights up to 2019 and score those of 2020.
+    """
+    flights = analysis_flights(spark, data_dir)
+    train, later = flights.where(F.col("flight_year") <= TRAIN_LAST_YEAR), flights.where(F.col("flight_year") == VALIDATE_YEAR)
+    jobs, names = [], []
+
+    def fit_and_score(make, minutes: bool, known: DataFrame, unseen: DataFrame) -> dict:
+        return score(make().fit(_scorable(known) if minutes else known), unseen, minutes)
+
+    for feature_set, numeric in (("full", STAGE_NUMERIC_FEATURES), ("reduced", REDUCED_NUMERIC_FEATURES)):
+        prep = prepare_analysis(train, numeric)
+        known, unseen = (checkpoint_stage(prep.transform(rows).select(LABEL, "is_cancelled", TARGET, "features"), "prepared_set")
+                         for rows in (train, later))
+        for model, make, minutes in (("logistic", _LOGISTIC, False), ("linear", _LINEAR, True)):
+            names.append((model, feature_set, len(numeric) + len(HISTORY_FEATURES)))
+            jobs.append(partial(fit_and_score, make, minutes, known, unseen))
+    measures = ["accuracy", "weighted_f1", "auc", "mae", "rmse"]
+    rows = [(*name, m["n"], *[m.get(c) for c in measures]) for name, m in zip(names, in_parallel(jobs))]
+    return spark.createDataFrame(rows, "model string, feature_set string, n_numeric int, n_scored bigint, "
+                                 + ", ".join(f"{c} double" for c in measures))
+
+
+def delay_alert_cutoffs(spark: SparkSession, data_dir: str, step: int = 5) -> DataFrame:
+    """From which delay probability to alert airport staff, as the classifier itself announces few delays.
+
+    Counts alerts and hits per split at every cutoff; the one with the best F1 on validation
+    flights is marked as chosen. One group-by over probability steps gives the counts of all
+    cutoffs, as a flight is alerted at every cutoff up to its own step.
+    """
+    _, data = prepared_table(spark, data_dir)
+    model = est.tree_classifier().fit(data.where(F.col("split") == "train"))
+    chance = vector_to_array("probability")[1]
+    reached = F.aggregate(F.array(*[F.lit(c) for c in range(step, 100, step)]), F.lit(0),
+                          lambda n, c: n + (chance >= c / F.lit(100.0)).cast("int"))
+    steps = (model.transform(data.where(F.col("split").isin("validate", "test"))).groupBy("split", reached.alias("reached"))
+             .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col(LABEL) == 1).alias("delayed")).collect())
+    rows = []
+    for split in ("validate", "test"):
+        own = [r for r in steps if r["split"] == split]
+        n, delayed = sum(r["flights"] for r in own), sum(r["delayed"] for r in own)
+        for place, cutoff in enumerate(range(step, 100, step), 1):
+            alerts = sum(r["flights"] for r in own if r["reached"] >= place)
+            hits = sum(r["delayed"] for r in own if r["reached"] >= place)
+            f1 = 2 * hits / (alerts + delayed) if alerts + delayed else None
+            rows.append((split, cutoff, n, delayed, alerts, hits, hits / alerts if alerts else None,
+                         hits / delayed if delayed else None, f1))
+    best = min((r for r in rows if r[0] == "validate"), key=lambda r: (-(r[8] or 0.0), r[1]))[1]
+    return spark.createDataFrame([(*r, r[1] == best) for r in rows],
+                                 "split string, cutoff_pct int, n_scored bigint, n_delayed bigint, n_alerts bigint, n_hits bigint, "
+                                 "precision double, recall double, f1 double, chosen boolean")
+
+
 def stacked_delay_model(spark: SparkSession, data_dir: str, first_stage_last_year: int = 2018) -> DataFrame:
     """Tree classifier on earlier training years feeding its predicted label to the delay regressor.
 
