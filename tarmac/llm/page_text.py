@@ -203,31 +203,45 @@ def _parse(batches: Iterator[pa.RecordBatch]):
 
 
 def pack_runs(pages: DataFrame, slices: dict[int, int]) -> DataFrame:
-    """The distinct runs of each page, packed into one ``runs`` per ``host`` and ``slice`` of its hashes.
+    """The distinct runs of all pages, packed by ``host`` and ``slice`` of their hashes.
 
-    ``slices`` says into how many slices a host's runs are cut, if more than one.
+    ``slices`` says into how many slices a host's runs are cut, if more than one. ``contents``
+    and ``sizes`` tell which text the ``runs`` come from; each text is packed once per task.
     """
     def pack(batches: Iterator[pa.RecordBatch]):
-        held: dict[int, list[np.ndarray]] = {}
+        held: dict[int, dict[int, np.ndarray]] = {}
+        size = 0
         for last, batch in itertools.chain(((False, b) for b in batches), [(True, None)]):
             if batch is not None:
-                for host, blocks in zip(batch["host"].to_pylist(), batch["blocks"].to_pylist()):
-                    held.setdefault(host, []).append(np.unique(token_runs(block_tokens(blocks)[0])))
-            if last or sum(len(runs) for found in held.values() for runs in found) > COUNTED:
+                for host, content, blocks in zip(*(batch[c] for c in ("host", "content", "blocks"))):
+                    found, content = held.setdefault(host.as_py(), {}), content.as_py()
+                    if content not in found:
+                        found[content] = np.unique(token_runs(block_tokens(blocks.as_py())[0]))
+                        size += len(found[content])
+            if last or size > COUNTED:
                 for host, found in held.items():
-                    runs, parts = np.sort(np.concatenate(found)), slices.get(host, 1)
-                    edges = np.searchsorted(runs, [(i << 8 * RUN_BYTES) // parts for i in range(parts + 1)])
-                    octets = runs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES]
-                    yield {"host": [host] * parts, "slice": range(parts),
-                           "runs": [octets[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]}
-                held = {}
+                    parts = slices.get(host, 1)
+                    edges = np.array([(i << 8 * RUN_BYTES) // parts for i in range(parts + 1)])
+                    cuts = np.array([np.searchsorted(runs, edges) for runs in found.values()])
+                    contents = np.array(list(found), dtype=np.int64).tobytes()
+                    for i in range(parts):
+                        runs = np.concatenate([r[a:b] for r, a, b in zip(found.values(), cuts[:, i], cuts[:, i + 1])])
+                        octets = runs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES]
+                        yield {"host": [host], "slice": [i], "contents": [contents], "runs": [octets.tobytes()],
+                               "sizes": [np.diff(cuts[:, i:i + 2]).astype(np.int32).tobytes()]}
+                held, size = {}, 0
 
-    return map_batches(pages.select("host", "blocks"), pack, "host long, slice long, runs binary")
+    return map_batches(pages.select("host", "content", "blocks"), pack,
+                       "host long, slice long, contents binary, sizes binary, runs binary")
 
 
 def count_packed(group: pa.Table) -> pa.Table:
-    """Runs of one host's slice that stand on ``FEW`` pages or more, with their number of pages."""
-    packed = np.frombuffer(b"".join(group["runs"].to_pylist()), np.uint8).reshape(-1, RUN_BYTES)
+    """Runs of one host's slice that stand in ``FEW`` different texts or more, with their number of texts."""
+    contents, sizes, packed = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (
+        ("contents", np.int64), ("sizes", np.int32), ("runs", np.uint8)))
+    new = np.zeros(len(contents), dtype=bool)
+    new[np.unique(contents, return_index=True)[1]] = True
+    packed = packed.reshape(-1, RUN_BYTES)[np.repeat(new, sizes)]
     octets = np.zeros((len(packed), 8), np.uint8)
     octets[:, :RUN_BYTES] = packed
     runs, pages = np.unique(octets.view("<i8").ravel(), return_counts=True)
@@ -238,16 +252,14 @@ def count_packed(group: pa.Table) -> pa.Table:
 def common_runs(parsed: DataFrame) -> DataFrame:
     """Per ``host`` the runs that are boilerplate outside articles (``neutral``) and in them (``article``).
 
-    Of pages with the same text only the first counts, so copies don't make it boilerplate.
+    Pages with the same text count once, so copies don't make it boilerplate.
     """
-    contents = parsed.groupBy("host", "content").agg(F.min("row").alias("first"), F.count("*").alias("copies"), F.max("tokens").alias("tokens"))
-    contents = checkpoint_stage(contents, "page-contents")
-    copied = contents.where("copies > 1").select("host", "content", "first")
-    different = parsed.join(copied, ["host", "content"], "left").where("first IS NULL OR first = row")
-    sizes = contents.groupBy("host").agg(F.count("*").alias("size"), F.sum("tokens").alias("tokens"))
+    sizes = (parsed.groupBy("host", "content").agg(F.max("tokens").alias("tokens"), F.count("*").alias("copies"))
+             .groupBy("host").agg(F.count("*").alias("size"), F.sum(F.col("tokens") * F.col("copies")).alias("tokens")))
+    sizes = checkpoint_stage(sizes, "host-sizes")
     # At most one host for every COUNTED tokens of the table.
     slices = {r.host: -(-r.tokens // COUNTED) for r in sizes.where(F.col("tokens") > COUNTED).collect()}
-    counts = pack_runs(different, slices).groupBy("host", "slice").applyInArrow(count_packed, "host long, run long, pages long")
+    counts = pack_runs(parsed, slices).groupBy("host", "slice").applyInArrow(count_packed, "host long, run long, pages long")
     most = (F.col("pages") >= LEAST) & (F.col("pages") >= MOST * F.col("size"))
     return (counts.join(sizes, "host").where(F.col("pages") >= SHARE * F.col("size")).groupBy("host")
             .agg(F.collect_list("run").alias("neutral"), F.collect_list(F.when(most, F.col("run"))).alias("article")))
