@@ -65,7 +65,7 @@ def keep_one_of_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_c
     """Rows of ``docs`` without those similar to a row of smaller id (see ``similar_components``)."""
     groups = similar_components(docs, width, percent, id_col, text_col)
     extra = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(extra, id_col, "left_anti").select(docs.columns)
+    return docs.join(extra.hint("merge"), id_col, "left_anti").select(docs.columns)
 
 
 def _profiler(width: int):

@@ -197,4 +197,4 @@ def mix_documents(docs: DataFrame, labels: DataFrame, target: dict[str, float],
     draw = F.pmod(F.xxhash64(id_col, F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
     # Rates a little under one only reflect the tolerance of the fit.
     left_out = rates.where((F.col("rate") < 1 - 10 * CLOSE) & (draw >= F.col("rate"))).select(id_col)
-    return docs.join(left_out, id_col, "left_anti").select(docs.columns)
+    return docs.join(left_out.hint("merge"), id_col, "left_anti").select(docs.columns)
