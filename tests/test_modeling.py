@@ -218,3 +218,23 @@ def test_cross_validation_of_other_models(spark, small_dir):
         results = modeling.cross_validate(base, make, minutes, mode, k=2)
         assert [r[0] for r in results] == [1, 2, 0]
         assert all(n > 0 and m[metric] >= 0 for _, n, m in results)
+
+
+def test_alert_cutoffs_fall_and_choose_one(spark, small_dir):
+    rows = modeling.delay_alert_cutoffs(spark, small_dir).collect()
+    assert len(rows) == 38
+    for split in ("validate", "test"):
+        own = sorted((r for r in rows if r["split"] == split), key=lambda r: r["cutoff_pct"])
+        for count in ("n_alerts", "n_hits"):
+            assert [r[count] for r in own] == sorted((r[count] for r in own), reverse=True)
+        assert sum(r["chosen"] for r in own) == 1
+    assert len({r["cutoff_pct"] for r in rows if r["chosen"]}) == 1
+
+
+def test_reduced_features_score_the_same_flights(spark, small_dir):
+    rows = {(r["model"], r["feature_set"]): r for r in modeling.reduced_feature_comparison(spark, small_dir).collect()}
+    assert len(rows) == 4
+    for model, filled, empty in (("logistic", "accuracy", "mae"), ("linear", "mae", "auc")):
+        full, reduced = rows[model, "full"], rows[model, "reduced"]
+        assert (full["n_numeric"], reduced["n_numeric"]) == (46, 36) and full["n_scored"] == reduced["n_scored"] > 0
+        assert full[filled] is not None and reduced[empty] is None
