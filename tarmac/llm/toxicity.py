@@ -26,8 +26,8 @@ WORDS, INPUTS = 1 << 18, 256
 LEAST_TEXTS, ERRORS = 3, 5.0
 #: Rows fitted on at most: confirmed toxic texts, and texts of any kind, the first by a hash of their id.
 TOXIC_ROWS, OTHER_ROWS = 20_000, 40_000
-#: Classifiers whose scores are averaged, passes, rows per step, learning rate and weight decay.
-CLASSIFIERS, PASSES, BATCH, RATE, DECAY = 5, 40, 2048, 0.05, 1e-4
+#: Classifiers whose scores are averaged, passes and steps at least, rows per step, learning rate and weight decay.
+CLASSIFIERS, PASSES, STEPS, BATCH, RATE, DECAY = 5, 40, 600, 2048, 0.05, 1e-4
 
 #: Letters and all bytes beyond ASCII make up words.
 _LETTER = (FOLD >= 97) & (FOLD <= 122) | (np.arange(256) >= 128)
@@ -71,8 +71,10 @@ def fit_classifier(toxic: np.ndarray, every: np.ndarray, prior: float, seed: int
     weights[-1] = np.log(prior / (1 - prior))
     mean, square, step, late = np.zeros_like(weights), np.zeros_like(weights), 0, []
     ones = [np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float32) for rows in (toxic, every)]
-    for turn in range(PASSES):
-        for part in np.array_split(rng.permutation(len(every)), -(-len(every) // BATCH)):
+    parts = -(-len(every) // BATCH)
+    passes = max(PASSES, -(-STEPS // parts))
+    for turn in range(passes):
+        for part in np.array_split(rng.permutation(len(every)), parts):
             known, unknown = ones[0][rng.integers(len(toxic), size=min(len(toxic), BATCH))], ones[1][part]
             as_known, as_unknown = known @ weights, unknown @ weights
             # Mean slopes of log(1 + exp(-z)) for toxic and of log(1 + exp(z)) for harmless.
@@ -86,7 +88,7 @@ def fit_classifier(toxic: np.ndarray, every: np.ndarray, prior: float, seed: int
             step += 1
             mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope * slope
             weights = weights - RATE * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-        if 2 * turn >= PASSES:
+        if 2 * turn >= passes:
             late.append(weights)
     weights = np.mean(late, axis=0)  # steps of a fixed length wander about the optimum
     return weights[:-1], float(weights[-1])
