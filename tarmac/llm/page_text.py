@@ -1,7 +1,8 @@
-"""Main text of web pages, with counts of repeated runs per host to find its templates.
+"""Main text of web pages, with a suffix array per host to find its templates.
 
-Pages are cut into blocks of text. For every run of tokens the different pages of the whole
-host that it stands on are counted. Runs of unlabelled text outside an article that a real
+Pages are cut into blocks of text. The token streams of a host's pages are put in a row and
+their suffixes sorted, which brings repeated runs together; the different pages of the whole
+host that each one stands on are counted. Runs of unlabelled text outside an article that a real
 share of the pages repeats, or that stand in the articles of most pages, are boilerplate and
 go; other runs stay. Text in elements that say what they are (menus, footers, adverts,
 comments, ...) always goes.
@@ -32,8 +33,10 @@ RUN = 8
 MOST, LEAST = 0.5, 8
 SHARE, FEW = 0.2, 4
 
-#: Bytes of a run's hash, and runs of one host that a task counts at once.
-RUN_BYTES, COUNTED = 5, 4_000_000
+#: Tokens that a suffix array holds, and texts that it holds at least if its host has more of them.
+CHUNK, CHUNK_PAGES = 2_000_000, 50
+#: Bytes of text that are packed together.
+PACKED = 16_000_000
 
 ARTICLE, NEUTRAL, LABELLED = 2, 1, 0
 #: Comments, elements without text of the article, and tags. Controls that are never closed end at the next
@@ -161,11 +164,11 @@ def block_tokens(blocks: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def token_runs(tokens: np.ndarray) -> np.ndarray:
-    """Hash (``RUN_BYTES`` long) of the run of ``RUN`` tokens that begins at each token."""
+    """Hash of the run of ``RUN`` tokens that begins at each token."""
     runs = np.zeros(max(len(tokens) - RUN + 1, 0), dtype=np.uint64)
     for j in range(RUN):
         runs += tokens[j:j + len(runs)] * _FACTORS[j]
-    return (mix(runs) >> np.uint64(64 - 8 * RUN_BYTES)).view(np.int64)
+    return mix(runs).view(np.int64)
 
 
 def main_text(blocks: list[str], places: list[int], common: dict[int, np.ndarray]) -> str:
@@ -202,66 +205,129 @@ def _parse(batches: Iterator[pa.RecordBatch]):
         yield {name: batch[name] for name in ("row", "page_id", "url", "host")} | found
 
 
-def pack_runs(pages: DataFrame, slices: dict[int, int]) -> DataFrame:
-    """The distinct runs of all pages, packed by ``host`` and ``slice`` of their hashes.
+def pack_texts(pages: DataFrame, chunks: dict[int, int]) -> DataFrame:
+    """The different texts of all pages, packed by ``host`` and ``chunk``.
 
-    ``slices`` says into how many slices a host's runs are cut, if more than one. ``contents``
-    and ``sizes`` tell which text the ``runs`` come from; each text is packed once per task.
+    ``chunks`` says into how many chunks a host's texts are dealt, if more than one. Copies fall
+    into the same chunk, and each text is packed once per task.
     """
     def pack(batches: Iterator[pa.RecordBatch]):
-        held: dict[int, dict[int, np.ndarray]] = {}
+        seen: set[tuple[int, int]] = set()
+        held: dict[tuple[int, int], list[tuple[int, bytes]]] = {}
         size = 0
         for last, batch in itertools.chain(((False, b) for b in batches), [(True, None)]):
             if batch is not None:
                 for host, content, blocks in zip(*(batch[c] for c in ("host", "content", "blocks"))):
-                    found, content = held.setdefault(host.as_py(), {}), content.as_py()
-                    if content not in found:
-                        found[content] = np.unique(token_runs(block_tokens(blocks.as_py())[0]))
-                        size += len(found[content])
-            if last or size > COUNTED:
-                for host, found in held.items():
-                    parts = slices.get(host, 1)
-                    edges = np.array([(i << 8 * RUN_BYTES) // parts for i in range(parts + 1)])
-                    cuts = np.array([np.searchsorted(runs, edges) for runs in found.values()])
-                    contents = np.array(list(found), dtype=np.int64).tobytes()
-                    for i in range(parts):
-                        runs = np.concatenate([r[a:b] for r, a, b in zip(found.values(), cuts[:, i], cuts[:, i + 1])])
-                        octets = runs.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES]
-                        yield {"host": [host], "slice": [i], "contents": [contents], "runs": [octets.tobytes()],
-                               "sizes": [np.diff(cuts[:, i:i + 2]).astype(np.int32).tobytes()]}
+                    key = host.as_py(), content.as_py()
+                    if key not in seen:
+                        seen.add(key)
+                        text = " ".join(blocks.as_py()).encode()
+                        held.setdefault((key[0], key[1] % chunks.get(key[0], 1)), []).append((key[1], text))
+                        size += len(text)
+            if last or size > PACKED:
+                for (host, chunk), texts in held.items():
+                    octets = b"".join(text for _, text in texts)
+                    yield {"host": [host], "chunk": [chunk], "octets": [len(octets)],
+                           "contents": [np.array([content for content, _ in texts], np.int64).tobytes()],
+                           "ends": [np.cumsum([len(text) for _, text in texts], dtype=np.int64).tobytes()],
+                           "texts": [pa.compress(octets, "zstd", asbytes=True)]}
                 held, size = {}, 0
 
     return map_batches(pages.select("host", "content", "blocks"), pack,
-                       "host long, slice long, contents binary, sizes binary, runs binary")
+                       "host long, chunk long, octets long, contents binary, ends binary, texts binary")
 
 
-def count_packed(group: pa.Table) -> pa.Table:
-    """Runs of one host's slice that stand in ``FEW`` different texts or more, with their number of texts."""
-    contents, sizes, packed = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (
-        ("contents", np.int64), ("sizes", np.int32), ("runs", np.uint8)))
-    new = np.zeros(len(contents), dtype=bool)
-    new[np.unique(contents, return_index=True)[1]] = True
-    packed = packed.reshape(-1, RUN_BYTES)[np.repeat(new, sizes)]
-    octets = np.zeros((len(packed), 8), np.uint8)
-    octets[:, :RUN_BYTES] = packed
-    runs, pages = np.unique(octets.view("<i8").ravel(), return_counts=True)
-    runs, pages = runs[pages >= FEW], pages[pages >= FEW]
-    return pa.table({"host": np.full(len(runs), group["host"][0].as_py()), "run": runs, "pages": pages})
+def repeated_runs(tokens: np.ndarray, pages: np.ndarray, least: float) -> np.ndarray:
+    """First positions of the runs of ``RUN`` tokens that stand on ``least`` different pages or more.
+
+    ``tokens`` are those of all pages in a row and ``pages`` tells whose they are, in ascending order.
+    All suffixes are sorted by their first ``RUN`` tokens, twice as deep in each step, so that equal
+    runs are neighbours. A longer repeated passage is a chain of such runs.
+    """
+    if len(tokens) < RUN:
+        return np.zeros(0, np.int64)
+    ranks, depth = np.unique(tokens, return_inverse=True)[1], 1
+    while depth < RUN:
+        pairs = ranks[:-depth] * (int(ranks.max()) + 1) + ranks[depth:]
+        ranks, depth = np.unique(pairs, return_inverse=True)[1], 2 * depth
+    inside = np.flatnonzero(pages[:len(ranks)] == pages[RUN - 1:])
+    suffixes = inside[np.argsort(ranks[inside], kind="stable")]
+    if not len(suffixes):
+        return suffixes
+    run, page = ranks[suffixes], pages[suffixes]
+    first = np.concatenate([[True], run[1:] != run[:-1]])
+    starts = np.flatnonzero(first)
+    different = np.add.reduceat(first | np.concatenate([[True], page[1:] != page[:-1]]), starts, dtype=np.int64)
+    return suffixes[starts[different >= least]]
+
+
+def _search_chunks(chunks: dict[int, int]):
+    """Runs that a share of the texts of one chunk repeat; the rows of a chunk arrive one after the other."""
+    def search(host: int, texts: dict[int, bytes]):
+        tokens, sizes = block_tokens([text.decode() for text in texts.values()])
+        # The slack keeps runs that stand on exactly this share. A host in one piece has no more pages elsewhere.
+        least = max(SHARE * len(texts) - 1e-6, 1 if host in chunks else FEW)
+        starts = repeated_runs(tokens, np.repeat(np.arange(len(texts)), sizes), least)
+        found = np.unique(token_runs(tokens)[starts])
+        return {"host": np.full(len(found), host), "run": found}
+
+    def work(batches: Iterator[pa.RecordBatch]):
+        current, texts = None, {}
+        for batch in batches:
+            for host, chunk, contents, ends, packed, size in zip(*(batch[c].to_pylist() for c in (
+                    "host", "chunk", "contents", "ends", "texts", "octets"))):
+                if (host, chunk) != current:
+                    if texts:
+                        yield search(current[0], texts)
+                    current, texts = (host, chunk), {}
+                octets, start = pa.decompress(packed, size, "zstd", asbytes=True), 0
+                for content, end in zip(np.frombuffer(contents, np.int64).tolist(), np.frombuffer(ends, np.int64).tolist()):
+                    texts.setdefault(content, octets[start:end])
+                    start = end
+        if texts:
+            yield search(current[0], texts)
+    return work
+
+
+def _runs_found(batches: Iterator[pa.RecordBatch]):
+    """Which of its host's ``candidates`` stand on each page; equal pages of a task only once."""
+    seen: set[tuple[int, int]] = set()
+    for batch in batches:
+        found = {"host": [], "content": [], "runs": []}
+        for host, content, blocks, candidates in zip(*(batch[c] for c in ("host", "content", "blocks", "candidates"))):
+            key = host.as_py(), content.as_py()
+            if key in seen:
+                continue
+            seen.add(key)
+            runs = token_runs(block_tokens(blocks.as_py())[0])
+            found["host"].append(key[0])
+            found["content"].append(key[1])
+            found["runs"].append(np.unique(runs[np.isin(runs, candidates.values.to_numpy())]))
+        yield found
 
 
 def common_runs(parsed: DataFrame) -> DataFrame:
     """Per ``host`` the runs that are boilerplate outside articles (``neutral``) and in them (``article``).
 
-    Pages with the same text count once, so copies don't make it boilerplate.
+    A large host is searched in chunks. What stands on a share of all its texts stands on that
+    share of at least one chunk, so no run is missed; all that are found are then counted over
+    the whole host. Pages with the same text count once, so copies don't make it boilerplate.
     """
-    sizes = (parsed.groupBy("host", "content").agg(F.max("tokens").alias("tokens"), F.count("*").alias("copies"))
-             .groupBy("host").agg(F.count("*").alias("size"), F.sum(F.col("tokens") * F.col("copies")).alias("tokens")))
+    sizes = (parsed.groupBy("host", "content").agg(F.max("tokens").alias("tokens"))
+             .groupBy("host").agg(F.count("*").alias("size"), F.sum("tokens").alias("tokens")))
     sizes = checkpoint_stage(sizes, "host-sizes")
-    # At most one host for every COUNTED tokens of the table.
-    slices = {r.host: -(-r.tokens // COUNTED) for r in sizes.where(F.col("tokens") > COUNTED).collect()}
-    counts = pack_runs(parsed, slices).groupBy("host", "slice").applyInArrow(count_packed, "host long, run long, pages long")
+    # At most one host for every CHUNK tokens of the table.
+    large = sizes.where((F.col("tokens") > CHUNK) & (F.col("size") >= 2 * CHUNK_PAGES)).collect()
+    chunks = {r.host: min(-(-r.tokens // CHUNK), r.size // CHUNK_PAGES) for r in large}
+    texts = pack_texts(parsed, chunks).repartition("host", "chunk").sortWithinPartitions("host", "chunk")
+    candidates = checkpoint_stage(map_batches(texts, _search_chunks(chunks), "host long, run long")
+                                  .groupBy("host").agg(F.collect_set("run").alias("candidates")), "repeated-runs")
+    found = map_batches(parsed.join(candidates, "host").select("host", "content", "blocks", "candidates"), _runs_found,
+                        "host long, content long, runs array<long>")
+    counts = (found.where(F.size("runs") > 0).dropDuplicates(["host", "content"])
+              .select("host", F.explode("runs").alias("run")).groupBy("host", "run").agg(F.count("*").alias("pages")))
     most = (F.col("pages") >= LEAST) & (F.col("pages") >= MOST * F.col("size"))
-    return (counts.join(sizes, "host").where(F.col("pages") >= SHARE * F.col("size")).groupBy("host")
+    return (counts.join(sizes, "host").where((F.col("pages") >= FEW) & (F.col("pages") >= SHARE * F.col("size"))).groupBy("host")
             .agg(F.collect_list("run").alias("neutral"), F.collect_list(F.when(most, F.col("run"))).alias("article")))
 
 
@@ -269,7 +335,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     """``page_id``, ``url`` and main ``text`` of every page.
 
     A NULL or blank page has an empty text. Each page is compared with all pages of its
-    host, through counts that are added up before they are shuffled. Pages without a url are
+    host. Pages without a url are
     compared with each other.
     """
     host = F.coalesce(F.regexp_extract(F.lower(url_col), r"^[a-z][a-z0-9+.-]*://([^/?#]+)", 1), F.lit(""))

@@ -102,12 +102,41 @@ def test_time_grows_with_the_length_of_odd_pages():
     assert time.process_time() - start < 5
 
 
-def test_runs_of_a_large_host_are_counted_in_slices(spark, monkeypatch):
+def test_a_large_host_is_searched_in_chunks(spark, monkeypatch):
     import tarmac.llm.page_text as page_text
     menu = "Home News Sport Weather Travel Money Culture Science Letters Archive"
     pages = [(i, "http://a.example/", f"<p>{menu}</p><p>" + " ".join(f"w{i}x{j}" for j in range(40)) + "</p>") for i in range(30)]
+    pages += [(30 + i, *pages[0][1:]) for i in range(20)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
     whole = sorted(map(tuple, page_text.extract_pages(table).collect()))
-    monkeypatch.setattr(page_text, "COUNTED", 100)
+    monkeypatch.setattr(page_text, "CHUNK", 100)
+    monkeypatch.setattr(page_text, "CHUNK_PAGES", 5)
+    monkeypatch.setattr(page_text, "PACKED", 1000)
     assert sorted(map(tuple, page_text.extract_pages(table).collect())) == whole
-    assert all(text.startswith(f"w{i}x0 ") for i, _, text in whole)
+    assert all(text.startswith(f"w{i % 30 if i < 30 else 0}x0 ") for i, _, text in whole)
+
+
+def test_repeated_runs_equal_a_plain_count():
+    import random
+    from collections import defaultdict
+
+    import numpy as np
+
+    from tarmac.llm.page_text import RUN, repeated_runs
+    rng = random.Random(5)
+    for letters, length in ((1, 12), (2, 40), (2, 3), (30, 60)):
+        shared = rng.choices(range(letters), k=12)
+        pages = [rng.choices(range(letters), k=rng.randint(0, length)) + shared * rng.randint(0, 2) for _ in range(12)]
+        seen = defaultdict(set)
+        for i, page in enumerate(pages):
+            for at in range(len(page) - RUN + 1):
+                seen[tuple(page[at:at + RUN])].add(i)
+        tokens = np.array(sum(pages, []), dtype=np.uint64)
+        for least in (1, 2, 4):
+            starts = repeated_runs(tokens, np.repeat(np.arange(12), [len(page) for page in pages]), least)
+            found = [tuple(tokens[at:at + RUN].tolist()) for at in starts]
+            assert sorted(found) == sorted(run for run, on in seen.items() if len(on) >= least)
+
+
+def test_an_empty_table_of_pages(spark):
+    assert texts_of(spark, []) == {}
