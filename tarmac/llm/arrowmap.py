@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -10,6 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 
+def give_back_memory() -> None:
+    """Return what a task used to the machine, as its worker process waits for further tasks."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict[str, list]]],
                 schema: str | StructType) -> DataFrame:
     """``mapInArrow`` whose function yields plain column lists or arrays, typed by ``schema``."""
@@ -20,8 +31,7 @@ def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterab
             yield pa.RecordBatch.from_arrays(
                 [c.cast(f.type) if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in target],
                 schema=target)
-        # Workers wait for further tasks; what this one used goes back to the machine.
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarmac.llm.arrowmap import replace_column
 
@@ -26,8 +27,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same split between stretches of a blank and no white space, which no match crosses.
 STRETCH = r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-\x1f]+"
 NEVER = 1 << 40
-#: Stretches whose ids a task remembers, and pairs of tokens that a worker does; beyond that they start afresh.
-REMEMBERED, PAIRS = 600_000, 300_000
+#: Stretches whose ids and pairs of tokens that a task remembers; beyond that they start afresh.
+REMEMBERED, PAIRS = 300_000, 300_000
 
 
 def default_ranks_path() -> str:
@@ -177,38 +178,38 @@ _codecs: dict[str, PrefixBpe] = {}
 
 
 def _codec(path: str, ranks: Broadcast) -> PrefixBpe:
-    """One codec per worker process and rank file, so that later tasks find known pairs of tokens."""
+    """One codec per task and rank file; tasks drop it at their end, as workers outlive them."""
     if path not in _codecs:
-        _codecs.clear()
         _codecs[path] = PrefixBpe(ranks.value)
     return _codecs[path]
 
 
-def _forget_words() -> None:
-    """Drop what only the current task needed, as workers outlive their tasks."""
-    for codec in _codecs.values():
-        codec.known.clear()
-
-
 def _share(df: DataFrame, path: str) -> Broadcast:
     return df.sparkSession.sparkContext.broadcast(read_ranks(path))
 
 
-def encode_texts(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None, check: bool = False) -> DataFrame:
     """``docs`` with its texts replaced by ``ids`` (binary: little-endian unsigned 32-bit token ids).
 
     Whole texts are encoded without special tokens; NULL counts as empty and gives no ids.
     An existing column ``ids`` is replaced. ``ranks_path`` is a rank file that the driver
-    can read (default: ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``).
+    can read (default: ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``). With ``check``, the ids
+    are decoded again at once and ``exact`` tells whether that gives the very text.
     """
     path = ranks_path or default_ranks_path()
     ranks = _share(docs, path)
 
-    def encode(texts: pa.Array) -> list[bytes]:
+    def encode(texts: pa.Array) -> list[bytes] | pa.Array:
         codec = _codec(path, ranks)
-        return [codec.encode(text.as_py() or "") for text in texts]
+        ids = [codec.encode(text.as_py() or "") for text in texts]
+        if not check:
+            return ids
+        exact = [codec.decode(packed) == (text.as_py() or "").encode() for packed, text in zip(ids, texts)]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(exact)], ["packed", "exact"])
 
-    return replace_column(docs, text_col, "ids", "binary", encode, finish=_forget_words)
+    kind = "struct<packed: binary, exact: boolean>" if check else "binary"
+    coded = replace_column(docs, text_col, "ids", kind, encode, finish=_codecs.clear)
+    return coded.withColumns({"exact": F.col("ids.exact"), "ids": F.col("ids.packed")}) if check else coded
 
 
 def decode_ids(docs: DataFrame, ids_col: str = "ids", ranks_path: str | None = None,
@@ -224,4 +225,4 @@ def decode_ids(docs: DataFrame, ids_col: str = "ids", ranks_path: str | None = N
         codec = _codec(path, ranks)
         return [codec.decode(packed.as_py() or b"") for packed in ids]
 
-    return replace_column(docs, ids_col, "decoded", "binary", decode, keep_ids)
+    return replace_column(docs, ids_col, "decoded", "binary", decode, keep_ids, finish=_codecs.clear)

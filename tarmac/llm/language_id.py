@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.arrowmap import map_batches
+from tarmac.llm.arrowmap import give_back_memory, map_batches
 from tarmac.llm.counters import sum_by_class
 from tarmac.llm.wordhash import FOLD, text_slices
 
@@ -160,5 +160,6 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
         for batch in batches:
             names, score = predict(shared.value, batch.column(place))
             yield batch.filter(pa.array((names != UNDETERMINED) & (score >= AMBIGUOUS)))
+        give_back_memory()
 
     return docs.mapInArrow(work, docs.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import struct
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from tarmac.llm.byte_bpe import SPLIT, Prefixes, PrefixBpe, decode_ids, default_ranks_path, encode_texts, read_ranks
+from tarmac.llm.byte_bpe import Prefixes, PrefixBpe, decode_ids, default_ranks_path, encode_texts, read_ranks
 from tarmac.llm.piece_counts import count_tokens, default_model_path
 
 #: Made-up texts with white space, special strings, control characters and many scripts.
@@ -31,7 +32,9 @@ def docs(spark):
 
 
 def test_ids_equal_the_library_and_decode_exactly(docs):
-    library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=read_ranks(default_ranks_path()), special_tokens={})
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md")) as readme:
+        pattern = re.search(r'PATTERN = r"""(.*)"""', readme.read())[1]
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=read_ranks(default_ranks_path()), special_tokens={})
     encoded = encode_texts(docs)
     assert encoded.columns == ["doc_id", "ids"]
     both = {r.doc_id: (r.ids, r.decoded) for r in decode_ids(encoded, keep_ids=True).collect()}
@@ -41,6 +44,12 @@ def test_ids_equal_the_library_and_decode_exactly(docs):
         assert both[i] == (struct.pack(f"<{len(ids)}I", *ids), text.encode()), text
 
 
+def test_checked_ids_are_the_same(docs):
+    checked = encode_texts(docs.withColumn("exact", docs.ids), check=True)
+    assert checked.columns == ["doc_id", "exact", "ids"] and checked.where("exact is null or not exact").isEmpty()
+    assert checked.select("doc_id", "ids").exceptAll(encode_texts(docs)).isEmpty()
+
+
 def test_edits_and_appends_equal_encoding_anew():
     codec, rng = PrefixBpe(read_ranks(default_ranks_path())), random.Random(1)
     for _ in range(200):
