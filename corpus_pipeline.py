@@ -33,11 +33,8 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids in place of texts, with ``n_tokens`` and whether the ids decode to the very text."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    ids = byte_bpe.encode_texts(docs.withColumn("digest", F.sha2(text, 256)))
-    return (byte_bpe.decode_ids(ids, keep_ids=True)
-            .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-            .withColumn("exact", F.sha2("decoded", 256) == F.col("digest")).drop("decoded", "digest"))
+    ids = byte_bpe.encode_texts(docs, check=True)
+    return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [
