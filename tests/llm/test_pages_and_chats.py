@@ -81,6 +81,45 @@ def test_long_conversations_null_fields_and_repeated_rows(spark):
     assert chats(spark, rows[:0]) == []
 
 
+def test_labels_inside_rows_with_a_given_role_are_text(spark):
+    # Turns are made up for the test.
+    rows = [(5, 0, "user", "Which one?\nModel: X100"), (5, 1, "assistant", "Agent: ammonia\nUser: you"),
+            (5, 2, "user", "User: thanks"), (5, 3, None, "Note: fine")]
+    assert chats(spark, rows) == [(5, 0, "user", rows[0][3]), (5, 1, "assistant", rows[1][3]), (5, 2, "user", "thanks"),
+                                  (5, 3, "assistant", "Note: fine")]
+
+
+def test_chunks_follow_the_best_path_through_the_whole_conversation(spark, monkeypatch):
+    import random
+
+    import tarmac.llm.chat_format as chat_format
+    # Turns are made up for the test: few rows name their role, so evidence has to travel far.
+    rng = random.Random(4)
+    rows = [(c, t, rng.choice([None] * 12 + ["user", "assistant"]), rng.choice(["Why?", "So. " * 90, "well", "User: a\nBot: b"]))
+            for c in range(12) for t in range(rng.choice([3, 40, 90]))]
+    rows += [(None, 1, None, "x"), (3, None, "bot", "y")]
+    whole = chats(spark, rows)
+    monkeypatch.setattr(chat_format, "CHUNK", 4)
+    cut = chats(spark, rows)
+    assert [r[:2] for r in whole] == [r[:2] for r in cut]
+
+    def score(found):
+        total = 0
+        for conv in range(12):
+            own = [r for r in rows if r[0] == conv]
+            lines = chat_format.read_lines([r[2] for r in own], [r[3] for r in own])
+            path = []
+            for row in own:
+                for _, turn, role, text in [f for f in found if f[:2] == row[:2]]:
+                    path += [chat_format.ROLES.index(role)] * (text.count("\n") + 1)
+            total += chat_format._FIRST[path[0]] + sum(e[p] for e, p in zip(lines.emissions, path))
+            total += sum((chat_format._NEXT_ROW if new else chat_format._SAME_ROW)[a, b]
+                         for a, b, new in zip(path, path[1:], lines.new_row[1:]))
+        return total
+
+    assert score(whole) == score(cut)
+
+
 def test_an_unclosed_control_ends_at_the_next_block():
     from tarmac.llm.page_text import page_blocks
     assert page_blocks("<article><p>One</p><button>Like<p>Two</p><p>Three</p></article>")[0] == ["One", "Two", "Three"]
