@@ -9,7 +9,8 @@ far, so no task holds state that a lost executor could take with it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import warnings
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,8 +31,9 @@ SLOTS = WORDS + 4 * STEPS
 #: Chi-square score a slot needs to count as evidence (per labelled row, and at least), and
 #: how much more often than elsewhere one domain must use it.
 ASSOCIATION, LEAST_ASSOCIATION, LIFT = 0.0165, 30.0, 3.0
-#: Weight of keeping rates near one, most steps, and the error of a domain's total to stop at.
-KEEP_NEAR_ONE, MOST_STEPS, CLOSE = 1e-3, 60, 1e-3
+#: Weight of keeping rates near one, the error of a domain's total (as a share of all tokens) to
+#: stop at, and steps within which the error must fall for the fit to go on.
+KEEP_NEAR_ONE, CLOSE, PATIENCE = 1e-3, 1e-3, 10
 
 _CAPITAL = np.isin(np.arange(256), np.arange(65, 91)).astype(np.int64)
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>!@^~=+_{}[]\\/", np.uint8)).astype(np.int64)
@@ -53,7 +55,7 @@ def evidence_slots(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
             a, b = offsets[row], offsets[row + 1]
             hashes = words.hashes[words.bounds[row]:words.bounds[row + 1]]
             distinct, n = np.unique(hashes), len(hashes)
-            shares = np.array([(capitals[b] - capitals[a]) / max(b - a, 1), (symbols[b] - symbols[a]) / max(b - a, 1),
+            shares = np.array([(capitals[b] - capitals[a]) / max(b - a, 1), min((symbols[b] - symbols[a]) / max(n, 1), 1),
                                len(distinct) / max(n, 1), min(n.bit_length(), STEPS - 1) / STEPS])
             steps = np.minimum((shares * STEPS + 1e-9).astype(np.int64), STEPS - 1) + WORDS + STEPS * np.arange(4)
             yield first + row, n, np.concatenate([np.unique((distinct & np.uint64(WORDS - 1)).astype(np.int64)), steps])
@@ -63,8 +65,9 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 rows: int = LABELLED_ROWS) -> DomainModel:
     """Learn domains from ``labels`` (``id_col``, ``domain``) joined with the whole texts of ``docs``.
 
-    At most ``rows`` labelled rows are used, the first by a hash of their id. Labels that
-    are NULL or without a document don't count.
+    At most ``rows`` labelled rows are used, the first by a hash of their id; a fifth of
+    them only calibrates the posteriors. Labels that are NULL or without a document don't
+    count.
     """
     def count(batch: pa.RecordBatch):
         names = batch["domain"].to_pylist()
@@ -72,9 +75,10 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
             yield names[row], np.append(slots, SLOTS)
 
     chosen = (labels.where(F.col("domain").isNotNull()).select(F.col(id_col).alias("id"), "domain")
-              .orderBy(F.xxhash64("id"), "id", "domain").limit(rows))
+              .orderBy(F.xxhash64("id"), "id", "domain").limit(rows)
+              .withColumn("held", F.pmod(F.xxhash64("id", F.lit("held")), F.lit(5)) == 0))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    counts = sum_by_class(texts.join(F.broadcast(chosen), "id").select("domain", "text"), SLOTS + 1, count)
+    counts = sum_by_class(texts.join(F.broadcast(chosen.where("not held")), "id").select("domain", "text"), SLOTS + 1, count)
     domains = sorted(counts)
     if not domains:
         return DomainModel([], np.zeros((SLOTS, 0), np.float32), np.zeros(0))
@@ -86,13 +90,51 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     chance = np.minimum((table + 1.5 * total / sizes.sum() + 0.05) / (sizes[:, None] + 1.6), 0.999)
     telling = (association > max(LEAST_ASSOCIATION, ASSOCIATION * sizes.sum())) \
         & (chance.max(axis=0) > LIFT * (total + 0.1) / sizes.sum())
-    weights = np.where(telling, np.log(chance) - np.log1p(-chance), 0)
-    base = np.where(telling, np.log1p(-chance), 0).sum(axis=1) + np.log(sizes / sizes.sum())
-    return DomainModel(domains, weights.T.astype(np.float32), base)
-
-
-def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_tokens`` (words) and ``posterior`` (one share per domain) of each whole text."""
+    # Only what a text holds counts: hundreds of words missing together say little more than one.
+    weights = np.where(telling, np.log(chance), 0)
+    base = np.log(sizes / sizes.sum())
+    model = DomainModel(domains, weights.T.astype(np.float32), base)
+    held = texts.join(F.broadcast(chosen.where("held")), "id").where(F.col("domain").isin(domains))
+    known = domain_posteriors(held, model, "id", "text", keep=["domain"]).select("domain", "posterior").collect()
+    if known:
+        scores = np.log(np.maximum([r.posterior for r in known], 1e-300))
+        slope, shift = calibrate(scores, np.array([domains.index(r.domain) for r in known]))
+        model = DomainModel(domains, slope * model.weights, slope * base + shift)
+    return model
+
+
+def calibrate(scores: np.ndarray, truth: np.ndarray) -> tuple[float, np.ndarray]:
+    """Slope and shift per domain that make ``scores`` (rows x domains) log chances of the true domains.
+
+    Newton's method for a logistic regression of one slope and as many shifts as domains,
+    held near one and zero where there are few rows.
+    """
+    rows, domains = scores.shape
+    start = np.append(1.0, np.zeros(domains))
+    inputs = np.concatenate([scores[:, :, None], np.broadcast_to(np.eye(domains), (rows, domains, domains))], axis=2)
+
+    def loss(at: np.ndarray) -> tuple[float, np.ndarray]:
+        odds = inputs @ at
+        odds = odds - odds.max(axis=1, keepdims=True)
+        odds -= np.log(np.exp(odds).sum(axis=1, keepdims=True))
+        return ((at - start) ** 2).sum() / 2 - odds[np.arange(rows), truth].sum(), np.exp(odds)
+
+    fitted, (now, chance) = start, loss(start)
+    while True:
+        means = np.einsum("nd,ndk->nk", chance, inputs)
+        slope = means.sum(axis=0) - inputs[np.arange(rows), truth].sum(axis=0) + fitted - start
+        bend = np.einsum("nd,ndk,ndl->kl", chance, inputs, inputs) - means.T @ means + np.eye(domains + 1)
+        step = np.linalg.solve(bend, slope)
+        while (tried := loss(fitted - step))[0] > now and np.abs(step).max() > 1e-9:
+            step /= 2
+        if now - tried[0] < 1e-6:
+            return fitted[0], fitted[1:]
+        fitted, (now, chance) = fitted - step, tried
+
+
+def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id", text_col: str = "text",
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """``id_col``, ``n_tokens`` (words), ``posterior`` (one share per domain) and ``keep`` (text columns) of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterator[pa.RecordBatch]):
@@ -101,14 +143,18 @@ def domain_posteriors(docs: DataFrame, model: DomainModel, id_col: str = "doc_id
             sizes, scores = np.zeros(len(batch), np.int64), np.zeros((len(batch), len(model.domains)))
             for row, n, slots in evidence_slots(batch["text"]):
                 sizes[row] = n
-                scores[row] = model.base + model.weights[slots].sum(axis=0, dtype=np.float64)
+                # Words go together, so many pieces of evidence count less than their sum.
+                found = model.weights[slots]
+                pieces = max(np.count_nonzero(found.any(axis=1)), 1)
+                scores[row] = model.base + found.sum(axis=0, dtype=np.float64) / np.sqrt(pieces)
             if model.domains:
                 scores = np.exp(scores - scores.max(axis=1, keepdims=True))
                 scores /= scores.sum(axis=1, keepdims=True)
-            yield {"id": batch["id"], "n_tokens": sizes, "posterior": scores.tolist()}
+            yield {"id": batch["id"], "n_tokens": sizes, "posterior": scores.tolist()} | {c: batch[c] for c in keep}
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return map_batches(rows, work, "id long, n_tokens long, posterior array<double>").withColumnRenamed("id", id_col)
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *keep)
+    schema = ", ".join(["id long, n_tokens long, posterior array<double>", *[f"`{c}` string" for c in keep]])
+    return map_batches(rows, work, schema).withColumnRenamed("id", id_col)
 
 
 def _rates(posterior: np.ndarray, steps: list[np.ndarray], unwanted: np.ndarray) -> np.ndarray:
@@ -128,7 +174,9 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float],
 
     Rates are relative to the largest corpus with this mix that repeats no domain: a domain
     at a rate of one is used once in full. Targets are scaled to sum to one; domains without
-    tokens are left out. Without any tokens every rate is one.
+    tokens are left out. Without any tokens, or where every known domain is unwanted and
+    so nothing to prefer, every rate is one. Where no rates reach the target, as every document
+    belongs to several domains, a warning says how close they come.
 
     With ``whole``, that domain is used in full instead, and the weights of the others are
     upper bounds: a domain that is scarcer than its weight is used in full too.
@@ -154,7 +202,7 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float],
         wanted = np.array([target.get(d, 0.0) for d in domains])
         used = (start > 0) & (wanted > 0)
         if not used.any():
-            raise ValueError(f"none of the target domains {sorted(target)} has tokens")
+            return members.withColumn("rate", F.lit(1.0))
         unwanted = wanted <= 0
         if unwanted.any():
             start = totals(steps)
@@ -163,9 +211,14 @@ def fit_rates(members: DataFrame, domains: list[str], target: dict[str, float],
         else:
             wanted = wanted * (start[used] / wanted[used]).min()
         scale, now = np.maximum(start, 1e-9 * start.sum()), start
-        while len(steps) < MOST_STEPS and np.abs(now - wanted)[~unwanted].max() > CLOSE * start.sum():
+        errors = [np.abs(now - wanted)[~unwanted].max() / start.sum()]
+        while errors[-1] > CLOSE and (len(errors) <= PATIENCE or min(errors[-PATIENCE:]) < 0.99 * min(errors[:-PATIENCE])):
             steps.append(np.where(unwanted, 0, (now - wanted) / scale))
             now = totals(steps)
+            errors.append(np.abs(now - wanted)[~unwanted].max() / start.sum())
+        if errors[-1] > CLOSE:
+            reached = {d: round(float(share), 4) for d, share in zip(domains, now / max(now.sum(), 1e-9))}
+            warnings.warn(f"no rates give the target mix; the closest ones give {reached}", stacklevel=2)
 
     names = members.columns
 

@@ -24,8 +24,8 @@ WINDOW = 8
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long,"
             " n_capitals long, n_distinct long")
 #: Posterior from which a text is kept, EM steps, pseudo-counts as a share of all texts, and
-#: the least accuracy of a rule on good texts.
-KEEP_FROM, EM_STEPS, PSEUDO, GOOD_PASS = 0.5, 50, 1e-4, 0.98
+#: imagined good texts that every rule judges rightly, as such a share.
+KEEP_FROM, EM_STEPS, PSEUDO, TRUST = 0.5, 200, 1e-4, 0.05
 
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -110,18 +110,23 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Posterior probability of being good for each vote pattern (patterns x rules, -1/0/1).
 
     Texts are good, or poor in the way that one of the rules is made for; each rule has an
-    accuracy on every kind, estimated among its votes (abstentions say nothing). The first
-    guess follows the votes against a text. Rules are taken to err on few good texts.
+    accuracy on every kind, estimated among its votes (abstentions say nothing). At first
+    each vote against a text leaves a quarter of its chance to be good. A rule that mostly
+    fires together with others so loses its say where it stands alone, while one that finds a
+    kind of its own keeps it.
     """
     for_it, against = (patterns > 0).astype(float), (patterns < 0).astype(float)
-    extra = PSEUDO * counts.sum() + 1e-9
-    clean = against.sum(axis=1, keepdims=True) == 0
-    kinds = np.hstack([clean, against / np.maximum(against.sum(axis=1, keepdims=True), 1)])
+    extra, trust = PSEUDO * counts.sum() + 1e-9, TRUST * counts.sum()
+    votes = against.sum(axis=1, keepdims=True)
+    good = 0.25 ** votes
+    kinds = np.hstack([good, (1 - good) * against / np.maximum(votes, 1)])
+    own = np.arange(patterns.shape[1])
     for _ in range(EM_STEPS):
         weight = kinds * counts[:, None]
-        yes = (weight.T @ for_it + extra) / (weight.T @ (for_it + against) + 2 * extra)
-        yes[0] = np.maximum(yes[0], GOOD_PASS)
-        own = np.arange(patterns.shape[1])
+        right, cast = weight.T @ for_it + extra, weight.T @ (for_it + against) + 2 * extra
+        right[0] += trust
+        cast[0] += trust
+        yes = right / cast
         yes[own + 1, own] = np.minimum(yes[own + 1, own], 0.5)
         odds = np.log(weight.sum(axis=0) + extra) + for_it @ np.log(yes.T) + against @ np.log1p(-yes.T)
         kinds = np.exp(odds - odds.max(axis=1, keepdims=True))

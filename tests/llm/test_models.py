@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import queries
 from tarmac.llm.cross_entropy import BITS, cross_entropy_difference, log_chances
 from tarmac.llm.language_id import codewords, decode, fit_languages, identify_languages, keep_identified, LanguageModel
-from tarmac.llm.mixing import fit_rates, mix_documents, mixing_rates
+from tarmac.llm.mixing import calibrate, fit_rates, mix_documents, mixing_rates
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,35 @@ def test_rates_meet_the_target_mix(spark):
     assert all(r.rate >= 0 for r in fitted) and abs(totals[0] / totals.sum() - 0.75) < 0.01
 
 
+def test_the_mix_by_held_out_true_labels_is_near_the_target(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels, held_out = queries.domain_labels(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    rates = mixing_rates(spark.read.parquet(f"{data_dir}/documents.parquet"), labels.where(~held_out), queries.TARGET_MIX)
+    used = dict(rates.join(labels.where(held_out), "doc_id").groupBy("domain").agg(F.sum(F.col("rate") * F.col("n_tokens"))).collect())
+    assert all(abs(used[d] / sum(used.values()) - share) < 0.02 for d, share in queries.TARGET_MIX.items())
+
+
+def test_overconfident_scores_are_calibrated():
+    rng = np.random.default_rng(1)
+    odds = rng.normal(0, 1, 20_000)
+    truth = (rng.random(20_000) > 1 / (1 + np.exp(-odds))).astype(int)
+    slope, shift = calibrate(np.stack([5 * odds + 3, np.zeros(20_000)], axis=1), truth)
+    assert abs(slope - 0.2) < 0.01 and abs(3 * slope + shift[0] - shift[1]) < 0.05
+
+
+def test_a_target_out_of_reach_is_reported_and_unwanted_domains_alone_change_nothing(spark):
+    members = spark.createDataFrame([(i, 10, [0.6, 0.4]) for i in range(20)], "doc_id long, n_tokens long, posterior array<double>")
+    with pytest.warns(UserWarning, match="closest"):
+        fit_rates(members, ["a", "b"], {"a": 0.9, "b": 0.1})
+    assert {r.rate for r in fit_rates(members, ["a", "b"], {"c": 1.0}).collect()} == {1.0}
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string")
+    assert mixing_rates(docs, spark.createDataFrame([], "doc_id long, domain string"), {"good": 1.0}).collect() == []
+    assert identify_languages(docs, fit_languages(docs)).collect() == []
+
+
 def test_mixing_keeps_columns_and_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, 0.1) for i, t in enumerate([None, "", "a b c", "a b d"])],
                                  "doc_id long, text string, rate double")

@@ -39,6 +39,25 @@ def test_one_strong_vote_against_a_text_can_decide():
     assert good[0] > 0.9 and good[3] > 0.5 and good[1] < 0.5 and good[2] < 0.5
 
 
+def test_a_rule_that_only_echoes_others_cannot_decide_alone():
+    # The last rule fires with two others on poor texts, and now and then by itself.
+    patterns = np.array([[1, 1, 1, 1], [1, -1, -1, -1], [1, 1, 1, -1], [-1, 1, 1, 1]])
+    good = fit_votes(patterns, np.array([9000.0, 500.0, 10.0, 400.0]))
+    assert good[0] > 0.9 and good[2] > 0.5 and good[1] < 0.1 and good[3] < 0.5
+
+
+def test_a_good_text_with_one_weak_vote_against_it_stays(spark):
+    # Texts are made up for the test: junk repeats lines and with them words, one good text only a short line.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    line = lambda n: " ".join(word() for _ in range(n))
+    clean = ["\n".join(line(30) for _ in range(3)) for _ in range(190)]
+    junk = ["\n".join([line(9)] * 20) for _ in range(9)]
+    texts = clean + junk + ["\n".join([line(60), "yes", "yes", "yes"])]
+    good = {r.doc_id: r.good for r in judge_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(good[i] for i in range(190)) and not any(good[i] for i in range(190, 199)) and good[199]
+
+
 def test_clean_texts_stay_and_junk_goes(spark):
     rng = random.Random(9)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
