@@ -145,14 +145,14 @@ SELECT dimension, value, count(*) AS n,
 FROM m WHERE DEP_DELAY_NEW IS NOT NULL GROUP BY dimension, value
 """
 
-_CAUSE_SQL = ("CASE WHEN greatest(" + ", ".join(CAUSE_COLUMNS) + ") IS NULL OR greatest("
+CAUSE_SQL = ("CASE WHEN greatest(" + ", ".join(CAUSE_COLUMNS) + ") IS NULL OR greatest("
               + ", ".join(CAUSE_COLUMNS) + ") <= 0 THEN NULL "
               + " ".join(f"WHEN {c} = greatest({', '.join(CAUSE_COLUMNS)}) THEN '{c}'" for c in CAUSE_COLUMNS)
               + " END")
 
 ERROR_SLICES_SQL = f"""
 WITH {_TYPED_FLIGHTS_SQL},
-c AS (SELECT *, {_CAUSE_SQL} AS cause,
+c AS (SELECT *, {CAUSE_SQL} AS cause,
              CASE WHEN (CASE WHEN CRS_DEP_TIME >= 1700 THEN 1 ELSE 0 END) = label THEN 1 ELSE 0 END AS correct
       FROM t),
 m AS ({_melt_sql(SLICE_DIMENSIONS, 'correct').replace(' FROM t', ' FROM c')})
