@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.arrowmap import map_batches
 from tarmac.llm.components import connected_components
+from tarmac.llm.members import split_by_listing
 from tarmac.llm.wordhash import shingle_sets
 from tarmac.sources.stages import checkpoint_stage
 
@@ -64,8 +65,9 @@ def keep_one_of_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_c
                         text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` without those similar to a row of smaller id (see ``similar_components``)."""
     groups = similar_components(docs, width, percent, id_col, text_col)
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(extra.hint("merge"), id_col, "left_anti").select(docs.columns)
+    extra = checkpoint_stage(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), "similar")
+    maybe, kept = split_by_listing(docs, id_col, extra)
+    return kept.union(maybe.join(extra.hint("merge"), id_col, "left_anti").select(docs.columns))
 
 
 def _profiler(width: int):
@@ -79,8 +81,9 @@ def _profiler(width: int):
                 same.append(int(grams.sum(dtype=np.uint64).view(np.int64)))
                 cells.append(np.minimum(np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=CELLS),
                                         255).astype(np.uint8).tobytes())
-                # One eighth of the order, in half the bits: texts that differ here differ as a whole.
-                part = grams[:np.searchsorted(grams, np.uint64(1 << 61))] >> np.uint64(29)
+                # A quarter of the order, in half the bits: texts that differ here differ as a whole.
+                # Unrelated texts differ in all of it, which is well above what a similar pair may.
+                part = grams[:np.searchsorted(grams, np.uint64(1 << 62))] >> np.uint64(30)
                 fragments.append(np.unique(part).astype("<u4").tobytes())
                 np.add.at(sketch, (grams & np.uint64(SLOTS - 1)).astype(np.int64), 1)
             rows = len(n)
@@ -94,7 +97,11 @@ def _profiler(width: int):
 
 
 def _levels(profile: DataFrame) -> np.ndarray:
-    """How common each slot's n-grams are: 0 for the bulk, one more for each doubling above it."""
+    """How common each slot's n-grams are: 0 for the bulk, one more for each doubling of what exceeds it.
+
+    The bulk of the slots varies by the root of its counts, so n-grams stand out that are few
+    beside all those of a large corpus.
+    """
     def add_up(batches: Iterator[pa.RecordBatch]):
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -108,8 +115,8 @@ def _levels(profile: DataFrame) -> np.ndarray:
     for row in map_batches(parts, add_up, "block int, counts binary").collect():  # SLOTS counters in all
         counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
     counts = counts.ravel()
-    usual = 2 * max(1.0, float(np.median(counts))) + 16
-    return np.ceil(np.log2(np.maximum(counts / usual, 1))).astype(np.uint8)
+    usual, high = np.quantile(counts, (0.5, 0.84))
+    return np.ceil(np.log2(np.maximum((counts - usual) / (6 * (high - usual) + 16), 1))).astype(np.uint8)
 
 
 def _prefixes(width: int, percent: int, levels):
@@ -187,6 +194,10 @@ def _equal_sets(sizes: DataFrame) -> DataFrame:
     return full.join(first, ["n", "same"]).where("doc <> low").select("doc", "low").toDF("src", "dst")
 
 
+def _members(groups: DataFrame) -> DataFrame:
+    return groups.select("doc").union(groups.select("hub"))
+
+
 def _tasks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
     """For each text the comparison tasks it takes part in.
 
@@ -207,7 +218,8 @@ def _tasks(groups: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _alike_in_fragment(groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Regroup the texts of each hub by how little they differ in the first fragment alone."""
-    rows = (sizes.select("doc", F.col("fragment").alias("grams")).join(_tasks(groups, sizes), "doc")
+    met, _ = split_by_listing(sizes, "doc", _members(groups))
+    rows = (met.select("doc", F.col("fragment").alias("grams")).join(_tasks(groups, sizes), "doc")
             .select(F.explode("tasks").alias("task"), "doc", "n", "grams").select("task.*", "doc", "n", "grams"))
     alike = _linked(rows, percent, "<u4").toDF("doc", "hub").distinct()
     return checkpoint_stage(alike.select("hub", "doc"), "alike")
@@ -224,7 +236,8 @@ def _compared(texts: DataFrame, groups: DataFrame, sizes: DataFrame, width: int,
                        "high": [t["high"] for t in tasks[row]], "doc": [docs[row]] * copies,
                        "n": [len(grams)] * copies, "grams": [grams.tobytes()] * copies}
 
-    rows = map_batches(texts.join(_tasks(groups, sizes), "doc"), sets,
+    compared, _ = split_by_listing(texts, "doc", _members(groups))
+    rows = map_batches(compared.join(_tasks(groups, sizes), "doc"), sets,
                        "hub long, low long, high long, doc long, n long, grams binary")
     return _linked(rows, percent, "<u8")
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 import re
 
-from tarmac.llm.jaccard_join import keep_one_of_similar, similar_components
+import numpy as np
+import pyarrow as pa
+
+from tarmac.llm.jaccard_join import _links, _profiler, keep_one_of_similar, similar_components
+from tarmac.llm.members import split_by_listing
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -86,3 +90,20 @@ def test_keeps_one_row_of_each_group_and_all_columns(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert similar_components(docs).collect() == []
+
+
+def test_unrelated_texts_part_before_their_full_sets_are_compared():
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(rng.randint(60, 200))) for _ in range(80)]
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(80)), "text": texts})
+    found = next(_profiler(5)(iter([batch])))
+    fragments = [np.frombuffer(x, "<u4") for x in found["fragment"]]
+    assert _links(found["doc"].to_pylist(), found["n"], fragments, 80)["src"] == []
+
+
+def test_listed_rows_are_told_apart(spark):
+    rows = spark.createDataFrame([(i * 10**12 - 5, i) for i in range(300)] + [(None, -1)], "id long, x int")
+    listed = rows.where("x % 50 = 0").select("id")
+    maybe, rest = (part.collect() for part in split_by_listing(rows, "id", listed))
+    assert sorted(r["x"] for r in maybe + rest) == list(range(-1, 300))
+    assert {0, 50, 100, 150, 200, 250} <= {r["x"] for r in maybe} and len(maybe) < 20
