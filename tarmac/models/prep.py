@@ -102,6 +102,23 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.select(*table.columns)
 
 
+#: Rows of one training task. Written rows take some 30 bytes each, but trees and perceptrons
+#: hold them as dense vectors of several kilobytes, so files are too coarse a measure of work.
+ROWS_PER_TASK = 50_000
+
+
+def training_tasks(rows: DataFrame) -> int:
+    """Tasks over which :func:`spread` deals ``rows``, or 0 if their files keep every core busy as they are."""
+    tasks = -(-rows.count() // ROWS_PER_TASK)
+    return tasks if tasks > rows.sparkSession.sparkContext.defaultParallelism else 0
+
+
+def spread(rows: DataFrame, key: str = "flight_id") -> DataFrame:
+    """``rows`` in tasks of bounded size, so that no training task grows with the table."""
+    tasks = training_tasks(rows)
+    return rows.repartition(tasks, key) if tasks else rows
+
+
 # ---------------------------------------------------------------- fitted preparation
 
 def numeric_stats(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:

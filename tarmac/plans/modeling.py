@@ -25,7 +25,7 @@ from tarmac.models import estimators as est
 from tarmac.models.estimators import LABEL, TARGET
 from tarmac.models.metrics import classification_summary, regression_metrics, roc_auc
 from tarmac.models.prep import (category_index_table, feature_names, fit_prep, model_input,
-                                numeric_stats, one_hot_table, slot_names, split_of, stage_table)
+                                numeric_stats, one_hot_table, slot_names, split_of, spread, stage_table)
 from tarmac.operators import sampling
 from tarmac.plans.common import tables, with_outcomes
 from tarmac.plans.enrichment import DEPARTURE_TIMES_SQL, departure_frame
@@ -105,13 +105,27 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("flight_id", F.inline(F.array(*entries)))
 
 
+PREPARED_COLUMNS = ["flight_id", "split", "dep_utc", "label", "is_cancelled", "DEP_DELAY_NEW", "features"]
+
+
 def prepared_table(spark: SparkSession, data_dir: str):
     """Fit preparation on training rows and return (prep model, prepared rows of every split)."""
     base = model_input(spark, data_dir)
     prep = fit_prep(base.where(F.col("split") == "train"))
-    data = prep.transform(base).select("flight_id", "split", "dep_utc", "label", "is_cancelled",
-                                       "DEP_DELAY_NEW", "features")
-    return prep, data
+    return prep, prep.transform(base).select(PREPARED_COLUMNS)
+
+
+def prepared_splits(spark: SparkSession, data_dir: str, *splits: str) -> tuple[PipelineModel, list[DataFrame]]:
+    """Fit preparation on training rows and return it with the prepared rows of each of ``splits``.
+
+    Rows are chosen before they are prepared, because a filter on prepared rows does not reach the
+    scan: every split would be read, and the wanted one would lie in a few of the tasks.
+    """
+    base = model_input(spark, data_dir)
+    train = base.where(F.col("split") == "train")
+    prep = fit_prep(train)
+    rows = [spread(train) if s == "train" else base.where(F.col("split") == s) for s in splits]
+    return prep, [prep.transform(r).select(PREPARED_COLUMNS) for r in rows]
 
 
 def model_input_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,12 +156,17 @@ def _estimator(make, prep):
     return make(len(slot_names(prep))) if perceptron else make()
 
 
-def _classify(spark: SparkSession, data_dir: str, make) -> DataFrame:
-    prep, data = prepared_table(spark, data_dir)
-    train = data.where(F.col("split") == "train").cache()
-    model = _estimator(make, prep).fit(train)
+def fit_cached(estimator, train: DataFrame):
+    """Fit on ``train``, which is kept meanwhile because every estimator reads it several times."""
+    train.cache()
+    model = estimator.fit(train)
     train.unpersist()
-    scored = model.transform(data.where(F.col("split") == "test"))
+    return model
+
+
+def _classify(spark: SparkSession, data_dir: str, make) -> DataFrame:
+    prep, (train, test) = prepared_splits(spark, data_dir, "train", "test")
+    scored = fit_cached(_estimator(make, prep), train).transform(test)
     return scored.select("flight_id", F.col("prediction").cast("double"),
                          vector_to_array("probability")[1].alias("p_delayed"))
 

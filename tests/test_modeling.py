@@ -238,3 +238,12 @@ def test_reduced_features_score_the_same_flights(spark, small_dir):
         full, reduced = rows[model, "full"], rows[model, "reduced"]
         assert (full["n_numeric"], reduced["n_numeric"]) == (46, 36) and full["n_scored"] == reduced["n_scored"] > 0
         assert full[filled] is not None and reduced[empty] is None
+
+
+def test_training_rows_are_dealt_over_tasks_of_bounded_size(spark, small_dir, monkeypatch):
+    from tarmac.models import prep
+    monkeypatch.setattr(prep, "ROWS_PER_TASK", 20)
+    _, (train, test) = modeling.prepared_splits(spark, small_dir, "train", "test")
+    sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) > 20 * 8 and max(sizes) < 60
+    assert [r[0] for r in train.union(test).select("split").distinct().orderBy("split").collect()] == ["test", "train"]
