@@ -511,8 +511,8 @@ def cascade_delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named, ranked importances of the tree classifier's input slots."""
-    prep, data = prepared_table(spark, data_dir)
-    model = est.tree_classifier().fit(data.where(F.col("split") == "train"))
+    prep, (train,) = prepared_splits(spark, data_dir, "train")
+    model = fit_cached(est.tree_classifier(), train)
     names = feature_names(prep)
     importances = model.featureImportances.toArray().tolist()
     rows = sorted(zip(names, importances), key=lambda r: (-r[1], r[0]))
