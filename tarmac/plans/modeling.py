@@ -445,12 +445,12 @@ def delay_alert_cutoffs(spark: SparkSession, data_dir: str, step: int = 5) -> Da
     flights is marked as chosen. One group-by over probability steps gives the counts of all
     cutoffs, as a flight is alerted at every cutoff up to its own step.
     """
-    _, data = prepared_table(spark, data_dir)
-    model = est.tree_classifier().fit(data.where(F.col("split") == "train"))
+    _, (train, validate, test) = prepared_splits(spark, data_dir, "train", "validate", "test")
+    model = fit_cached(est.tree_classifier(), train)
     chance = vector_to_array("probability")[1]
     reached = F.aggregate(F.array(*[F.lit(c) for c in range(step, 100, step)]), F.lit(0),
                           lambda n, c: n + (chance >= c / F.lit(100.0)).cast("int"))
-    steps = (model.transform(data.where(F.col("split").isin("validate", "test"))).groupBy("split", reached.alias("reached"))
+    steps = (model.transform(validate.union(test)).groupBy("split", reached.alias("reached"))
              .agg(F.count(F.lit(1)).alias("flights"), F.count_if(F.col(LABEL) == 1).alias("delayed")).collect())
     rows = []
     for split in ("validate", "test"):
