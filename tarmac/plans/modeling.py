@@ -495,12 +495,11 @@ def stacked_delay_model(spark: SparkSession, data_dir: str, first_stage_last_yea
 
 def cascade_delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay minutes only for flights classified as delayed: 0 when on time, NULL when cancelled."""
-    _, data = prepared_table(spark, data_dir)
-    train = data.where(F.col("split") == "train").cache()
+    _, (train, test) = prepared_splits(spark, data_dir, "train", "test")
+    train.cache()
     classifier = est.tree_classifier().fit(train)
     regressor = est.linear_regression().fit(_scorable(train))
     train.unpersist()
-    test = data.where(F.col("split") == "test")
     classified = classifier.transform(test).select("flight_id", "features",
                                                    F.col("prediction").alias("class_prediction"))
     both = regressor.transform(classified)
