@@ -474,10 +474,9 @@ def stacked_delay_model(spark: SparkSession, data_dir: str, first_stage_last_yea
     Stage two trains on the last training year, so its stage-one input is
     always an out-of-sample prediction.
     """
-    prep, data = prepared_table(spark, data_dir)
+    _, (train, test) = prepared_splits(spark, data_dir, "train", "test")
     year = F.year("dep_utc")
-    train = data.where(F.col("split") == "train")
-    stage_one = est.tree_classifier().fit(train.where(year <= first_stage_last_year))
+    stage_one = fit_cached(est.tree_classifier(), train.where(year <= first_stage_last_year))
 
     def with_class(df: DataFrame) -> DataFrame:
         return stage_one.transform(df).drop("rawPrediction", "probability") \
@@ -488,7 +487,7 @@ def stacked_delay_model(spark: SparkSession, data_dir: str, first_stage_last_yea
     assembler = VectorAssembler(inputCols=["features", "class_ohe"], outputCol="stacked")
     regressor = est.linear_regression().setFeaturesCol("stacked")
     model = regressor.fit(assembler.transform(encoder.transform(second)))
-    test = assembler.transform(encoder.transform(with_class(_scorable(data.where(F.col("split") == "test")))))
+    test = assembler.transform(encoder.transform(with_class(_scorable(test))))
     return model.transform(test).select("flight_id", F.col("class_prediction").cast("double"),
                                         F.col("prediction").cast("double"))
 
