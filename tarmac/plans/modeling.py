@@ -171,13 +171,6 @@ def _classify(spark: SparkSession, data_dir: str, make) -> DataFrame:
                          vector_to_array("probability")[1].alias("p_delayed"))
 
 
-def _fit_regressor(data: DataFrame, make):
-    train = _scorable(data.where(F.col("split") == "train")).cache()
-    model = make().fit(train)
-    train.unpersist()
-    return model
-
-
 def _regress(spark: SparkSession, data_dir: str, make) -> DataFrame:
     _, (train, test) = prepared_splits(spark, data_dir, "train", "test")
     model = fit_cached(make(), _scorable(train))
@@ -528,8 +521,8 @@ def coefficient_rows(names: list[str], coefficients: list[float], intercept: flo
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named, ranked weights of the linear regression of delay minutes, with its intercept."""
-    prep, data = prepared_table(spark, data_dir)
-    model = _fit_regressor(data, est.linear_regression)
+    prep, (train,) = prepared_splits(spark, data_dir, "train")
+    model = fit_cached(est.linear_regression(), _scorable(train))
     rows = coefficient_rows(feature_names(prep), model.coefficients.toArray().tolist(), model.intercept)
     return spark.createDataFrame(rows, "feature string, coefficient double, rank int")
 
