@@ -247,3 +247,26 @@ def test_training_rows_are_dealt_over_tasks_of_bounded_size(spark, small_dir, mo
     sizes = [r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) > 20 * 8 and max(sizes) < 60
     assert [r[0] for r in train.union(test).select("split").distinct().orderBy("split").collect()] == ["test", "train"]
+
+
+def _rows_with_slots(spark):
+    """200 made-up flights with one number and a category of four values in one-hot slots."""
+    from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+    rows = spark.range(200).selectExpr("id", "cast(id % 4 as double) as c", "cast(id % 7 as double) as x",
+                                       "cast(case when id % 4 = 2 then 1 when id % 7 = 3 then 2 else 0 end as int) as label")
+    encoder = OneHotEncoder(inputCol="c", outputCol="slots", dropLast=False).fit(rows)
+    return VectorAssembler(inputCols=["x", "slots"], outputCol="features").transform(encoder.transform(rows))
+
+
+def test_slot_trees_split_by_plain_index_and_agree_with_plain_trees(spark):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from tarmac.models import estimators as est
+    rows = _rows_with_slots(spark)
+    attrs = est.with_ordered_slots(rows, 32).schema["features"].metadata["ml_attr"]["attrs"]
+    assert "binary" not in attrs and [a["num_vals"] for a in attrs["nominal"]] == [6] * 4
+    ours = est.tree_classifier().fit(rows)
+    plain = DecisionTreeClassifier(maxDepth=5, seed=est.SEED).fit(rows)
+    predicted = [[r["prediction"] for r in m.transform(rows).orderBy("id").collect()] for m in (ours, plain)]
+    assert predicted[0] == predicted[1] == [r["label"] for r in rows.orderBy("id").collect()]
+    few = rows.limit(3)
+    assert est.tree_classifier().fit(few).transform(few).count() == 3
