@@ -268,5 +268,5 @@ def test_slot_trees_split_by_plain_index_and_agree_with_plain_trees(spark):
     plain = DecisionTreeClassifier(maxDepth=5, seed=est.SEED).fit(rows)
     predicted = [[r["prediction"] for r in m.transform(rows).orderBy("id").collect()] for m in (ours, plain)]
     assert predicted[0] == predicted[1] == [r["label"] for r in rows.orderBy("id").collect()]
-    few = rows.limit(3)
+    few = rows.where("id < 3")
     assert est.tree_classifier().fit(few).transform(few).count() == 3
