@@ -113,6 +113,33 @@ def test_weather_scan_pushes_filter_and_prunes_columns(spark, small_dir):
     assert scans and all("Sunrise" not in s and "HourlyPresentWeatherType" not in s for s in scans)
 
 
+def test_weather_readings_are_shuffled_once(spark, small_dir):
+    from tarmac.plans.common import tables
+    from tarmac.plans.enrichment import hourly_weather
+    weather, zones = tables(spark, small_dir, "weather", "zones")
+    hourly = hourly_weather(weather, zones, columns=["STATION", "hour_utc", "HourlyWindSpeed"])
+    moved = [line for line in _physical(hourly).splitlines() if "Exchange hashpartitioning" in line and "STATION" in line]
+    assert len(moved) == 1 and "Aggregate" not in _physical(hourly).split("BroadcastExchange")[0]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.dictionaries(st.tuples(st.sampled_from("AB"), st.integers(18, 34)), st.sampled_from(["5", "7", "junk", None]), min_size=1))
+def test_carried_readings_match_brute_force_over_midnight(spark, readings):
+    from tarmac.plans.weather_stats import carried_readings
+    from tarmac.presets import MEASUREMENTS, SKY
+    start = dt.datetime(2020, 3, 1)
+    others = [c for c in [*MEASUREMENTS, SKY] if c != "HourlyWindSpeed"]
+    hourly = spark.createDataFrame([(s, start + dt.timedelta(hours=h), v, *[None] * len(others)) for (s, h), v in readings.items()],
+                                   "STATION string, hour_utc timestamp, HourlyWindSpeed string, " + ", ".join(f"{c} string" for c in others))
+    rows = carried_readings(hourly).collect()
+    got = {(r["STATION"], (r["hour_utc"] - start) // dt.timedelta(hours=1)): r["HourlyWindSpeed"] for r in rows}
+    expected = {}
+    for s, h in {(s, h + k) for s, h in readings for k in range(4)}:
+        known = [v for v in (readings.get((s, h - k)) for k in range(4)) if v in ("5", "7")]
+        expected[s, h] = int(known[0]) if known else None
+    assert got == expected and len(rows) == len(got)
+
+
 def test_carrier_rates_scan_reads_only_needed_columns(spark, small_dir):
     from tarmac.plans import reports
     plan = _physical(reports.carrier_delay_rates(spark, small_dir))
