@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.flags import regime_code
 from tarmac.operators.calendar import holiday_calendar, join_calendar
-from tarmac.operators.clean import cast_columns
 from tarmac.operators.geo import zone_index
 from tarmac.operators.lookup import bounded_broadcast
 from tarmac.operators.profile import melt_dimensions
@@ -27,9 +26,10 @@ from tarmac.plans.dimensions import airport_dimension
 from tarmac.plans.enrichment import WEATHER_TEXT, enrich_flights, hourly_weather
 from tarmac.plans.features import aircraft_key, aircraft_history
 from tarmac.plans.weather_stats import carried_readings
-from tarmac.presets import (CATEGORICAL_FEATURES, HISTORY_FEATURES, MEASUREMENT_TYPES, MEASUREMENTS, NUMERIC_FEATURES,
-                            SCRUBBED_MEASUREMENTS, SKY_CODES, STAGE_CATEGORIES, STAGE_MARKS, STAGE_NUMERIC_FEATURES,
-                            TEST_YEAR, TRAIN_LAST_YEAR, VALIDATE_YEAR)
+from tarmac.plans.weather_text import typed_measurements
+from tarmac.presets import (CATEGORICAL_FEATURES, HISTORY_FEATURES, MEASUREMENTS, NUMERIC_FEATURES, SKY_CODES,
+                            STAGE_CATEGORIES, STAGE_MARKS, STAGE_NUMERIC_FEATURES, TEST_YEAR,
+                            TRAIN_LAST_YEAR, VALIDATE_YEAR)
 from tarmac.sources.stages import checkpoint_stage
 
 FLIGHT_INPUTS = [*CATEGORICAL_FEATURES, "DISTANCE", "TAIL_NUM", "DEP_DELAY", "DEP_DELAY_NEW", "CANCELLED"]
@@ -54,12 +54,12 @@ def model_table(flights: DataFrame, airports: DataFrame, stations: DataFrame, zo
     Give raw ``weather`` or an already reduced ``weather_hourly`` stage.
     """
     index = zone_index(zones)
-    hourly = weather_hourly if weather_hourly is not None else hourly_weather(weather, zones, index)
+    hourly = weather_hourly if weather_hourly is not None else \
+        hourly_weather(weather, zones, index, ["STATION", "hour_utc", *MEASUREMENTS])
+    hourly = typed_measurements(hourly).select("STATION", "hour_utc", *MEASUREMENTS)
     e = enrich_flights(flights, airports, stations, zones, hourly, carry=FLIGHT_INPUTS, index=index,
-                       derive=_with_history)
-    types = {f"{side}_{m}": MEASUREMENT_TYPES[m] for side in ("origin", "dest") for m in MEASUREMENTS}
-    scrubbed = [f"{side}_{m}" for side in ("origin", "dest") for m in SCRUBBED_MEASUREMENTS]
-    e = cast_columns(e, types, scrubbed).withColumn("split", split_of())
+                       readings=MEASUREMENTS, derive=_with_history)
+    e = e.withColumn("split", split_of())
     keep = ["flight_id", "split", "dep_utc", "label", "is_delayed", "is_cancelled", "DEP_DELAY_NEW",
             *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, *HISTORY_FEATURES]
     return e.select(*keep)
